@@ -1,0 +1,30 @@
+-- How many markets lack each feature.
+SELECT feature, (SELECT count(*) FROM market_features)::BIGINT AS rows, nulls::BIGINT AS nulls
+FROM (
+  UNPIVOT (
+    SELECT count_if(percimprovedlot IS NULL) AS percimprovedlot,
+           count_if(percsublot IS NULL) AS percsublot,
+           count_if(assessedlandvalue IS NULL) AS assessedlandvalue,
+           count_if(marketlandvalue IS NULL) AS marketlandvalue,
+           count_if(totalmarketvalue IS NULL) AS totalmarketvalue,
+           count_if(tax IS NULL) AS tax,
+           count_if(improvedlot IS NULL) AS improvedlot,
+           count_if(totalreslots IS NULL) AS totalreslots,
+           count_if(medlotsize IS NULL) AS medlotsize,
+           count_if(sublot IS NULL) AS sublot,
+           count_if(percprodbuilder IS NULL) AS percprodbuilder,
+           count_if(totalpermits IS NULL) AS totalpermits,
+           count_if(prodbuilderpermits IS NULL) AS prodbuilderpermits,
+           count_if(pricegrowth IS NULL) AS pricegrowth,
+           count_if(pricepast IS NULL) AS pricepast,
+           count_if(pricenow IS NULL) AS pricenow,
+           count_if(percavailableunits IS NULL) AS percavailableunits,
+           count_if(householdsize IS NULL) AS householdsize,
+           count_if(housingunits IS NULL) AS housingunits,
+           count_if(housingunits_occupied IS NULL) AS housingunits_occupied,
+           count_if(pop5yrproj IS NULL) AS pop5yrproj,
+           count_if(popgrowth2010 IS NULL) AS popgrowth2010,
+           count_if(medfamincome IS NULL) AS medfamincome
+    FROM market_features)
+  ON COLUMNS(*) INTO NAME feature VALUE nulls
+) u

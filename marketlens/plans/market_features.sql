@@ -1,0 +1,13 @@
+-- Each market with its parcel, permit, price and demographic blocks attached.
+SELECT g.geoid, g.city, g.county, g.state,
+       pp.percimprovedlot, pp.percsublot, pp.assessedlandvalue, pp.marketlandvalue,
+       pp.totalmarketvalue, pp.tax, pp.improvedlot, pp.totalreslots, pp.medlotsize, pp.sublot,
+       pa.percprodbuilder, pa.totalpermits, pa.prodbuilderpermits,
+       pg.pricegrowth, pg.pricepast, pg.pricenow,
+       dp.percavailableunits, dp.householdsize, dp.housingunits, dp.housingunits_occupied,
+       dp.pop5yrproj, dp.popgrowth2010, dp.medfamincome
+FROM geo_dimension g
+LEFT JOIN parcel_profile pp ON pp.geoid = g.geoid
+LEFT JOIN permit_activity pa ON pa.geoid = g.geoid
+LEFT JOIN price_growth pg ON pg.geoid = g.geoid
+LEFT JOIN demographic_profile dp ON dp.geoid = g.geoid

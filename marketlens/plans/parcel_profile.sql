@@ -1,0 +1,19 @@
+-- Per-market exact land-value medians, lot counts and shares.
+SELECT geoid,
+       CASE WHEN totalreslots = 0 THEN 0 ELSE improvedlot / totalreslots END AS percimprovedlot,
+       CASE WHEN totalreslots = 0 THEN 0 ELSE sublot / totalreslots END AS percsublot,
+       assessedlandvalue, marketlandvalue, totalmarketvalue, tax,
+       improvedlot, totalreslots, medlotsize, sublot
+FROM (
+  SELECT m.geoid,
+         median(p.assessedlandvalue)::DOUBLE AS assessedlandvalue,
+         median(p.marketvalueland)::DOUBLE AS marketlandvalue,
+         median(p.totalmarketvalue)::DOUBLE AS totalmarketvalue,
+         median(p.taxamount)::DOUBLE AS tax,
+         count_if(p.assessedimprovementvalue > 0 OR p.marketvalueimprovement > 0)::BIGINT AS improvedlot,
+         count(*)::BIGINT AS totalreslots,
+         median(p.lotsizeacres)::DOUBLE AS medlotsize,
+         count_if(p.lotsizesquarefeet <= 10890)::BIGINT AS sublot
+  FROM parcel_market_match m JOIN parcels p USING (parcel_id)
+  GROUP BY m.geoid
+) t
