@@ -39,3 +39,16 @@ def round_to_long(col: Column) -> Column:
 def safe_div(numerator: Column, denominator: Column) -> Column:
     """n / d, NULL when d is 0 or NULL."""
     return F.try_divide(_d(numerator), _d(denominator))
+
+
+def all_present(*cols: str) -> Column:
+    """True when none of ``cols`` is NULL.
+
+    Written as separate ``IS NOT NULL`` conjuncts rather than ``dropna``'s
+    single many-column predicate: the optimizer tracks each conjunct on its
+    own, which keeps constraint inference linear in the number of columns.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond

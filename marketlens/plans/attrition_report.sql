@@ -1,0 +1,33 @@
+-- Rows in and out of each cleaning step.
+SELECT stage, rows_in::BIGINT AS rows_in, rows_out::BIGINT AS rows_out,
+       CASE WHEN rows_in = 0 THEN NULL ELSE 1 - rows_out / rows_in END::DOUBLE AS dropped_share
+FROM (
+  SELECT 'status' AS stage, (SELECT count(*) FROM home_sales) AS rows_in,
+         (SELECT count(*) FROM home_sales WHERE status IS DISTINCT FROM 'Cancelled') AS rows_out
+  UNION ALL
+  SELECT 'type', (SELECT count(*) FROM home_sales WHERE status IS DISTINCT FROM 'Cancelled'),
+         (SELECT count(*) FROM home_sales WHERE status IS DISTINCT FROM 'Cancelled'
+            AND regexp_matches(type, 'Residential|Regular'))
+  UNION ALL
+  SELECT 'date', (SELECT count(*) FROM home_sales WHERE status IS DISTINCT FROM 'Cancelled'
+                    AND regexp_matches(type, 'Residential|Regular')),
+         (SELECT count(*) FROM home_sales WHERE status IS DISTINCT FROM 'Cancelled'
+            AND regexp_matches(type, 'Residential|Regular')
+            AND closed_date >= TIMESTAMP '2000-01-01 00:00:00')
+  UNION ALL
+  SELECT 'threshold', (SELECT count(*) FROM (SELECT DISTINCT city, state FROM sales_clean) d),
+         (SELECT count(*) FROM sales_target)
+  UNION ALL
+  SELECT 'join', (SELECT count(*) FROM sales_target),
+         (SELECT count(*) FROM sales_target t JOIN market_features f ON f.city = t.city AND f.state = t.state)
+  UNION ALL
+  SELECT 'dropna', (SELECT count(*) FROM sales_target t JOIN market_features f ON f.city = t.city AND f.state = t.state),
+         (SELECT count(*) FROM training_candidates)
+  UNION ALL
+  SELECT 'dedupe', (SELECT count(*) FROM training_candidates), (SELECT count(*) FROM training_table)
+  UNION ALL
+  SELECT 'households', (SELECT count(*) FROM household_extract), (SELECT count(*) FROM complete_households)
+  UNION ALL
+  SELECT 'split', (SELECT count(*) FROM training_table),
+         (SELECT count(*) FROM train_test_split WHERE split = 'test')
+) s

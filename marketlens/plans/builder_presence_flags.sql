@@ -1,0 +1,7 @@
+-- Per market, the largest listed presence for its (city, county, state), else 0.
+SELECT g.geoid, coalesce(p.presence, 0.0)::DOUBLE AS builder_presence
+FROM geo_dimension g
+LEFT JOIN (SELECT city, county, state, max(hhpresence) AS presence
+           FROM builder_presence WHERE hhpresence IS NOT NULL
+           GROUP BY city, county, state) p
+  ON p.city = g.city AND p.county = g.county AND p.state = g.state

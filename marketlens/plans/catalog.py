@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import market, target
+from marketlens.plans import market, target, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,4 +32,18 @@ JOBS: dict[str, Job] = {
     "demographic_profile": market.demographic_profile,
     "market_features": market.market_features,
     "feature_null_counts": market.feature_null_counts,
+    "training_table": training.training_table,
+    "training_table_as_written": training.training_table_as_written,
+    "builder_presence_flags": training.builder_presence_flags,
+    "target_feature_coverage": training.target_feature_coverage,
+    "performer_label": training.performer_label,
+    "training_preview": training.training_preview,
+    "train_test_split": training.train_test_split,
+    "hash_split_threshold": training.hash_split_threshold,
+    "household_extract": training.household_extract,
+    "market_category_shares": training.market_category_shares,
+    "market_attribute_means": training.market_attribute_means,
+    "category_vocabulary": training.category_vocabulary,
+    "enriched_table": training.enriched_table,
+    "attrition_report": training.attrition_report,
 }

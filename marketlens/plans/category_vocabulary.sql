@@ -1,0 +1,4 @@
+-- Every attribute level seen in complete households, and how many carry it.
+SELECT attribute, level, sum(n)::BIGINT AS n_households
+FROM household_level_counts
+GROUP BY attribute, level

@@ -1,0 +1,44 @@
+-- Extract rows with no NULL in any attribute.
+SELECT * FROM household_extract
+WHERE dwellingtype IS NOT NULL
+  AND householdrank IS NOT NULL
+  AND numadults IS NOT NULL
+  AND generationsinhousehold IS NOT NULL
+  AND youngadultinhousehold IS NOT NULL
+  AND senioradultinhousehold IS NOT NULL
+  AND maritalstatus IS NOT NULL
+  AND singleparent IS NOT NULL
+  AND childrenpresent IS NOT NULL
+  AND collegegraduate IS NOT NULL
+  AND christianfamilies IS NOT NULL
+  AND businessowner IS NOT NULL
+  AND soho IS NOT NULL
+  AND petowner IS NOT NULL
+  AND boatowner IS NOT NULL
+  AND rvowner IS NOT NULL
+  AND networth IS NOT NULL
+  AND networthrange IS NOT NULL
+  AND millionaire IS NOT NULL
+  AND unsecuredcreditcapacity IS NOT NULL
+  AND unsecuredcreditcapacityrange IS NOT NULL
+  AND discincome IS NOT NULL
+  AND discretionaryincomerange IS NOT NULL
+  AND donorcapacity IS NOT NULL
+  AND donorcapacityrange IS NOT NULL
+  AND investmentpropertiesowned IS NOT NULL
+  AND estcreditrating IS NOT NULL
+  AND homevalue IS NOT NULL
+  AND homevaluerange IS NOT NULL
+  AND medhomevalue IS NOT NULL
+  AND medianhomevaluerange IS NOT NULL
+  AND recenthomebuyer IS NOT NULL
+  AND newhomeownerflag IS NOT NULL
+  AND homeassessedvalue IS NOT NULL
+  AND donorcharitable IS NOT NULL
+  AND valuehunter IS NOT NULL
+  AND homeimprovementdiy IS NOT NULL
+  AND apparelmensbigtall IS NOT NULL
+  AND grandchildren IS NOT NULL
+  AND educationonline IS NOT NULL
+  AND photography IS NOT NULL
+  AND collectoravid IS NOT NULL

@@ -1,0 +1,4 @@
+-- Test rows by hash threshold alone: h < 0.15 * 2^32.
+SELECT geoid, h, CASE WHEN h < 644245094.4 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT geoid, ('0x' || substr(md5('100:' || geoid), 1, 8))::UBIGINT::BIGINT AS h
+      FROM training_table) a

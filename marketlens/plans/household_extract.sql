@@ -1,0 +1,46 @@
+-- Household attributes of allow-listed markets with defaults and whole numbers; other markets get one NULL row.
+SELECT g.geoid, g.city, g.county, g.state, h.household_id,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.dwellingtype, 'Other') END AS dwellingtype,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.householdrank END AS householdrank,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.numberofadults)::BIGINT END AS numadults,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.generationsinhousehold END AS generationsinhousehold,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.youngadultinhousehold, 'FALSE') END AS youngadultinhousehold,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.senioradultinhousehold, 'FALSE') END AS senioradultinhousehold,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.maritalstatus, 'OTHER') END AS maritalstatus,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.singleparent, 'FALSE') END AS singleparent,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.childrenpresent, 'NO') END AS childrenpresent,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.collegegraduate, 'FALSE') END AS collegegraduate,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce((CASE WHEN h.christianfamilies = 'TRURE' THEN 'TRUE' ELSE h.christianfamilies END), 'FALSE') END AS christianfamilies,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.businessowner, 'NO') END AS businessowner,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.soho, 'NO') END AS soho,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.petowner, 'NO') END AS petowner,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.boatowner, 'NO') END AS boatowner,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.rvowner, 'NO') END AS rvowner,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.networth)::BIGINT END AS networth,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.networthrange END AS networthrange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.millionaire, 'NO') END AS millionaire,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.unsecuredcreditcapacity)::BIGINT END AS unsecuredcreditcapacity,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.unsecuredcreditcapacityrange END AS unsecuredcreditcapacityrange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.discretionaryincome)::BIGINT END AS discincome,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.discretionaryincomerange END AS discretionaryincomerange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.donorcapacity)::BIGINT END AS donorcapacity,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.donorcapacityrange END AS donorcapacityrange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.investmentpropertiesowned, 0) END AS investmentpropertiesowned,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.estimatedareacreditrating, 'UNKNOWN') END AS estcreditrating,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.homevalue)::BIGINT END AS homevalue,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.homevaluerange END AS homevaluerange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE round(h.medianhomevalue)::BIGINT END AS medhomevalue,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE h.medianhomevaluerange END AS medianhomevaluerange,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.recenthomebuyer, 'NO') END AS recenthomebuyer,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.newhomeownerflag, 'FALSE') END AS newhomeownerflag,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.homeassessedvalue, 'UNKNOWN') END AS homeassessedvalue,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.donorcharitable, 'FALSE') END AS donorcharitable,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.valuehunter, 'FALSE') END AS valuehunter,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.homeimprovementdiy, 'FALSE') END AS homeimprovementdiy,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.apparelmensbigtall, 'FALSE') END AS apparelmensbigtall,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.grandchildren, 'FALSE') END AS grandchildren,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.educationonline, 'FALSE') END AS educationonline,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.photography, 'FALSE') END AS photography,
+       CASE WHEN h.household_id IS NULL THEN NULL ELSE coalesce(h.collectoravid, 'FALSE') END AS collectoravid
+FROM (SELECT g.*, g.geoid IN (SELECT geoid FROM training_table) AS allowed FROM geo_dimension g) g
+LEFT JOIN households h ON g.allowed AND lower(h.city) = lower(g.city) AND h.state = g.state

@@ -1,0 +1,6 @@
+-- Complete households per (market, text attribute, level).
+SELECT geoid, attribute, level, count(*) AS n
+FROM (UNPIVOT (SELECT geoid, dwellingtype, youngadultinhousehold, senioradultinhousehold, maritalstatus, singleparent, childrenpresent, collegegraduate, christianfamilies, businessowner, soho, petowner, boatowner, rvowner, networthrange, millionaire, unsecuredcreditcapacityrange, discretionaryincomerange, donorcapacityrange, estcreditrating, homevaluerange, medianhomevaluerange, recenthomebuyer, newhomeownerflag, homeassessedvalue, donorcharitable, valuehunter, homeimprovementdiy, apparelmensbigtall, grandchildren, educationonline, photography, collectoravid FROM complete_households)
+      ON dwellingtype, youngadultinhousehold, senioradultinhousehold, maritalstatus, singleparent, childrenpresent, collegegraduate, christianfamilies, businessowner, soho, petowner, boatowner, rvowner, networthrange, millionaire, unsecuredcreditcapacityrange, discretionaryincomerange, donorcapacityrange, estcreditrating, homevaluerange, medianhomevaluerange, recenthomebuyer, newhomeownerflag, homeassessedvalue, donorcharitable, valuehunter, homeimprovementdiy, apparelmensbigtall, grandchildren, educationonline, photography, collectoravid
+      INTO NAME attribute VALUE level) u
+GROUP BY geoid, attribute, level

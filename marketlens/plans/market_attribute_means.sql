@@ -1,0 +1,6 @@
+-- Mean of each numeric household attribute per market.
+SELECT geoid, attribute, avg(value)::DOUBLE AS mean
+FROM (UNPIVOT (SELECT geoid, numadults, networth, unsecuredcreditcapacity, discincome, donorcapacity, homevalue, medhomevalue, householdrank, generationsinhousehold, investmentpropertiesowned FROM complete_households)
+      ON numadults, networth, unsecuredcreditcapacity, discincome, donorcapacity, homevalue, medhomevalue, householdrank, generationsinhousehold, investmentpropertiesowned
+      INTO NAME attribute VALUE value) u
+GROUP BY geoid, attribute

@@ -1,0 +1,5 @@
+-- Share of each market's complete households at every vocabulary level, 0 where unseen.
+SELECT t.geoid, v.attribute, v.level, coalesce(c.n, 0) / t.total AS share
+FROM (SELECT geoid, count(*) AS total FROM complete_households GROUP BY geoid) t
+CROSS JOIN (SELECT attribute, level FROM category_vocabulary) v
+LEFT JOIN household_level_counts c ON c.geoid = t.geoid AND c.attribute = v.attribute AND c.level = v.level

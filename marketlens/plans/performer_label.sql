@@ -1,0 +1,2 @@
+-- Yes/no label per training market for at least twenty sales.
+SELECT geoid, sales, (sales >= 20)::INTEGER AS performer FROM training_table

@@ -1,0 +1,8 @@
+-- Full outer view of the target-feature join on exact (city, state).
+SELECT coalesce(t.city, f.city) AS city, coalesce(t.state, f.state) AS state,
+       t.city IS NOT NULL AS in_target, f.city IS NOT NULL AS in_features,
+       t.sales, coalesce(f.markets, 0)::BIGINT AS markets
+FROM sales_target t
+FULL OUTER JOIN (SELECT city, state, count(DISTINCT geoid) AS markets
+                 FROM market_features GROUP BY city, state) f
+  ON t.city = f.city AND t.state = f.state

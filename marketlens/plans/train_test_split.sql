@@ -1,0 +1,9 @@
+-- The ceil(0.15 n) training markets with the smallest (hash, key) are test rows.
+SELECT geoid, h, CASE WHEN rn <= k THEN 'test' ELSE 'train' END AS split
+FROM (
+  SELECT geoid, h,
+         row_number() OVER (ORDER BY h, geoid) AS rn,
+         ceil(0.15 * count(*) OVER ())::BIGINT AS k
+  FROM (SELECT geoid, ('0x' || substr(md5('100:' || geoid), 1, 8))::UBIGINT::BIGINT AS h
+        FROM training_table) a
+) b

@@ -1,0 +1,35 @@
+-- Target markets with their features, permit columns filled, presence and home-city flag, complete rows only.
+SELECT * FROM (
+  SELECT f.geoid,
+         f.county,
+         t.sales::DOUBLE AS sales,
+         f.percimprovedlot::DOUBLE AS percimprovedlot,
+         f.percsublot::DOUBLE AS percsublot,
+         f.assessedlandvalue::DOUBLE AS assessedlandvalue,
+         f.marketlandvalue::DOUBLE AS marketlandvalue,
+         f.totalmarketvalue::DOUBLE AS totalmarketvalue,
+         f.tax::DOUBLE AS tax,
+         f.improvedlot::DOUBLE AS improvedlot,
+         f.totalreslots::DOUBLE AS totalreslots,
+         f.medlotsize::DOUBLE AS medlotsize,
+         f.sublot::DOUBLE AS sublot,
+         coalesce(f.percprodbuilder, 0)::DOUBLE AS percprodbuilder,
+         coalesce(f.totalpermits, 0)::DOUBLE AS totalpermits,
+         coalesce(f.prodbuilderpermits, 0)::DOUBLE AS prodbuilderpermits,
+         f.pricegrowth::DOUBLE AS pricegrowth,
+         f.pricepast::DOUBLE AS pricepast,
+         f.pricenow::DOUBLE AS pricenow,
+         f.percavailableunits::DOUBLE AS percavailableunits,
+         f.householdsize::DOUBLE AS householdsize,
+         f.housingunits::DOUBLE AS housingunits,
+         f.housingunits_occupied::DOUBLE AS housingunits_occupied,
+         f.pop5yrproj::DOUBLE AS pop5yrproj,
+         f.popgrowth2010::DOUBLE AS popgrowth2010,
+         f.medfamincome::DOUBLE AS medfamincome,
+         b.builder_presence::DOUBLE AS builder_presence,
+         (CASE WHEN lower(f.city) = 'brennock' THEN 1 ELSE 0 END)::DOUBLE AS homecity
+  FROM sales_target t
+  JOIN market_features f ON f.city = t.city AND f.state = t.state
+  LEFT JOIN builder_presence_flags b ON b.geoid = f.geoid
+) x
+WHERE county IS NOT NULL AND sales IS NOT NULL AND percimprovedlot IS NOT NULL AND percsublot IS NOT NULL AND assessedlandvalue IS NOT NULL AND marketlandvalue IS NOT NULL AND totalmarketvalue IS NOT NULL AND tax IS NOT NULL AND improvedlot IS NOT NULL AND totalreslots IS NOT NULL AND medlotsize IS NOT NULL AND sublot IS NOT NULL AND percprodbuilder IS NOT NULL AND totalpermits IS NOT NULL AND prodbuilderpermits IS NOT NULL AND pricegrowth IS NOT NULL AND pricepast IS NOT NULL AND pricenow IS NOT NULL AND percavailableunits IS NOT NULL AND householdsize IS NOT NULL AND housingunits IS NOT NULL AND housingunits_occupied IS NOT NULL AND pop5yrproj IS NOT NULL AND popgrowth2010 IS NOT NULL AND medfamincome IS NOT NULL AND builder_presence IS NOT NULL AND homecity IS NOT NULL

@@ -1,0 +1,2 @@
+-- The first fifty training rows by market key.
+SELECT * FROM training_table ORDER BY geoid LIMIT 50

@@ -1,0 +1,7 @@
+-- The training table with only two permit columns filled.
+SELECT geoid, sales, percimprovedlot, percsublot, assessedlandvalue, marketlandvalue, totalmarketvalue, tax, improvedlot, totalreslots, medlotsize, sublot, percprodbuilder, totalpermits, prodbuilderpermits, pricegrowth, pricepast, pricenow, percavailableunits, householdsize, housingunits, housingunits_occupied, pop5yrproj, popgrowth2010, medfamincome, builder_presence, homecity
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY geoid ORDER BY sales, percimprovedlot, percsublot, assessedlandvalue, marketlandvalue, totalmarketvalue, tax, improvedlot, totalreslots, medlotsize, sublot, percprodbuilder, totalpermits, prodbuilderpermits, pricegrowth, pricepast, pricenow, percavailableunits, householdsize, housingunits, housingunits_occupied, pop5yrproj, popgrowth2010, medfamincome, builder_presence, homecity) AS rn
+  FROM training_candidates_as_written
+) y
+WHERE rn = 1

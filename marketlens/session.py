@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -56,14 +57,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Checkpoint a DataFrame reused by iterative jobs into the shared folder.
+def materialize(df):
+    """Cut the lineage of a reused intermediate of market grain.
 
-    A reliable checkpoint survives the loss of executors; the session's
-    checkpoint folder is registered with the context on first use.
+    With a shared checkpoint folder the rows are written there (a reliable
+    checkpoint survives the loss of executors, and later plans start from the
+    stored rows instead of re-planning the whole pipeline). Without one, the
+    rows are cached; lost partitions are then recomputed from lineage.
     """
-    spark = spark or df.sparkSession
+    spark = df.sparkSession
     sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(str(root))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
