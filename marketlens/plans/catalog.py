@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import market, target, training
+from marketlens.plans import market, models, target, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -46,4 +46,14 @@ JOBS: dict[str, Job] = {
     "category_vocabulary": training.category_vocabulary,
     "enriched_table": training.enriched_table,
     "attrition_report": training.attrition_report,
+    "feature_screen": models.feature_screen,
+    "trend_fitted_values": models.trend_fitted_values,
+    "correlation_matrix": models.correlation_matrix,
+    "vif_table": models.vif_table,
+    "linear_model": models.linear_model,
+    "linear_training_fit": models.linear_training_fit,
+    "evaluate_linear": models.evaluate_linear,
+    "evaluate_linear_in_sample": models.evaluate_linear_in_sample,
+    "prediction_table": models.prediction_table,
+    "market_scoring": models.market_scoring,
 }

@@ -1,0 +1,14 @@
+-- Correlation of every ordered pair of linear-model features on the training rows.
+WITH train AS (
+  SELECT t.* FROM training_table t JOIN train_test_split s USING (geoid) WHERE s.split = 'train'
+),
+long AS (
+  UNPIVOT (SELECT geoid, percsublot, percprodbuilder, popgrowth2010, medfamincome, builder_presence, homecity
+           FROM train)
+  ON COLUMNS(* EXCLUDE (geoid)) INTO NAME feature VALUE x
+)
+SELECT a.feature AS a, b.feature AS b,
+       CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0
+            THEN covar_pop(a.x, b.x) / sqrt(var_pop(a.x) * var_pop(b.x)) END AS corr
+FROM long a JOIN long b USING (geoid)
+GROUP BY a.feature, b.feature

@@ -1,0 +1,31 @@
+-- Per feature: trend line of sales on it, fit, error, correlation and skewness.
+WITH long AS (
+  UNPIVOT (SELECT geoid, sales, percimprovedlot, percsublot, assessedlandvalue, marketlandvalue,
+                  totalmarketvalue, tax, improvedlot, totalreslots, medlotsize, sublot,
+                  percprodbuilder, totalpermits, prodbuilderpermits, pricegrowth, pricepast, pricenow,
+                  percavailableunits, householdsize, housingunits, housingunits_occupied, pop5yrproj,
+                  popgrowth2010, medfamincome, builder_presence, homecity
+           FROM training_table)
+  ON COLUMNS(* EXCLUDE (geoid, sales)) INTO NAME feature VALUE x
+),
+lines AS (
+  SELECT feature, count(*) AS n, avg(x) AS mx, avg(sales) AS my, var_pop(x) AS vx,
+         var_pop(sales) AS vy, covar_pop(x, sales) AS cxy, sum(sales) AS sy,
+         CASE WHEN var_pop(x) > 0 THEN covar_pop(x, sales) / var_pop(x) END AS slope
+  FROM long GROUP BY feature
+),
+second AS (
+  SELECT l.feature,
+         sum(power(sales - (l.my - l.slope * l.mx + l.slope * x), 2)) AS sse,
+         avg(abs(l.my - l.slope * l.mx + l.slope * x - sales)) AS mae,
+         avg(power(x - l.mx, 2)) AS m2, avg(power(x - l.mx, 3)) AS m3
+  FROM long JOIN lines l USING (feature) GROUP BY l.feature
+)
+SELECT feature, n::BIGINT AS n, slope, my - slope * mx AS intercept,
+       CASE WHEN slope IS NOT NULL AND vy * n > 0 THEN 1 - sse / (vy * n) END AS r2,
+       CASE WHEN slope IS NOT NULL THEN mae END AS mae,
+       CASE WHEN slope IS NOT NULL AND sy <> 0 THEN mae / sy END AS mae_over_total,
+       CASE WHEN vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS corr,
+       CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0
+            ELSE m3 / power(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) END::DOUBLE AS skewness
+FROM lines JOIN second USING (feature)

@@ -53,4 +53,6 @@ def reference_sql(name: str) -> str:
     visit(name, ())
     ctes = [f"{dep} AS (\n{_body(dep)}\n)" for dep in order[:-1]]
     body = _body(name)
+    if ctes and body[:4].upper() == "WITH":
+        body = f"SELECT * FROM (\n{body}\n) AS result"
     return f"WITH {', '.join(ctes)}\n{body}" if ctes else body

@@ -1,0 +1,17 @@
+-- Fitted value of each feature's trend line against sales, per market.
+WITH long AS (
+  UNPIVOT (SELECT geoid, sales, percimprovedlot, percsublot, assessedlandvalue, marketlandvalue,
+                  totalmarketvalue, tax, improvedlot, totalreslots, medlotsize, sublot,
+                  percprodbuilder, totalpermits, prodbuilderpermits, pricegrowth, pricepast, pricenow,
+                  percavailableunits, householdsize, housingunits, housingunits_occupied, pop5yrproj,
+                  popgrowth2010, medfamincome, builder_presence, homecity
+           FROM training_table)
+  ON COLUMNS(* EXCLUDE (geoid, sales)) INTO NAME feature VALUE x
+),
+lines AS (
+  SELECT feature, avg(x) AS mx, avg(sales) AS my,
+         CASE WHEN var_pop(x) > 0 THEN covar_pop(x, sales) / var_pop(x) END AS slope
+  FROM long GROUP BY feature
+)
+SELECT long.geoid, long.feature, long.x, long.sales AS y, (l.my - l.slope * l.mx) + l.slope * long.x AS fitted
+FROM long JOIN lines l USING (feature)
