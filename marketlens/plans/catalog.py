@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import market, models, target, training
+from marketlens.plans import forest, market, models, target, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,4 +56,14 @@ JOBS: dict[str, Job] = {
     "evaluate_linear_in_sample": models.evaluate_linear_in_sample,
     "prediction_table": models.prediction_table,
     "market_scoring": models.market_scoring,
+    "forest_model": forest.forest_model,
+    "forest_oob_score": forest.forest_oob_score,
+    "forest_scoring": forest.forest_scoring,
+    "evaluate_forest": forest.evaluate_forest,
+    "permutation_importance": forest.permutation_importance,
+    "importance_ranking": forest.importance_ranking,
+    "linear_permutation_importance": forest.linear_permutation_importance,
+    "backward_elimination": forest.backward_elimination,
+    "frozen_feature_projection": forest.frozen_feature_projection,
+    "compare_models": forest.compare_models,
 }

@@ -138,10 +138,10 @@ def category_vocabulary(spark: SparkSession, data_dir: str,
     return households.category_vocabulary(households.level_counts(_complete(spark, data_dir, params)))
 
 
-def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET,
-                  max_levels: int = 2000) -> tuple[DataFrame, dict]:
+def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET, max_levels: int = 2000,
+                  base: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """The enriched table and the (attribute, level) -> column map it was built with."""
-    base = stored_training_table(t, params)
+    base = stored_training_table(t, params) if base is None else base
     complete = households.complete_households(extract_from(t, params, base))
     counts = households.level_counts(complete)
     vocab = households.collect_vocabulary(households.category_vocabulary(counts), max_levels)
