@@ -19,7 +19,7 @@ from marketlens.functions import (
     remove_literal,
     round_to_long,
 )
-from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians, direct_medians
+from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians
 from marketlens.params import DEFAULT_MARKET, MarketParams
 
 GEO_COLUMNS = ("geoid", "city", "county", "state")
@@ -95,15 +95,22 @@ def parcel_market_match(geo: DataFrame, parcels: DataFrame,
             .select("parcel_id", "geoid", *keep))
 
 
+# Largest group whose values may be gathered into one task for an exact median:
+# 1M doubles per column is a bounded buffer; larger markets use the banded method.
+DIRECT_MEDIAN_LIMIT = 1_000_000
+
+
 def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DEFAULT_MARKET,
-                   median_method: str = "banded", accuracy: int = DEFAULT_ACCURACY,
+                   median_method: str = "auto", accuracy: int = DEFAULT_ACCURACY,
                    approx: bool = False) -> DataFrame:
     """Land-value medians, lot counts and lot shares per market.
 
-    ``median_method='banded'`` (default) keeps exact medians distributed even for
-    the hot market; ``'direct'`` uses one ``F.median`` pass for small rolls.
-    ``approx=True`` gives sketch medians whose rank is within ``m/accuracy``
-    of the middle, in a single pass.
+    Medians are exact. ``median_method='auto'`` (default) first counts the
+    parcels per market: when the largest market is within
+    ``DIRECT_MEDIAN_LIMIT`` one ``F.median`` pass is used, otherwise the banded
+    method keeps the hot market's values spread over many tasks.
+    ``'direct'`` and ``'banded'`` force a method. ``approx=True`` gives
+    single-pass sketch medians whose rank is within ``m/accuracy`` of the middle.
     """
     value_cols = [src for src, _ in PARCEL_MEDIANS]
     matched = parcel_market_match(
@@ -120,12 +127,21 @@ def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DE
         blocks = matched.groupBy("geoid").agg(
             *counts, *[F.percentile_approx(c, F.lit(0.5), accuracy).cast("double").alias(c)
                        for c in value_cols])
-    elif median_method == "direct":
+        return _parcel_block(blocks)
+    if median_method == "auto":
+        largest = matched.groupBy("geoid").agg(F.count(F.lit(1)).alias("_n")) \
+            .agg(F.max("_n")).collect()[0][0] or 0
+        median_method = "direct" if largest <= DIRECT_MEDIAN_LIMIT else "banded"
+    if median_method == "direct":
         blocks = matched.groupBy("geoid").agg(*counts, *[F.median(c).alias(c) for c in value_cols])
     else:
         tallies = matched.groupBy("geoid").agg(*counts)
         medians = banded_medians(matched, ["geoid"], value_cols, accuracy)
         blocks = tallies.join(medians, "geoid", "inner")
+    return _parcel_block(blocks)
+
+
+def _parcel_block(blocks: DataFrame) -> DataFrame:
     return blocks.select(
         "geoid",
         guarded_ratio(F.col("improvedlot"), F.col("totalreslots")).alias("percimprovedlot"),
@@ -256,7 +272,7 @@ def attach_blocks(geo: DataFrame, blocks: list[DataFrame]) -> DataFrame:
 
 def market_features(geo: DataFrame, parcels: DataFrame, permits: DataFrame, builders: DataFrame,
                     price_reports: DataFrame, demographics: DataFrame,
-                    params: MarketParams = DEFAULT_MARKET, median_method: str = "banded") -> DataFrame:
+                    params: MarketParams = DEFAULT_MARKET, median_method: str = "auto") -> DataFrame:
     """Each market with its parcel, permit, price and demographic blocks attached."""
     blocks = [
         parcel_profile(geo, parcels, params, median_method=median_method),

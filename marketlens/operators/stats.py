@@ -123,6 +123,11 @@ def min_norm_solve(a: np.ndarray, b: np.ndarray, tol: float = 1e-10) -> np.ndarr
     scaled = a[np.ix_(live, live)] / np.outer(d[live], d[live])
     sv = np.linalg.svd(scaled, compute_uv=False)
     rank = int((sv > tol * sv.max()).sum())
+    if rank == int(live.sum()):
+        # full rank: the unique solution, solved in the well-conditioned scaled form
+        x = np.zeros(p)
+        x[live] = np.linalg.solve(scaled, b[live] / d[live]) / d[live]
+        return x
     u, s, vt = np.linalg.svd(a, hermitian=True)
     order = np.argsort(s)[::-1][:rank]
     return vt[order].T @ ((u[:, order].T @ b) / s[order])

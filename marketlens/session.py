@@ -71,5 +71,10 @@ def materialize(df):
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(str(root))
-        return df.checkpoint(eager=True)
+        # persist first, so writing the checkpoint reads the computed rows
+        # instead of running the whole pipeline a second time
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = df.checkpoint(eager=True)
+        df.unpersist()
+        return stored
     return df.persist(StorageLevel.MEMORY_AND_DISK)
