@@ -48,32 +48,68 @@ def prepare(df: DataFrame, features: Sequence[str], label: str = "sales",
             .repartition(fit_partitions(n)).cache())
 
 
-def forest_estimator(label: str = "sales", params: ModelParams = DEFAULT_MODEL) -> RandomForestRegressor:
+def forest_estimator(label: str = "sales", params: ModelParams = DEFAULT_MODEL, num_trees: int | None = None,
+                     seed: int | None = None) -> RandomForestRegressor:
     return RandomForestRegressor(
-        featuresCol=VECTOR, labelCol=label, numTrees=params.num_trees, maxDepth=params.max_depth,
-        maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-        featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=params.seed)
+        featuresCol=VECTOR, labelCol=label, numTrees=num_trees or params.num_trees,
+        maxDepth=params.max_depth, maxBins=params.max_bins,
+        minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy="all",
+        bootstrap=True, subsamplingRate=1.0, seed=params.seed if seed is None else seed)
 
 
 @dataclass
 class FittedForest:
+    """A forest fitted as independent sub-forests; it predicts the mean over all trees.
+
+    Every tree is grown on its own bootstrap sample, so sub-forests with
+    distinct seeds together are one forest: the mean of the sub-forest means
+    (equal tree counts) is the mean over all trees.
+    """
+
     features: tuple[str, ...]
-    model: object
+    models: list
     label: str = "sales"
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that carry the ``xs`` feature array."""
-        with_vec = df if VECTOR in df.columns else df.withColumn(VECTOR, array_to_vector("xs"))
-        return self.model.transform(with_vec)
+        out = df if VECTOR in df.columns else df.withColumn(VECTOR, array_to_vector("xs"))
+        names = []
+        for i, model in enumerate(self.models):
+            name = f"_forest_{i}"
+            out = model.copy().setPredictionCol(name).transform(out)
+            names.append(name)
+        mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / F.lit(float(len(names)))
+        return out.withColumn("prediction", mean).drop(*names)
+
+    @property
+    def trees(self) -> list:
+        return [t for model in self.models for t in model.trees]
 
     def tree_table(self, spark) -> DataFrame:
-        rows = [(i, int(t.numNodes), int(t.depth)) for i, t in enumerate(self.model.trees)]
+        rows = [(i, int(t.numNodes), int(t.depth)) for i, t in enumerate(self.trees)]
         return spark.createDataFrame(rows, "tree int, num_nodes int, depth int")
 
 
 def fit_forest(prepared: DataFrame, features: Sequence[str], label: str = "sales",
-               params: ModelParams = DEFAULT_MODEL) -> FittedForest:
-    return FittedForest(tuple(features), forest_estimator(label, params).fit(prepared), label)
+               params: ModelParams = DEFAULT_MODEL, parts: int | None = None) -> FittedForest:
+    """Fit ``params.num_trees`` trees as concurrent sub-forests.
+
+    A tree learner runs one Spark job per level; independent sub-forests keep
+    the cluster busy while each waits on its own jobs. ``parts`` defaults to
+    ``params.forest_parts`` and never exceeds the tree count.
+    """
+    parts = max(1, min(parts or params.forest_parts, params.num_trees))
+    base, extra = divmod(params.num_trees, parts)
+    sizes = [base + (1 if i < extra else 0) for i in range(parts)]
+    if len(set(sizes)) > 1:
+        parts, sizes = 1, [params.num_trees]
+
+    def fit(i: int):
+        return forest_estimator(label, params, sizes[i], params.seed + i).fit(prepared)
+
+    with ThreadPoolExecutor(max_workers=parts) as pool:
+        models = list(pool.map(fit, range(parts)))
+    return FittedForest(tuple(features), models, label)
 
 
 def poisson_count(u: F.Column) -> F.Column:
@@ -92,7 +128,7 @@ def bag_weight(seed: int, tree: int, key: str = "geoid") -> F.Column:
 
 def oob_score(prepared: DataFrame, label: str = "sales", key: str = "geoid",
               params: ModelParams = DEFAULT_MODEL, num_trees: int | None = None,
-              parallelism: int = 8) -> DataFrame:
+              parallelism: int = 32) -> DataFrame:
     """Out-of-bag R squared of a bagged forest with known, hash-derived draws.
 
     Returns one row: trees, rows, rows never out of bag (excluded), rows scored,

@@ -102,6 +102,8 @@ class ModelParams:
     max_bins: int = 64
     min_instances_per_node: int = 1
     permutation_repeats: int = 10
+    # the forest is fitted as this many concurrent sub-forests of equal size
+    forest_parts: int = 8
     max_elimination_rounds: int = 10
     extra: dict = field(default_factory=dict)
 
