@@ -135,12 +135,35 @@ def complete_households(extract: DataFrame) -> DataFrame:
     return extract.where(all_present(*ATTRIBUTES))
 
 
-def level_counts(complete: DataFrame) -> DataFrame:
-    """(geoid, attribute, level, n) over complete households, in long form."""
-    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("level"))
-                      for a in TEXT_ATTRIBUTES])
-    long = complete.select("geoid", F.inline(pairs))
-    return long.groupBy("geoid", "attribute", "level").agg(F.count(F.lit(1)).alias("n"))
+def market_level_stats(complete: DataFrame) -> DataFrame:
+    """(geoid, attribute, level, n, mean) from one aggregation over complete households.
+
+    Text attributes give one row per seen level with its household count
+    ``n``; numeric attributes give one row with a NULL level, the household
+    count and the attribute's mean. Partial aggregation shrinks each task's
+    households to market grain before the shuffle, and every later step
+    (vocabulary, totals, shares, means) reads this small table instead of
+    scanning the households again.
+    """
+    text = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("level"),
+                     F.lit(None).cast("double").alias("value")) for a in TEXT_ATTRIBUTES]
+    numbers = [F.struct(F.lit(a).alias("attribute"), F.lit(None).cast("string").alias("level"),
+                        F.col(a).cast("double").alias("value")) for a in NUMERIC_ATTRIBUTES]
+    long = complete.select("geoid", F.inline(F.array(*text, *numbers)))
+    return long.groupBy("geoid", "attribute", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+
+
+def level_counts(stats: DataFrame) -> DataFrame:
+    """(geoid, attribute, level, n): complete households per market at each text level."""
+    return (stats.where(F.col("attribute").isin(*TEXT_ATTRIBUTES))
+            .select("geoid", "attribute", "level", "n"))
+
+
+def market_totals(stats: DataFrame) -> DataFrame:
+    """(geoid, _total): complete households per market."""
+    return (stats.where(F.col("attribute") == NUMERIC_ATTRIBUTES[0])
+            .select("geoid", F.col("n").alias("_total")))
 
 
 def category_vocabulary(counts: DataFrame) -> DataFrame:
@@ -148,30 +171,27 @@ def category_vocabulary(counts: DataFrame) -> DataFrame:
     return counts.groupBy("attribute", "level").agg(F.sum("n").cast("long").alias("n_households"))
 
 
-def market_category_shares(complete: DataFrame) -> DataFrame:
+def market_category_shares(stats: DataFrame) -> DataFrame:
     """Share of each market's complete households at every vocabulary level (0 if unseen).
 
     The grid of markets and levels is an equi-join of each market's attributes
     with the vocabulary on ``attribute``; the vocabulary is small and is
     broadcast when its measured size allows.
     """
-    counts = level_counts(complete)
-    totals = complete.groupBy("geoid").agg(F.count(F.lit(1)).alias("_total"))
+    counts = level_counts(stats)
     vocab = category_vocabulary(counts).select("attribute", "level")
     attrs = F.array(*[F.lit(a) for a in TEXT_ATTRIBUTES])
-    grid = (totals.select("geoid", "_total", F.explode(attrs).alias("attribute"))
+    grid = (market_totals(stats).select("geoid", "_total", F.explode(attrs).alias("attribute"))
             .join(vocab, "attribute", "inner"))
     joined = grid.join(counts, ["geoid", "attribute", "level"], "left")
     return joined.select("geoid", "attribute", "level",
                          (F.coalesce(F.col("n"), F.lit(0)) / F.col("_total")).alias("share"))
 
 
-def market_attribute_means(complete: DataFrame) -> DataFrame:
-    """Mean of each numeric attribute per market, in long form (one aggregation)."""
-    means = complete.groupBy("geoid").agg(*[F.avg(a).alias(a) for a in NUMERIC_ATTRIBUTES])
-    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("mean"))
-                      for a in NUMERIC_ATTRIBUTES])
-    return means.select("geoid", F.inline(pairs))
+def market_attribute_means(stats: DataFrame) -> DataFrame:
+    """Mean of each numeric attribute per market, in long form."""
+    return (stats.where(F.col("attribute").isin(*NUMERIC_ATTRIBUTES))
+            .select("geoid", "attribute", "mean"))
 
 
 _SLUG = re.compile(r"[^0-9a-z]+")

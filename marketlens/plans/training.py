@@ -120,34 +120,43 @@ def _complete(spark: SparkSession, data_dir: str, params: MarketParams) -> DataF
     return households.complete_households(household_extract(spark, data_dir, params))
 
 
+def _level_stats(spark: SparkSession, data_dir: str, params: MarketParams) -> DataFrame:
+    return households.market_level_stats(_complete(spark, data_dir, params))
+
+
 def market_category_shares(spark: SparkSession, data_dir: str,
                            params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """Per market, the share of complete households at each attribute level."""
-    return households.market_category_shares(_complete(spark, data_dir, params))
+    return households.market_category_shares(materialize(_level_stats(spark, data_dir, params)))
 
 
 def market_attribute_means(spark: SparkSession, data_dir: str,
                            params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """Per market, the mean of each numeric household attribute."""
-    return households.market_attribute_means(_complete(spark, data_dir, params))
+    return households.market_attribute_means(_level_stats(spark, data_dir, params))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str,
                         params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """The fitted list of attribute levels and how many households carry each."""
-    return households.category_vocabulary(households.level_counts(_complete(spark, data_dir, params)))
+    return households.category_vocabulary(households.level_counts(_level_stats(spark, data_dir, params)))
 
 
 def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET, max_levels: int = 2000,
                   base: DataFrame | None = None) -> tuple[DataFrame, dict]:
-    """The enriched table and the (attribute, level) -> column map it was built with."""
+    """The enriched table and the (attribute, level) -> column map it was built with.
+
+    The households are aggregated once, to market grain, and that table is
+    stored; the vocabulary, shares and means are all read from it.
+    """
     base = stored_training_table(t, params) if base is None else base
     complete = households.complete_households(extract_from(t, params, base))
-    counts = households.level_counts(complete)
+    stats = materialize(households.market_level_stats(complete))
+    counts = households.level_counts(stats)
     vocab = households.collect_vocabulary(households.category_vocabulary(counts), max_levels)
     names = households.share_column_names(vocab)
-    profiles = households.wide_profiles(households.market_attribute_means(complete),
-                                        households.market_category_shares(complete), names)
+    profiles = households.wide_profiles(households.market_attribute_means(stats),
+                                        households.market_category_shares(stats), names)
     return households.enriched_table(base, profiles), names
 
 

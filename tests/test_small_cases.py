@@ -170,10 +170,12 @@ def test_household_defaults_and_typo(spark):
     complete = households.complete_households(extract)
     assert complete.count() == 3
     assert {r.numadults for r in complete.collect()} == {3}
-    shares = {r.level: r.share for r in households.market_category_shares(complete)
+    stats = households.market_level_stats(complete)
+    shares = {r.level: r.share for r in households.market_category_shares(stats)
               .where("attribute = 'christianfamilies'").collect()}
     assert shares == {"TRUE": pytest.approx(2 / 3), "FALSE": pytest.approx(1 / 3)}
-    means = {r.attribute: r.mean for r in households.market_attribute_means(complete).collect()}
+    means = {r.attribute: r.mean for r in households.market_attribute_means(stats).collect()}
+    assert {r.geoid: r._total for r in households.market_totals(stats).collect()} == {"g1": 3}
     assert means["networth"] == pytest.approx(20.0)
     assert attrs  # every attribute name was listed
 
