@@ -60,6 +60,7 @@ JOBS: dict[str, Job] = {
     "forest_oob_score": forest.forest_oob_score,
     "forest_scoring": forest.forest_scoring,
     "evaluate_forest": forest.evaluate_forest,
+    "forest_prediction_table": forest.forest_prediction_table,
     "permutation_importance": forest.permutation_importance,
     "importance_ranking": forest.importance_ranking,
     "linear_permutation_importance": forest.linear_permutation_importance,

@@ -89,6 +89,23 @@ def evaluate_forest(spark: SparkSession, data_dir: str, params: MarketParams = D
     return _metrics(inputs.fit().predict(inputs.rows("test")), "forest")
 
 
+def forest_prediction_table(spark: SparkSession, data_dir: str,
+                            params: MarketParams = DEFAULT_MARKET,
+                            model: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Actual against forest-predicted sales per test market, with the ends of the identity line.
+
+    The forest's counterpart of the linear prediction table: ``lo`` and ``hi``
+    are the smallest and largest actual sales over the test markets.
+    """
+    inputs = ForestInputs(spark, data_dir, params, model)
+    scored = materialize(inputs.fit().predict(inputs.rows("test")).select(
+        "geoid", F.col("sales").alias("actual"), F.col("prediction").alias("predicted")))
+    ends = scored.agg(F.min("actual").alias("lo"), F.max("actual").alias("hi")).first()
+    return scored.select("geoid", "actual", "predicted",
+                         F.lit(ends["lo"]).cast("double").alias("lo"),
+                         F.lit(ends["hi"]).cast("double").alias("hi"))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
                            model: ModelParams = DEFAULT_MODEL) -> DataFrame:
     """Mean drop in R squared over shuffles of each feature, for the forest on its training rows."""

@@ -131,3 +131,17 @@ def test_poisson_bag_weights_leave_about_a_third_out(spark):
     out_of_bag = w.where("w = 0").count() / 20000
     assert abs(out_of_bag - np.exp(-1)) < 0.02
     assert w.agg(F.avg("w")).first()[0] == pytest.approx(1.0, abs=0.03)
+
+
+def test_forest_prediction_table_matches_the_forest_exam(spark):
+    from marketlens.plans import forest as forest_jobs
+    params = ModelParams(num_trees=8, max_depth=6)
+    folder = data_dir("sf0.01")
+    table = forest_jobs.forest_prediction_table(spark, folder, model=params).collect()
+    assert table and len({r.geoid for r in table}) == len(table)
+    actual = [r.actual for r in table]
+    assert all(r.lo == min(actual) and r.hi == max(actual) for r in table)
+    exam = forest_jobs.evaluate_forest(spark, folder, model=params).first()
+    assert exam.n == len(table)
+    bias = sum(r.predicted - r.actual for r in table) / len(table)
+    assert bias == pytest.approx(exam.bias, rel=1e-9, abs=1e-9)
