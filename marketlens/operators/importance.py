@@ -15,13 +15,28 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import seeded_hash32
+from marketlens.operators.linear import regression_metrics
 
 # Scores rows carrying an ``xs`` feature array; returns them with ``prediction``.
 Predictor = Callable[[DataFrame], DataFrame]
+# Training rows (key, label, ``xs`` in the given feature order) for a feature list.
+RowBuilder = Callable[[list[str]], DataFrame]
+# Fits a model on such rows and returns its predictor.
+Fitter = Callable[[DataFrame, list[str]], Predictor]
+# Out-of-bag R squared of a model fitted on such rows, if the model has one.
+OutOfBag = Callable[[DataFrame, list[str]], float | None]
+
+ELIMINATION_SCHEMA = T.StructType([
+    T.StructField("round", T.IntegerType()), T.StructField("features_before", T.IntegerType()),
+    T.StructField("dropped", T.IntegerType()), T.StructField("features_after", T.IntegerType()),
+    T.StructField("train_r2", T.DoubleType()), T.StructField("oob_r2", T.DoubleType()),
+    T.StructField("dropped_features", T.ArrayType(T.StringType())),
+    T.StructField("survivors", T.ArrayType(T.StringType()))])
 
 SNAP = 1e-12
 
@@ -82,3 +97,43 @@ def importance_ranking(importances: DataFrame) -> DataFrame:
     w = Window.orderBy(F.desc("importance"), "feature")
     return importances.select(F.row_number().over(w).alias("rank"), "feature", "importance",
                               "importance_std").orderBy("rank")
+
+
+def backward_elimination(spark: SparkSession, features: Sequence[str], rows_for: RowBuilder,
+                         fit: Fitter, oob: OutOfBag | None = None, label: str = "sales",
+                         key: str = "geoid", seed: int = 100, repeats: int = 10,
+                         max_rounds: int = 10) -> DataFrame:
+    """Drop every feature with importance <= 0, refit and rescore, until none is dropped.
+
+    Works for any model: ``rows_for`` builds the training rows of a feature
+    list, ``fit`` returns a predictor, ``oob`` (optional) scores out of bag.
+    Round ``r`` shuffles with seed ``seed + r - 1``. One row per round with the
+    refitted model's training (and out-of-bag) R squared; a round that drops
+    nothing ends the loop. At least one feature is always kept. Only feature
+    names and p importances reach the driver.
+    """
+    current = list(features)
+    history = []
+    for rnd in range(1, max_rounds + 1):
+        rows = rows_for(current)
+        imp = permutation_importance(rows, current, fit(rows, current), label, key,
+                                     seed + rnd - 1, repeats)
+        scores = {r.feature: r.importance for r in imp.collect()}
+        losers = sorted(f for f in current if scores.get(f) is None or scores[f] <= 0)
+        keep = [f for f in current if f not in losers]
+        if not keep:
+            best = max(current, key=lambda f: (scores.get(f) or float("-inf"), f))
+            keep, losers = [best], [f for f in losers if f != best]
+        if not losers:
+            history.append((rnd, len(current), 0, len(current), None, None, [], current))
+            rows.unpersist()
+            break
+        refit_rows = rows_for(keep)
+        train_r2 = regression_metrics(fit(refit_rows, keep)(refit_rows), label,
+                                      "prediction").first()["r2"]
+        oob_r2 = oob(refit_rows, keep) if oob is not None else None
+        history.append((rnd, len(current), len(losers), len(keep), train_r2, oob_r2, losers, keep))
+        rows.unpersist()
+        refit_rows.unpersist()
+        current = keep
+    return spark.createDataFrame(history, ELIMINATION_SCHEMA)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.operators import forest, importance, linear, split
 from marketlens.operators.households import TEXT_ATTRIBUTES
@@ -152,39 +151,16 @@ def backward_elimination(spark: SparkSession, data_dir: str, params: MarketParam
     At least one feature is always kept, and the rounds are capped.
     """
     inputs = ForestInputs(spark, data_dir, params, model)
-    current = list(inputs.features)
-    history = []
-    for rnd in range(1, model.max_elimination_rounds + 1):
-        rows = inputs.rows("train", current)
-        fitted = forest.fit_forest(rows, current, "sales", model)
-        imp = importance.permutation_importance(rows, current, fitted.predict, "sales", "geoid",
-                                                model.seed + rnd - 1, model.permutation_repeats)
-        scores = {r.feature: r.importance for r in imp.collect()}
-        losers = sorted(f for f in current if scores.get(f) is None or scores[f] <= 0)
-        keep = [f for f in current if f not in losers]
-        if not keep:
-            best = max(current, key=lambda f: (scores.get(f) or float("-inf"), f))
-            keep, losers = [best], [f for f in losers if f != best]
-        if not losers:
-            history.append((rnd, len(current), 0, len(current), None, None, [], current))
-            rows.unpersist()
-            break
-        refit_rows = inputs.rows("train", keep)
-        refit = forest.fit_forest(refit_rows, keep, "sales", model)
-        train_r2 = linear.regression_metrics(refit.predict(refit_rows), "sales", "prediction") \
-            .collect()[0]["r2"]
-        oob_r2 = forest.oob_score(refit_rows, "sales", "geoid", model).collect()[0]["oob_r2"]
-        history.append((rnd, len(current), len(losers), len(keep), train_r2, oob_r2, losers, keep))
-        rows.unpersist()
-        refit_rows.unpersist()
-        current = keep
-    schema = T.StructType([
-        T.StructField("round", T.IntegerType()), T.StructField("features_before", T.IntegerType()),
-        T.StructField("dropped", T.IntegerType()), T.StructField("features_after", T.IntegerType()),
-        T.StructField("train_r2", T.DoubleType()), T.StructField("oob_r2", T.DoubleType()),
-        T.StructField("dropped_features", T.ArrayType(T.StringType())),
-        T.StructField("survivors", T.ArrayType(T.StringType()))])
-    return spark.createDataFrame(history, schema)
+
+    def fit(rows: DataFrame, features: list[str]):
+        return forest.fit_forest(rows, features, "sales", model).predict
+
+    def oob(rows: DataFrame, features: list[str]) -> float | None:
+        return forest.oob_score(rows, "sales", "geoid", model).first()["oob_r2"]
+
+    return importance.backward_elimination(
+        spark, inputs.features, lambda features: inputs.rows("train", features), fit, oob,
+        "sales", "geoid", model.seed, model.permutation_repeats, model.max_elimination_rounds)
 
 
 def frozen_feature_projection(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,

@@ -145,3 +145,34 @@ def test_forest_prediction_table_matches_the_forest_exam(spark):
     assert exam.n == len(table)
     bias = sum(r.predicted - r.actual for r in table) / len(table)
     assert bias == pytest.approx(exam.bias, rel=1e-9, abs=1e-9)
+
+
+def test_backward_elimination_with_a_linear_model_keeps_only_the_signal(spark):
+    # made-up rows: sales is exactly 3 * signal + 2; noise and a constant carry nothing
+    rng = np.random.default_rng(7)
+    n = 60
+    rows = [(f"k{i:03d}", 3.0 * i + 2.0, float(i), float(rng.normal()), 5.0) for i in range(n)]
+    df = spark.createDataFrame(rows, "geoid string, sales double, signal double, noise double, "
+                                     "const double")
+
+    def rows_for(features):
+        return df.select("geoid", "sales", F.array(*features).alias("xs"))
+
+    def fit(rows, features):
+        named = rows.select("sales", *[F.col("xs")[i].alias(f) for i, f in enumerate(features)])
+        ols = linear.fit_ols(named, features, "sales")
+
+        def predict(scored):
+            pred = F.lit(ols.intercept)
+            for i, beta in enumerate(ols.coefficients):
+                pred = pred + F.lit(beta) * F.col("xs")[i]
+            return scored.withColumn("prediction", pred)
+        return predict
+
+    history = importance.backward_elimination(
+        spark, ["signal", "noise", "const"], rows_for, fit, repeats=4).collect()
+    assert [(r.round, r.features_before, r.dropped, r.features_after) for r in history] == \
+        [(1, 3, 2, 1), (2, 1, 0, 1)]
+    assert history[0].dropped_features == ["const", "noise"]
+    assert history[0].train_r2 == pytest.approx(1.0) and history[0].oob_r2 is None
+    assert history[1].survivors == ["signal"] and history[1].train_r2 is None
