@@ -203,3 +203,49 @@ def test_exact_split_ignores_partitioning(spark):
                     key=lambda r: (r.h, r.geoid))
     assert a == b == {r.geoid for r in ranked[:75]}
     assert DEFAULT_MODEL.seed == 100
+
+
+PARCEL_DDL = ("parcel_id long, city string, stateorprovince string, standardizedlandusecode string, "
+              "zoning string, assessedlandvalue double, marketvalueland double, "
+              "totalmarketvalue double, taxamount double, assessedimprovementvalue double, "
+              "marketvalueimprovement double, lotsizeacres double, lotsizesquarefeet double")
+
+
+def _parcel(i, city, lot_sqft, state="OR", acres=None):
+    return (i, city, state, "Single Family Residential", None, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0,
+            acres, lot_sqft)
+
+
+def test_parcel_city_spelling_fix_matches_the_market(spark):
+    geo = spark.createDataFrame([("g1", "Fort d'Avril", "Vellum", "OR")],
+                                "geoid string, city string, county string, state string")
+    parcels = spark.createDataFrame(
+        [_parcel(1, "FORT D AVRIL", 5000.0), _parcel(2, "fort d'avril", 5000.0),
+         _parcel(3, "FORT D AVRIL", 5000.0, state="WA"), _parcel(4, "FORT DAVRIL", 5000.0)],
+        PARCEL_DDL)
+    matched = {r.parcel_id: r.geoid for r in features.parcel_market_match(geo, parcels).collect()}
+    assert matched == {1: "g1", 2: "g1"}
+
+
+def test_small_lots_count_the_quarter_acre_and_not_null(spark):
+    geo = spark.createDataFrame([("g1", "Bend", "Deschutes", "OR")],
+                                "geoid string, city string, county string, state string")
+    parcels = spark.createDataFrame(
+        [_parcel(1, "BEND", 10890.0, acres=0.25), _parcel(2, "BEND", 10891.0, acres=0.3),
+         _parcel(3, "BEND", None)],
+        PARCEL_DDL)
+    row = features.parcel_profile(geo, parcels).first()
+    assert (row.sublot, row.totalreslots, row.improvedlot) == (1, 3, 0)
+    assert row.percsublot == pytest.approx(1 / 3) and row.percimprovedlot == 0.0
+    assert row.medlotsize == pytest.approx(0.275)
+
+
+def test_permit_window_is_inclusive_at_both_ends(spark):
+    dates = [dt.date(2022, 7, 31), dt.date(2022, 8, 1), dt.date(2025, 8, 1), dt.date(2025, 8, 2), None]
+    rows = [(i, "g1", "b", "Approved", "Residential", "Single Family Residence", "OR", d, TS)
+            for i, d in enumerate(dates)]
+    permits = spark.createDataFrame(rows, "permit_id long, city_geoid string, builder string, "
+                                          "permitstatus string, class string, type string, "
+                                          "state string, permitdate date, received_at timestamp")
+    kept = sorted(r.permitdate for r in features.qualifying_permits(permits).collect())
+    assert kept == [dt.date(2022, 8, 1), dt.date(2025, 8, 1)]
