@@ -48,3 +48,22 @@ def test_category_shares_sum_to_one_per_market_and_attribute(spark, folder):
 def test_enriched_and_training_tables_have_one_row_per_market(spark, folder):
     for table in (training.training_table(spark, folder), training.enriched_table(spark, folder)):
         assert table.count() == table.select("geoid").distinct().count() > 0
+
+
+def test_csv_reader_drops_undecodable_bytes_and_reads_null_tokens(spark):
+    from marketlens.sources import read_csv
+    from marketlens.sources.schemas import NEARBY_AREAS
+    folder = tempfile.mkdtemp(prefix="marketlens-csv-")
+    path = os.path.join(folder, "aliases.csv")
+    # made-up alias rows; the 0xFF byte is deliberately corrupted text
+    with open(path, "wb") as fh:
+        fh.write(b"city,state,city_alt\n"
+                 b"Adna\xff,WA,Chehalis\n"
+                 b"Sunriver,OR,NA\n"
+                 b"Carlton,OR,\n")
+    rows = read_csv(spark, path, NEARBY_AREAS, null_tokens=("", "NA")).collect()
+    assert sorted((r.city, r.state, r.city_alt) for r in rows) == [
+        ("Adna", "WA", "Chehalis"), ("Carlton", "OR", None), ("Sunriver", "OR", None)]
+    kept = read_csv(spark, path, NEARBY_AREAS, drop_undecodable=False).collect()
+    assert {r.city for r in kept} == {"Adna�", "Sunriver", "Carlton"}
+    assert {r.city_alt for r in kept} == {"Chehalis", "NA", None}
