@@ -58,12 +58,12 @@ def test_csv_reader_drops_undecodable_bytes_and_reads_null_tokens(spark):
     # made-up alias rows; the 0xFF byte is deliberately corrupted text
     with open(path, "wb") as fh:
         fh.write(b"city,state,city_alt\n"
-                 b"Adna\xff,WA,Chehalis\n"
-                 b"Sunriver,OR,NA\n"
-                 b"Carlton,OR,\n")
+                 b"Quillby\xff,WA,Marrowfield\n"
+                 b"Tessaly,OR,NA\n"
+                 b"Ostrander,OR,\n")
     rows = read_csv(spark, path, NEARBY_AREAS, null_tokens=("", "NA")).collect()
     assert sorted((r.city, r.state, r.city_alt) for r in rows) == [
-        ("Adna", "WA", "Chehalis"), ("Carlton", "OR", None), ("Sunriver", "OR", None)]
+        ("Quillby", "WA", "Marrowfield"), ("Ostrander", "OR", None), ("Tessaly", "OR", None)]
     kept = read_csv(spark, path, NEARBY_AREAS, drop_undecodable=False).collect()
-    assert {r.city for r in kept} == {"Adna�", "Sunriver", "Carlton"}
-    assert {r.city_alt for r in kept} == {"Chehalis", "NA", None}
+    assert {r.city for r in kept} == {"Quillby�", "Tessaly", "Ostrander"}
+    assert {r.city_alt for r in kept} == {"Marrowfield", "NA", None}
