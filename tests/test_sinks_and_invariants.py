@@ -63,7 +63,7 @@ def test_csv_reader_drops_undecodable_bytes_and_reads_null_tokens(spark):
                  b"Ostrander,OR,\n")
     rows = read_csv(spark, path, NEARBY_AREAS, null_tokens=("", "NA")).collect()
     assert sorted((r.city, r.state, r.city_alt) for r in rows) == [
-        ("Quillby", "WA", "Marrowfield"), ("Ostrander", "OR", None), ("Tessaly", "OR", None)]
+        ("Ostrander", "OR", None), ("Quillby", "WA", "Marrowfield"), ("Tessaly", "OR", None)]
     kept = read_csv(spark, path, NEARBY_AREAS, drop_undecodable=False).collect()
     assert {r.city for r in kept} == {"Quillby�", "Tessaly", "Ostrander"}
     assert {r.city_alt for r in kept} == {"Marrowfield", "NA", None}
