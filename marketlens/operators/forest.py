@@ -14,6 +14,7 @@ not draw. Trees are independent Spark jobs submitted concurrently.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import seeded_hash32, unit_interval
@@ -48,13 +49,40 @@ def prepare(df: DataFrame, features: Sequence[str], label: str = "sales",
             .repartition(fit_partitions(n)).cache())
 
 
+_SIZE = re.compile(r"^\s*(\d+)\s*([kmgt]?)b?\s*$", re.IGNORECASE)
+_MB_PER_UNIT = {"": 1 / 2 ** 20, "k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 ** 2}
+
+
+def heap_mb(spark: SparkSession) -> int:
+    """JVM heap (MB) of the process that runs the tasks: the driver in local mode."""
+    conf = spark.sparkContext.getConf()
+    key = "spark.driver.memory" if spark.sparkContext.master.startswith("local") \
+        else "spark.executor.memory"
+    match = _SIZE.match(conf.get(key, "1g"))
+    if not match:
+        return 1024
+    return int(int(match.group(1)) * _MB_PER_UNIT[match.group(2).lower()])
+
+
+def fit_memory(spark: SparkSession, params: ModelParams, concurrent: int) -> int:
+    """Per-fit split-statistics memory (MB) when ``concurrent`` fits run at once.
+
+    The budget (``params.fit_memory_mb``, or an eighth of the heap) is shared
+    by the concurrent fits, and each share stays within 4 MB to 256 MB
+    (Spark ML's own default).
+    """
+    budget = params.fit_memory_mb or heap_mb(spark) // 8
+    return int(min(256, max(4, budget // max(1, concurrent))))
+
+
 def forest_estimator(label: str = "sales", params: ModelParams = DEFAULT_MODEL, num_trees: int | None = None,
-                     seed: int | None = None) -> RandomForestRegressor:
+                     seed: int | None = None, memory_mb: int = 256) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=VECTOR, labelCol=label, numTrees=num_trees or params.num_trees,
         maxDepth=params.max_depth, maxBins=params.max_bins,
         minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy="all",
-        bootstrap=True, subsamplingRate=1.0, seed=params.seed if seed is None else seed)
+        bootstrap=True, subsamplingRate=1.0, seed=params.seed if seed is None else seed,
+        maxMemoryInMB=memory_mb)
 
 
 @dataclass
@@ -104,8 +132,10 @@ def fit_forest(prepared: DataFrame, features: Sequence[str], label: str = "sales
     if len(set(sizes)) > 1:
         parts, sizes = 1, [params.num_trees]
 
+    memory = fit_memory(prepared.sparkSession, params, parts)
+
     def fit(i: int):
-        return forest_estimator(label, params, sizes[i], params.seed + i).fit(prepared)
+        return forest_estimator(label, params, sizes[i], params.seed + i, memory).fit(prepared)
 
     with ThreadPoolExecutor(max_workers=parts) as pool:
         models = list(pool.map(fit, range(parts)))
@@ -135,13 +165,14 @@ def oob_score(prepared: DataFrame, label: str = "sales", key: str = "geoid",
     and oob_r2 over the scored rows.
     """
     trees = num_trees or params.num_trees
+    memory = fit_memory(prepared.sparkSession, params, parallelism)
 
     def fit_tree(t: int):
         weighted = prepared.withColumn("_w", bag_weight(params.seed, t, key))
         learner = DecisionTreeRegressor(
             featuresCol=VECTOR, labelCol=label, weightCol="_w", maxDepth=params.max_depth,
             maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-            seed=params.seed + t)
+            seed=params.seed + t, maxMemoryInMB=memory)
         model = learner.fit(weighted.where(F.col("_w") > 0))
         return model.transform(weighted.where(F.col("_w") == 0)).select(key, "prediction")
 

@@ -176,3 +176,12 @@ def test_backward_elimination_with_a_linear_model_keeps_only_the_signal(spark):
     assert history[0].dropped_features == ["const", "noise"]
     assert history[0].train_r2 == pytest.approx(1.0) and history[0].oob_r2 is None
     assert history[1].survivors == ["signal"] and history[1].train_r2 is None
+
+
+def test_tree_fit_memory_is_shared_by_concurrent_fits(spark):
+    assert forest.fit_memory(spark, ModelParams(fit_memory_mb=128), 8) == 16
+    assert forest.fit_memory(spark, ModelParams(fit_memory_mb=128), 64) == 4
+    assert forest.fit_memory(spark, ModelParams(fit_memory_mb=100000), 1) == 256
+    heap = forest.heap_mb(spark)
+    assert heap > 0
+    assert forest.fit_memory(spark, ModelParams(), 2) == min(256, max(4, heap // 8 // 2))
