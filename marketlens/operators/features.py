@@ -19,8 +19,9 @@ from marketlens.functions import (
     remove_literal,
     round_to_long,
 )
-from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians
+from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians, direct_medians
 from marketlens.params import DEFAULT_MARKET, MarketParams
+from marketlens.session import materialize
 
 GEO_COLUMNS = ("geoid", "city", "county", "state")
 
@@ -105,8 +106,8 @@ def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DE
                    approx: bool = False) -> DataFrame:
     """Land-value medians, lot counts and lot shares per market.
 
-    Medians are exact. ``median_method='auto'`` (default) first counts the
-    parcels per market: when the largest market is within
+    Medians are exact. ``median_method='auto'`` (default) first computes and
+    stores the per-market tallies: when the largest market is within
     ``DIRECT_MEDIAN_LIMIT`` one ``F.median`` pass is used, otherwise the banded
     method keeps the hot market's values spread over many tasks.
     ``'direct'`` and ``'banded'`` force a method. ``approx=True`` gives
@@ -129,9 +130,15 @@ def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DE
                        for c in value_cols])
         return _parcel_block(blocks)
     if median_method == "auto":
-        largest = matched.groupBy("geoid").agg(F.count(F.lit(1)).alias("_n")) \
-            .agg(F.max("_n")).collect()[0][0] or 0
-        median_method = "direct" if largest <= DIRECT_MEDIAN_LIMIT else "banded"
+        # the tallies are needed either way: store them once (market grain) and
+        # read the largest market from them instead of counting parcels twice
+        tallies = materialize(matched.groupBy("geoid").agg(*counts))
+        largest = tallies.agg(F.max("totalreslots")).first()[0] or 0
+        if largest <= DIRECT_MEDIAN_LIMIT:
+            medians = direct_medians(matched, ["geoid"], value_cols)
+        else:
+            medians = banded_medians(matched, ["geoid"], value_cols, accuracy)
+        return _parcel_block(tallies.join(medians, "geoid", "inner"))
     if median_method == "direct":
         blocks = matched.groupBy("geoid").agg(*counts, *[F.median(c).alias(c) for c in value_cols])
     else:
