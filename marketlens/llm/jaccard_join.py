@@ -31,6 +31,8 @@ from marketlens.llm.text import mix, row_chunks, shingle_sets, utf8_column
 
 #: Bytes of part hashes that one task sorts at a time.
 BUCKET_BYTES = 8_000_000
+#: Candidate sets that are broadcast to the texts, about 50 bytes each; beyond it, texts are shuffled to them.
+BROADCAST_SETS = 500_000
 #: Shingles that one signature tree holds.
 TREE_SHINGLES = 2_000_000
 
@@ -221,7 +223,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     groups = members.groupBy("near").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets")).withColumn(
         "blocks", F.ceil(F.greatest(F.col("shingles") / TREE_SHINGLES, F.col("sets") / 8000)))
-    trees = int((members.agg(F.sum("size")).first()[0] or 0) / TREE_SHINGLES * 4) + 1
+    shingles, count = members.agg(F.sum("size"), F.count("*")).first()
+    trees = int((shingles or 0) / TREE_SHINGLES * 4) + 1
     # a neighbourhood of one block shares a tree with others; of more, each pair of half-size blocks has a tree
     block = F.pmod(F.xxhash64("set_id"), 2 * F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), 2 * F.col("blocks") - 1),
@@ -229,6 +232,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = members.join(groups.select("near", "blocks"), "near").select(
         "doc_id", "set_id", "near",
         F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.pmod(F.xxhash64("near"), F.lit(trees)))).alias("trees"))
+    if count <= BROADCAST_SETS:
+        members = F.broadcast(members)
     roots = connected_components(_tree_links(docs, id_column, text_column, members, words, numerator, denominator))
 
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(

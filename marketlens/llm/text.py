@@ -14,10 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Ends words at everything in ASCII that isn't a letter.
+NOT_LETTER = np.arange(256) < 128
+NOT_LETTER[[*range(65, 91), *range(97, 123)]] = False
+
 _RNG = np.random.default_rng(7)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_FOLDED = _BYTE.copy()
@@ -74,13 +79,13 @@ def row_chunks(offsets: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[int
         at = to
 
 
-def _segments(data: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def _segments(data: np.ndarray, separator: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges that end behind a separator, so that no word is cut."""
     at, n = 0, len(data)
     while at < n:
         to = min(at + most, n)
         while to < n:
-            ahead = np.flatnonzero(SEPARATOR[data[to - 1:to + most]])
+            ahead = np.flatnonzero(separator[data[to - 1:to + most]])
             if len(ahead):
                 to += int(ahead[0])
                 break
@@ -89,16 +94,16 @@ def _segments(data: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, in
         at = to
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit hash of every word, and each row's first word.
 
-    ``fold`` treats A-Z as a-z. Row ``i`` owns words ``first[i]:first[i + 1]``.
+    ``fold`` treats A-Z as a-z; ``separator`` tells which bytes end a word. Row ``i`` owns words ``first[i]:first[i + 1]``.
     """
     table = _BYTE_FOLDED if fold else _BYTE
     starts, ends, hashes = [], [], []
-    for lo, hi in _segments(data):
+    for lo, hi in _segments(data, separator):
         part = data[lo:hi]
-        gap = SEPARATOR[part]
+        gap = separator[part]
         edge = np.zeros(hi - lo + 1, dtype=bool)
         edge[0] = edge[-1] = True
         inner = offsets[np.searchsorted(offsets, lo):np.searchsorted(offsets, hi)]
@@ -119,6 +124,24 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tupl
     return start, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(start, offsets)
 
 
+def _prefix(data: np.ndarray, at: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Polynomial hash of the bytes before each of the sorted positions."""
+    found, total = np.zeros(len(at), np.uint64), np.uint64(0)
+    for lo in range(0, len(data), 1_000_000):
+        part = data[lo:lo + 1_000_000]
+        sums = np.cumsum(table[part] * _power(0, np.arange(lo, lo + len(part))), dtype=np.uint64) + total
+        a, b = np.searchsorted(at, (lo + 1, lo + len(part) + 1))
+        found[a:b] = sums[at[a:b] - lo - 1]
+        total = sums[-1]
+    return found
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each span; both ends are in ascending order."""
+    total = _prefix(data, end, _BYTE) - _prefix(data, start, _BYTE)
+    return mix(total * _power(1, start) + (end - start).astype(np.uint64))
+
+
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` words, by its first word; too short a row has none."""
     if len(words) < size:
@@ -149,3 +172,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[n
 def fold_number(key: Column, folds: int = 5) -> Column:
     """Stable fold of a row: CRC-32 of its key as text; a null key is in fold 0."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def extended(schema: StructType, ddl: str) -> StructType:
+    """A schema with more fields, given as in a DDL statement."""
+    return StructType([*schema.fields, *StructType.fromDDL(ddl).fields])
