@@ -29,11 +29,26 @@ END = np.uint64(0x5DEECE66D1234567)
 #: Weight of the single-word probability, in observations.
 PRIOR = 20.0
 #: Bytes of text in a block; distinct pairs in a bucket.
-BLOCK_BYTES, BUCKET_PAIRS = 4_000_000, 500_000
+BLOCK_BYTES, BUCKET_PAIRS = 12_000_000, 500_000
 #: Words with a larger share of all words than this have their successors dealt to many buckets.
 COMMON = 1 / 2000
 
 
+_ZSTD = pa.Codec("zstd")
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed byte by byte: their first bytes, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(values).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(_ZSTD.decompress(data[8:], 4 * count, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").ravel().astype(np.int64)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Texts as numbers of words in a vocabulary of their block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,13 +59,15 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 _, _, words, first = hash_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 words = np.insert(words, first[1:], END)
                 sizes = np.diff(first) + 1
-                vocabulary, ids = np.unique(words, return_inverse=True)
+                vocabulary, ids, counts = np.unique(words, return_inverse=True, return_counts=True)
+                order = np.argsort(-counts, kind="stable")  # small numbers for frequent words
+                vocabulary, ids = vocabulary[order], np.argsort(order)[ids]
                 learned = np.bincount(ids[~np.repeat(held[a:b], sizes)], minlength=len(vocabulary))
                 common = np.flatnonzero(learned > COMMON * learned.sum() / 2)
                 yield pa.RecordBatch.from_pydict({
                     "block": [uuid.uuid4().int >> 65], "doc_ids": [batch.column("doc_id")[a:b].to_pylist()],
                     "held": [np.packbits(held[a:b]).tobytes()], "sizes": [sizes.astype(np.int64).tobytes()],
-                    "vocabulary": [vocabulary.tobytes()], "ids": [ids.astype(np.int32).tobytes()],
+                    "vocabulary": [vocabulary.tobytes()], "ids": [_pack(ids)],
                     "learned": [learned.astype(np.int64).tobytes()], "n_learned": [int(learned.sum())], "n_pairs": [len(ids)],
                     "common": [vocabulary[common].view(np.int64).tolist()]}, pa.schema([
                         ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in ("held", "sizes", "vocabulary", "ids", "learned")),
@@ -64,13 +81,6 @@ def _array(batch: pa.RecordBatch, column: str, row: int, kind: type) -> np.ndarr
     return np.frombuffer(batch.column(column)[row].as_buffer(), kind)
 
 
-def _spread(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """The parts of columns, sorted by bucket, that belong to each bucket."""
-    cut = np.flatnonzero(np.diff(bucket, prepend=-1))
-    for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(bucket)]):
-        yield int(bucket[a]), [c[a:b].tobytes() for c in columns]
-
-
 def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
@@ -95,11 +105,11 @@ class Pairs:
     """The distinct pairs of neighbouring words in a block, in the order of their buckets."""
 
     def __init__(self, batch: pa.RecordBatch, row: int, common: np.ndarray, buckets: int):
-        words, ids = _array(batch, "vocabulary", row, np.uint64), _array(batch, "ids", row, np.int32)
+        words, ids = _array(batch, "vocabulary", row, np.uint64), _unpack(batch.column("ids")[row].as_py())
         self.sizes = _array(batch, "sizes", row, np.int64)
         self.held = np.unpackbits(_array(batch, "held", row, np.uint8))[:len(self.sizes)].astype(bool)
         self.ids = ids
-        self.before = np.concatenate([[np.searchsorted(words, END)], ids[:-1]])
+        self.before = np.concatenate([np.flatnonzero(words == END), ids[:-1]])
         pairs, self.place = np.unique(self.before.astype(np.int64) * len(words) + ids, return_inverse=True)
         first, second = words[pairs // len(words)], words[pairs % len(words)]
         # a common word has too many successors for one bucket
@@ -124,17 +134,19 @@ def _pair_answers(blocks: DataFrame, common: dict[int, int], buckets: int) -> Da
                 pairs = Pairs(batch, row, frequent, buckets)
                 second = np.ascontiguousarray(pairs.second.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8])
                 cut = np.flatnonzero(np.diff(pairs.bucket, prepend=-1))
-                own, counts = batch.column("block")[row].as_py(), pairs.counts().astype(np.int32)
+                own, counts = batch.column("block")[row].as_py(), pairs.counts()
                 parts = []
                 for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(pairs.bucket)]):
                     new = np.flatnonzero(np.append(True, pairs.first[a + 1:b] != pairs.first[a:b - 1]))
                     runs = np.diff(np.append(new, b - a)).astype(np.int32)
-                    parts.append((int(pairs.bucket[a]), own, pairs.first[a:b][new].tobytes(), runs.tobytes(), second[a:b].tobytes(), counts[a:b].tobytes()))
+                    parts.append((int(pairs.bucket[a]), own, pairs.first[a:b][new].tobytes(), _pack(runs), second[a:b].tobytes(), _pack(counts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), (pa.int64(),) * 2 + (pa.binary(),) * 4)],
                                                  ["bucket", "block", "words", "runs", "successors", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words, runs, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("words", np.uint64), ("runs", np.int32), ("counts", np.int32)))
+        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
+        runs, asked = np.concatenate([_unpack(x) for x in table["runs"].to_pylist()]), [_unpack(x) for x in table["counts"].to_pylist()]
+        counts = np.concatenate(asked)
         successors = np.zeros((len(counts), 8), np.uint8)
         successors[:, :SUCCESSOR_BITS // 8] = np.frombuffer(b"".join(table["successors"].to_pylist()), np.uint8).reshape(len(counts), -1)
         successors = successors.view(np.uint64).ravel()
@@ -149,7 +161,7 @@ def _pair_answers(blocks: DataFrame, common: dict[int, int], buckets: int) -> Da
         kept = seen > 0
         trie = PairTrie(first, context[kept], keys[kept] & np.uint64((1 << SUCCESSOR_BITS) - 1), seen[kept] / (total[context[kept]] + PRIOR))
         codes = trie.find(np.repeat(words, runs), successors)
-        ends = np.cumsum([len(x.as_buffer()) // 4 for x in table["counts"]]).tolist()
+        ends = np.cumsum([len(x) for x in asked]).tolist()
         return pa.table({"block": table["block"], "bucket": table["bucket"], "codes": pa.array(
             [codes[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())})
 
@@ -164,15 +176,18 @@ def _word_answers(blocks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 words, own = _array(batch, "vocabulary", row, np.uint64), batch.column("block")[row].as_py()
-                parts = [(k, own, *c) for k, c in _spread(_bucket(words, buckets), words, _array(batch, "learned", row, np.int64))]
+                order = np.argsort(words)
+                words, learned = words[order], _array(batch, "learned", row, np.int64)[order]
+                cut = np.flatnonzero(np.diff(bucket := _bucket(words, buckets), prepend=-1))
+                parts = [(int(bucket[a]), own, words[a:b].tobytes(), _pack(learned[a:b])) for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(words)])]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), (pa.int64(),) * 2 + (pa.binary(),) * 2)],
                                                  ["bucket", "block", "words", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("words", np.uint64), ("counts", np.int64)))
+        words, asked = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64), [_unpack(x) for x in table["counts"].to_pylist()]
         keys, place = np.unique(words, return_inverse=True)
-        total = np.bincount(place, counts, len(keys)).astype(np.int64)
-        found, ends = total[place], np.cumsum([len(x.as_buffer()) // 8 for x in table["counts"]]).tolist()
+        total = np.bincount(place, np.concatenate(asked), len(keys)).astype(np.int64)
+        found, ends = total[place], np.cumsum([len(x) for x in asked]).tolist()
         return pa.table({"block": pa.array([*table["block"].to_pylist(), None], pa.int64()), "bucket": pa.array([*table["bucket"].to_pylist(), 0], pa.int64()),
                          "codes": pa.array([*(found[a:b].tobytes() for a, b in zip([0, *ends], ends)), b""], pa.binary()),
                          "n_seen": pa.array([0] * len(ends) + [int((total > 0).sum())], pa.int64())})
@@ -204,7 +219,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", key: str = "doc_id"
             for row in range(batch.num_rows):
                 pairs = Pairs(batch, row, frequent, buckets)
                 answers = [b"".join(x["codes"] for x in sorted(batch.column(c)[row].as_py(), key=lambda x: x["bucket"])) for c in ("word_answers", "pair_answers")]
-                counts, codes = np.frombuffer(answers[0], np.int64), np.empty(len(pairs.order), np.uint8)
+                words = _array(batch, "vocabulary", row, np.uint64)
+                counts, codes = np.empty(len(words), np.int64), np.empty(len(pairs.order), np.uint8)
+                counts[np.argsort(words)] = np.frombuffer(answers[0], np.int64)
                 codes[pairs.order] = np.frombuffer(answers[1], np.uint8)
                 single = (counts + 0.5) / (learned + 0.5 * (seen + 1))
                 code = codes[pairs.place]
