@@ -85,8 +85,11 @@ class ToxicityModel:
 
     @staticmethod
     def summary(marginals: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For each document: 1, the log of its expected number of toxic words, and the highest probability."""
-        total = np.concatenate([[0.0], np.cumsum(marginals)])
+        """For each document: 1, the log of its expected number of toxic words, and the highest probability.
+
+        Words that are hardly suspect don't count: in a long text they would add up.
+        """
+        total = np.concatenate([[0.0], np.cumsum(np.where(marginals >= 0.3, marginals, 0.0))])
         high = np.maximum.reduceat(np.append(marginals, 0.0), np.minimum(first[:-1], len(marginals))) if len(first) > 1 else np.zeros(0)
         high = np.where(np.diff(first) > 0, high, 0.0)
         return np.stack([np.ones(len(first) - 1), np.log1p(np.maximum(total[first[1:]] - total[first[:-1]], 0)), high], axis=1)
