@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.operators.stats import Moments, min_norm_solve
+from marketlens.operators.stats import Moments, min_norm_solve, variance
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def fit_ols(df: DataFrame, features: Sequence[str], label: str = "sales") -> Lin
 def regression_metrics(scored: DataFrame, label: str = "actual", pred: str = "predicted") -> DataFrame:
     """n, bias, MAE, R squared (NULL when the actuals are constant) and prediction variance."""
     y, yhat = F.col(label).cast("double"), F.col(pred).cast("double")
-    sst = F.var_pop(y) * F.count(F.lit(1))
+    sst = variance(y) * F.count(F.lit(1))
     sse = F.sum((y - yhat) ** 2)
     return scored.agg(
         F.count(F.lit(1)).alias("n"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,11 +23,19 @@ def long_features(df: DataFrame, features: Sequence[str], key: str = "geoid",
              .select(key, "feature", "x", "y")
 
 
+def variance(column: Column) -> Column:
+    """Population variance as an aggregate; exactly 0 for a constant column.
+
+    Adding up partitions leaves rounding noise, so a constant is told by its range.
+    """
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(F.var_pop(column))
+
+
 def trend_lines(long: DataFrame) -> DataFrame:
     """Least-squares line of y on x per feature; NULL slope for a constant feature."""
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"),
-        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
+        variance(F.col("x")).alias("_vx"), variance(F.col("y")).alias("_vy"),
         F.covar_pop("x", "y").alias("_cxy"), F.sum("y").alias("_sy"))
     slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx"))
     return stats.select("*", slope.alias("slope"),
@@ -55,7 +63,7 @@ def feature_screen(df: DataFrame, features: Sequence[str], key: str = "geoid",
                   F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy")))
     g1 = F.col("_m3") / F.pow(F.col("_m2"), 1.5)
     skew = (F.when(F.col("n") < 3, F.lit(None))
-            .when(F.col("_m2") == 0, F.lit(0.0))
+            .when(F.col("_vx") == 0, F.lit(0.0))
             .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
     return out.select(
         "feature", "n", "slope", "intercept", r2.alias("r2"), mae.alias("mae"),
@@ -89,6 +97,7 @@ class Moments:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(names)]
         aggs += [F.covar_pop(F.col(names[i]).cast("double"), F.col(names[j]).cast("double"))
                  .alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
+        aggs += [F.when(F.min(c) == F.max(c), F.min(c)).cast("double").alias(f"only{i}") for i, c in enumerate(names)]
         row = df.agg(*aggs).collect()[0]
         n = int(row["n"])
         means = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(p)])
@@ -97,6 +106,10 @@ class Moments:
             for j in range(i, p):
                 v = row[f"c{i}_{j}"]
                 cov[i, j] = cov[j, i] = np.nan if v is None else v
+        for i in range(p):
+            if row[f"only{i}"] is not None:  # a constant varies with nothing
+                means[i] = row[f"only{i}"]
+                cov[i, :] = cov[:, i] = 0.0
         return cls(n, names, means, cov)
 
     def centred_gram(self) -> np.ndarray:
@@ -109,28 +122,27 @@ class Moments:
 def min_norm_solve(a: np.ndarray, b: np.ndarray, tol: float = 1e-10) -> np.ndarray:
     """Minimum-norm least-squares solution of the symmetric system ``a x = b``.
 
-    The rank is decided on the scale-free form ``D^-1 a D^-1`` (D = sqrt of the
-    diagonal), so columns in dollars and in shares are judged alike; the
-    solution itself is the minimum-norm one in the original units.
+    It is solved in the scale-free form ``D^-1 a D^-1`` (D: roots of the
+    diagonal), in which columns in dollars and in shares keep all their digits.
+    What of the solution lies in the null space of ``a`` is then taken away,
+    which makes it the shortest one in the original units.
     """
-    p = a.shape[0]
-    if p == 0:
-        return np.zeros(0)
+    x = np.zeros(a.shape[0])
     d = np.sqrt(np.clip(np.diag(a), 0.0, None))
     live = d > 0
     if not live.any():
-        return np.zeros(p)
-    scaled = a[np.ix_(live, live)] / np.outer(d[live], d[live])
-    sv = np.linalg.svd(scaled, compute_uv=False)
-    rank = int((sv > tol * sv.max()).sum())
-    if rank == int(live.sum()):
-        # full rank: the unique solution, solved in the well-conditioned scaled form
-        x = np.zeros(p)
-        x[live] = np.linalg.solve(scaled, b[live] / d[live]) / d[live]
         return x
-    u, s, vt = np.linalg.svd(a, hermitian=True)
-    order = np.argsort(s)[::-1][:rank]
-    return vt[order].T @ ((u[:, order].T @ b) / s[order])
+    d = d[live]
+    values, vectors = np.linalg.eigh(a[np.ix_(live, live)] / np.outer(d, d))
+    good = values > tol * values.max()
+    found = vectors[:, good] @ ((vectors[:, good].T @ (b[live] / d)) / values[good]) / d
+    if not good.all():
+        # directions of the null space in original units, the longest taken as unit
+        free = vectors[:, ~good] / d[:, None]
+        basis = np.linalg.qr(free / np.abs(free).max(axis=0))[0]
+        found -= basis @ (basis.T @ found)
+    x[live] = found
+    return x
 
 
 def _residual_share(gram: np.ndarray, i: int, others: list[int]) -> float:
@@ -178,7 +190,7 @@ def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     features = list(features)
     p = len(features)
-    var = {f: F.var_pop(F.col(f).cast("double")) for f in features}
+    var = {f: variance(F.col(f).cast("double")) for f in features}
     cells = []
     for i in range(p):
         for j in range(p):
