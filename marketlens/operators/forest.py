@@ -4,49 +4,52 @@ The forest is Spark ML's ``RandomForestRegressor`` with every parameter set
 explicitly (bootstrap sampling, all features per split, the depth cap,
 binning), since its defaults differ from a full-depth bagged forest.
 
-Spark ML does not expose which rows each tree drew, so the out-of-bag score
-comes from a bagged ensemble whose draws are known: tree ``t`` weights row
-``k`` by a Poisson(1) count derived from ``md5(seed:t:k)`` (identical on any
-cluster layout), is fitted on its in-bag rows, and scores only the rows it did
-not draw. Trees are independent Spark jobs submitted concurrently.
+The forest is grown as sub-forests side by side. For an out-of-bag score each
+of them leaves out one fifth of the rows, chosen by a hash of their key, and a
+row is scored only by the sub-forests that left it out.
 """
 
 from __future__ import annotations
 
-import math
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions import seeded_hash32, unit_interval
+from marketlens.functions import seeded_hash32
+from marketlens.operators.stats import variance
 from marketlens.params import DEFAULT_MODEL, ModelParams
 
 VECTOR = "features"
 
 
-def fit_partitions(n_rows: int, rows_per_partition: int = 50000) -> int:
-    """Partitions for an iterative fit: enough for the rows, no more (tree
-    learners run one job per level, and every extra task is paid per level)."""
-    return max(1, math.ceil(n_rows / rows_per_partition))
+#: Partitions of the rows of a fit. Bootstrap draws depend on where a row lies, so the
+#: number is fixed: the same rows give the same forest on every cluster.
+FIT_PARTITIONS = 4
+#: Parts of the rows of which a sub-forest leaves out one.
+FOLDS = 5
+
+
+def fold(key: str) -> F.Column:
+    return seeded_hash32("fold", F.col(key)) % FOLDS
 
 
 def prepare(df: DataFrame, features: Sequence[str], label: str = "sales",
             key: str = "geoid", carry: Sequence[str] = ("split",)) -> DataFrame:
-    """(key, label, carried columns, xs array, features vector), sized and cached
-    for repeated fits."""
+    """(key, label, carried columns, xs array, features vector), in a fixed order and
+    cached for repeated fits."""
     xs = F.array(*[F.col(f).cast("double") for f in features])
     kept = [c for c in carry if c in df.columns]
     prepared = df.select(key, F.col(label).cast("double").alias(label), *kept, xs.alias("xs"))
-    n = prepared.count()
     return (prepared.withColumn(VECTOR, array_to_vector("xs"))
-            .repartition(fit_partitions(n)).cache())
+            .repartition(FIT_PARTITIONS, key).sortWithinPartitions(key).cache())
 
 
 _SIZE = re.compile(r"^\s*(\d+)\s*([kmgt]?)b?\s*$", re.IGNORECASE)
@@ -90,24 +93,32 @@ class FittedForest:
     """A forest fitted as independent sub-forests; it predicts the mean over all trees.
 
     Every tree is grown on its own bootstrap sample, so sub-forests with
-    distinct seeds together are one forest: the mean of the sub-forest means
-    (equal tree counts) is the mean over all trees.
+    distinct seeds together are one forest. ``left_out`` has the fold of rows
+    that each sub-forest hasn't seen, or None.
     """
 
     features: tuple[str, ...]
     models: list
-    label: str = "sales"
+    left_out: list[int | None]
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that carry the ``xs`` feature array."""
+    def _mean(self, df: DataFrame, weight: Callable[[int], F.Column], column: str) -> DataFrame:
         out = df if VECTOR in df.columns else df.withColumn(VECTOR, array_to_vector("xs"))
-        names = []
-        for i, model in enumerate(self.models):
-            name = f"_forest_{i}"
+        names = [f"_forest_{i}" for i in range(len(self.models))]
+        for name, model in zip(names, self.models):
             out = model.copy().setPredictionCol(name).transform(out)
-            names.append(name)
-        mean = sum((F.col(n) for n in names[1:]), F.col(names[0])) / F.lit(float(len(names)))
-        return out.withColumn("prediction", mean).drop(*names)
+        weights = [weight(i) * self.models[i].getNumTrees for i in range(len(names))]
+        total = reduce(operator.add, weights)
+        mean = reduce(operator.add, (F.col(n) * w for n, w in zip(names, weights))) / F.nullif(total, F.lit(0.0))
+        return out.withColumn(column, mean).drop(*names)
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows that carry the ``xs`` feature array."""
+        return self._mean(df, lambda i: F.lit(1.0), "prediction")
+
+    def predict_out_of_bag(self, df: DataFrame, key: str = "geoid") -> DataFrame:
+        """Add ``oob_prediction`` by the trees that haven't seen a row; NULL if there are none."""
+        return self._mean(df, lambda i: F.when(fold(key) == self.left_out[i], 1.0).otherwise(0.0)
+                          if self.left_out[i] is not None else F.lit(0.0), "oob_prediction")
 
     @property
     def trees(self) -> list:
@@ -119,73 +130,41 @@ class FittedForest:
 
 
 def fit_forest(prepared: DataFrame, features: Sequence[str], label: str = "sales",
-               params: ModelParams = DEFAULT_MODEL, parts: int | None = None) -> FittedForest:
+               params: ModelParams = DEFAULT_MODEL, parts: int | None = None,
+               leave_out: bool = False, key: str = "geoid") -> FittedForest:
     """Fit ``params.num_trees`` trees as concurrent sub-forests.
 
     A tree learner runs one Spark job per level; independent sub-forests keep
-    the cluster busy while each waits on its own jobs. ``parts`` defaults to
-    ``params.forest_parts`` and never exceeds the tree count.
+    the cluster busy while each waits on its own jobs. With ``leave_out`` each
+    leaves out a fold of the rows, which allows out-of-bag scores.
     """
-    parts = max(1, min(parts or params.forest_parts, params.num_trees))
+    parts = max(1, min(parts or (2 * FOLDS if leave_out else params.forest_parts), params.num_trees))
     base, extra = divmod(params.num_trees, parts)
-    sizes = [base + (1 if i < extra else 0) for i in range(parts)]
-    if len(set(sizes)) > 1:
-        parts, sizes = 1, [params.num_trees]
-
+    counts = {r[0]: r[1] for r in prepared.groupBy(fold(key)).count().collect()} if leave_out else {}
+    # a fold that has all rows can't be left out
+    left_out = [i % FOLDS if leave_out and len(counts.keys() - {i % FOLDS}) else None for i in range(parts)]
     memory = fit_memory(prepared.sparkSession, params, parts)
 
     def fit(i: int):
-        return forest_estimator(label, params, sizes[i], params.seed + i, memory).fit(prepared)
+        rows = prepared if left_out[i] is None else prepared.where(fold(key) != left_out[i])
+        return forest_estimator(label, params, base + (i < extra), params.seed + i, memory).fit(rows)
 
     with ThreadPoolExecutor(max_workers=parts) as pool:
         models = list(pool.map(fit, range(parts)))
-    return FittedForest(tuple(features), models, label)
-
-
-def poisson_count(u: F.Column) -> F.Column:
-    """Poisson(1) draw by inverting its distribution function at ``u`` in [0, 1)."""
-    expr, cdf, term = None, 0.0, math.exp(-1.0)
-    for k in range(12):
-        cdf += term
-        term /= (k + 1)
-        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-    return expr.otherwise(F.lit(12))
-
-
-def bag_weight(seed: int, tree: int, key: str = "geoid") -> F.Column:
-    return poisson_count(unit_interval(seeded_hash32(f"{seed}:{tree}", F.col(key)))).cast("double")
+    return FittedForest(tuple(features), models, left_out)
 
 
-def oob_score(prepared: DataFrame, label: str = "sales", key: str = "geoid",
-              params: ModelParams = DEFAULT_MODEL, num_trees: int | None = None,
-              parallelism: int = 32) -> DataFrame:
-    """Out-of-bag R squared of a bagged forest with known, hash-derived draws.
+def oob_score(fitted: FittedForest, prepared: DataFrame, label: str = "sales", key: str = "geoid") -> DataFrame:
+    """Out-of-bag R squared of a forest whose sub-forests left out rows.
 
     Returns one row: trees, rows, rows never out of bag (excluded), rows scored,
     and oob_r2 over the scored rows.
     """
-    trees = num_trees or params.num_trees
-    memory = fit_memory(prepared.sparkSession, params, parallelism)
-
-    def fit_tree(t: int):
-        weighted = prepared.withColumn("_w", bag_weight(params.seed, t, key))
-        learner = DecisionTreeRegressor(
-            featuresCol=VECTOR, labelCol=label, weightCol="_w", maxDepth=params.max_depth,
-            maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-            seed=params.seed + t, maxMemoryInMB=memory)
-        model = learner.fit(weighted.where(F.col("_w") > 0))
-        return model.transform(weighted.where(F.col("_w") == 0)).select(key, "prediction")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scored = list(pool.map(fit_tree, range(trees)))
-    oob = reduce(DataFrame.unionByName, scored).groupBy(key).agg(
-        F.avg("prediction").alias("oob_prediction"))
-    rows = prepared.select(key, label).join(oob, key, "left")
+    rows = fitted.predict_out_of_bag(prepared, key)
     y, pred = F.col(label), F.col("oob_prediction")
-    scored_y = F.when(pred.isNotNull(), y)
-    sst = F.var_pop(scored_y) * F.count(pred)
+    sst = variance(F.when(pred.isNotNull(), y)) * F.count(pred)
     return rows.agg(
-        F.lit(trees).alias("trees"),
+        F.lit(len(fitted.trees)).alias("trees"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(pred.isNull()).alias("never_out_of_bag"),
         F.count(pred).alias("scored"),

@@ -3,9 +3,9 @@
 Importance of a feature is the mean drop in R squared when its values are
 shuffled across rows, over several seeded repeats. The shuffle is a Spark job:
 for repeat ``r`` every row gets ``h = md5(seed:r:key)``, rows are spread over
-hash buckets of bounded size, ordered by ``h`` inside a bucket, and each row
-takes the next row's values (the last takes the first) - a random cyclic
-permutation that needs no global sort and no driver-side index. Every
+ranges of ``h``, ordered inside each, and each row takes the next row's values;
+the last of a range takes those of the next range's first. That is one random
+cycle through all rows, whatever the number of ranges. Every
 (row, repeat, feature) copy is scored in one pass and reduced by
 (repeat, feature), so only p numbers per repeat reach the driver.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions import seeded_hash32
 from marketlens.operators.linear import regression_metrics
+from marketlens.operators.stats import variance
 
 # Scores rows carrying an ``xs`` feature array; returns them with ``prediction``.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -28,8 +29,8 @@ Predictor = Callable[[DataFrame], DataFrame]
 RowBuilder = Callable[[list[str]], DataFrame]
 # Fits a model on such rows and returns its predictor.
 Fitter = Callable[[DataFrame, list[str]], Predictor]
-# Out-of-bag R squared of a model fitted on such rows, if the model has one.
-OutOfBag = Callable[[DataFrame, list[str]], float | None]
+# Out-of-bag R squared of a fitted predictor on its rows, if the model has one.
+OutOfBag = Callable[[Predictor, DataFrame], float | None]
 
 ELIMINATION_SCHEMA = T.StructType([
     T.StructField("round", T.IntegerType()), T.StructField("features_before", T.IntegerType()),
@@ -41,21 +42,25 @@ ELIMINATION_SCHEMA = T.StructType([
 SNAP = 1e-12
 
 
-def _donors(rows: DataFrame, key: str, seed: int, repeats: int, bucket_rows: int) -> DataFrame:
-    n = rows.count()
-    buckets = max(1, math.ceil(n / bucket_rows))
+def _donors(rows: DataFrame, key: str, seed: int, repeats: int, range_rows: int) -> DataFrame:
+    ranges = max(1, math.ceil(rows.count() / range_rows))
     reps = rows.select(key, "xs", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
-    h = seeded_hash32(seed, F.col("r"), F.col(key))
-    keyed = reps.withColumn("_h", h).withColumn("_bucket", F.col("_h") % F.lit(buckets))
-    w = Window.partitionBy("r", "_bucket").orderBy("_h", key)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    donor = F.coalesce(F.lead("xs").over(w), F.first("xs").over(whole))
-    return keyed.select(key, "r", donor.alias("_ds"))
+    keyed = reps.withColumn("_h", seeded_hash32(seed, F.col("r"), F.col(key)))
+    keyed = keyed.withColumn("_range", F.floor(F.col("_h") * ranges / 2 ** 32))
+    firsts = keyed.groupBy("r", "_range").agg(F.min_by("xs", F.struct("_h", key)).alias("_first"))
+    # a row for each repeat and range, so these windows are small
+    order = Window.partitionBy("r").orderBy("_range")
+    firsts = firsts.select("r", "_range", F.coalesce(
+        F.lead("_first").over(order),
+        F.first("_first").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_next"))
+    following = F.lead("xs").over(Window.partitionBy("r", "_range").orderBy("_h", key))
+    return (keyed.withColumn("_ds", following).join(firsts, ["r", "_range"])
+            .select(key, "r", F.coalesce("_ds", "_next").alias("_ds")))
 
 
 def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Predictor,
                            label: str = "sales", key: str = "geoid", seed: int = 100,
-                           repeats: int = 10, bucket_rows: int = 100000) -> DataFrame:
+                           repeats: int = 10, range_rows: int = 100000) -> DataFrame:
     """(feature, importance, importance_std, repeats) for every feature.
 
     ``rows`` holds key, label and ``xs`` (feature values in ``features`` order).
@@ -65,7 +70,7 @@ def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Pr
     features = list(features)
     p = len(features)
     base = rows.select(key, F.col(label).cast("double").alias("_y"), "xs")
-    donors = _donors(base, key, seed, repeats, bucket_rows)
+    donors = _donors(base, key, seed, repeats, range_rows)
     permuted = (base.join(donors, key, "inner")
                 .select(key, "_y", "r", F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("j"),
                         "xs", "_ds"))
@@ -74,10 +79,12 @@ def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Pr
         F.transform("xs", lambda v, i: F.when(i == F.col("j"), F.col("_ds")[F.col("j")])
                     .otherwise(v)).alias("xs"))
     intact = base.select(key, "_y", F.lit(-1).alias("r"), F.lit(-1).alias("j"), "xs")
-    scored = predict(permuted.unionByName(intact))
+    # few rows have become many, which all cores should score; a plain shuffle would be merged again
+    spread = rows.sparkSession.sparkContext.defaultParallelism
+    scored = predict(permuted.unionByName(intact).repartition(spread, "r", "j", key))
     per_run = scored.groupBy("r", "j").agg(
         F.sum((F.col("_y") - F.col("prediction")) ** 2).alias("sse"),
-        (F.var_pop("_y") * F.count(F.lit(1))).alias("sst"))
+        (variance(F.col("_y")) * F.count(F.lit(1))).alias("sst"))
     r2 = F.when(F.col("sst") > 0, F.lit(1.0) - F.col("sse") / F.col("sst"))
     # per_run holds (repeats x features + 1) rows, so one window over it is bounded
     base_r2 = F.max(F.when(F.col("j") == -1, r2)).over(Window.partitionBy())
@@ -101,39 +108,36 @@ def importance_ranking(importances: DataFrame) -> DataFrame:
 
 def backward_elimination(spark: SparkSession, features: Sequence[str], rows_for: RowBuilder,
                          fit: Fitter, oob: OutOfBag | None = None, label: str = "sales",
-                         key: str = "geoid", seed: int = 100, repeats: int = 10,
-                         max_rounds: int = 10) -> DataFrame:
+                         key: str = "geoid", seed: int = 100, repeats: int = 10) -> DataFrame:
     """Drop every feature with importance <= 0, refit and rescore, until none is dropped.
 
     Works for any model: ``rows_for`` builds the training rows of a feature
-    list, ``fit`` returns a predictor, ``oob`` (optional) scores out of bag.
-    Round ``r`` shuffles with seed ``seed + r - 1``. One row per round with the
-    refitted model's training (and out-of-bag) R squared; a round that drops
-    nothing ends the loop. At least one feature is always kept. Only feature
-    names and p importances reach the driver.
+    list, ``fit`` returns a predictor, ``oob`` (optional) scores it out of bag.
+    Round ``r`` shuffles with seed ``seed + r - 1`` and starts from the model
+    that the round before it refitted. One row per round with the training (and
+    out-of-bag) R squared on its survivors; the last round drops nothing. At
+    least one feature is always kept, so every other round leaves fewer. Only
+    feature names and p importances reach the driver.
     """
-    current = list(features)
-    history = []
-    for rnd in range(1, max_rounds + 1):
-        rows = rows_for(current)
-        imp = permutation_importance(rows, current, fit(rows, current), label, key,
-                                     seed + rnd - 1, repeats)
-        scores = {r.feature: r.importance for r in imp.collect()}
-        losers = sorted(f for f in current if scores.get(f) is None or scores[f] <= 0)
-        keep = [f for f in current if f not in losers]
-        if not keep:
-            best = max(current, key=lambda f: (scores.get(f) or float("-inf"), f))
-            keep, losers = [best], [f for f in losers if f != best]
+    def scores(predict: Predictor, rows: DataFrame) -> tuple[float | None, float | None]:
+        train = regression_metrics(predict(rows), label, "prediction").first()["r2"]
+        return train, oob(predict, rows) if oob is not None else None
+
+    current, history = list(features), []
+    rows = rows_for(current)
+    predict = fit(rows, current)
+    while True:
+        found = permutation_importance(rows, current, predict, label, key, seed + len(history), repeats)
+        drop = {r.feature: r.importance for r in found.collect()}
+        keep = [f for f in current if drop.get(f) is not None and drop[f] > 0]
+        keep = keep or [max(current, key=lambda f: (drop.get(f) or float("-inf"), f))]
+        losers = sorted(set(current) - set(keep))
+        if losers:
+            rows.unpersist()
+            rows = rows_for(keep)
+            predict = fit(rows, keep)
+        history.append((len(history) + 1, len(current), len(losers), len(keep), *scores(predict, rows), losers, keep))
         if not losers:
-            history.append((rnd, len(current), 0, len(current), None, None, [], current))
             rows.unpersist()
-            break
-        refit_rows = rows_for(keep)
-        train_r2 = regression_metrics(fit(refit_rows, keep)(refit_rows), label,
-                                      "prediction").first()["r2"]
-        oob_r2 = oob(refit_rows, keep) if oob is not None else None
-        history.append((rnd, len(current), len(losers), len(keep), train_r2, oob_r2, losers, keep))
-        rows.unpersist()
-        refit_rows.unpersist()
+            return spark.createDataFrame(history, ELIMINATION_SCHEMA)
         current = keep
-    return spark.createDataFrame(history, ELIMINATION_SCHEMA)

@@ -102,13 +102,12 @@ class ModelParams:
     max_bins: int = 64
     min_instances_per_node: int = 1
     permutation_repeats: int = 10
-    # the forest is fitted as this many concurrent sub-forests of equal size
+    # the forest is fitted as this many concurrent sub-forests
     forest_parts: int = 8
     # split-statistics memory (MB) shared by concurrent tree fits; None takes an
     # eighth of the JVM heap the session names. Grouping nodes differently does
     # not change a tree that tries every feature, only how many passes it takes.
     fit_memory_mb: int | None = None
-    max_elimination_rounds: int = 10
     extra: dict = field(default_factory=dict)
 
 

@@ -7,6 +7,8 @@ test markets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,6 @@ from marketlens.plans.training import enriched_from, stored_training_table
 from marketlens.session import materialize
 from marketlens.sources import Tables
 
-# A frozen feature selection shipped with a fitted model: plain columns of the
-# enriched table, and (attribute, level) shares of household attributes.
-FROZEN_FEATURES: tuple[str | tuple[str, str], ...] = (
-    "builder_presence", "percimprovedlot", "percsublot", "popgrowth2010", "medfamincome",
-    "unsecuredcreditcapacity", "networth",
-    ("businessowner", "Builder"), ("valuehunter", "TRUE"), ("valuehunter", "FALSE"),
-    ("grandchildren", "TRUE"), ("educationonline", "FALSE"), ("apparelmensbigtall", "TRUE"),
-    ("recenthomebuyer", "NO"), ("homevaluerange", "$175,000 to $199,999"),
-    ("homevaluerange", "$250,000 to $274,999"),
-)
-
-
 class ForestInputs:
     """The enriched table with its split, stored once per job, and its feature list."""
 
@@ -68,7 +58,8 @@ def forest_oob_score(spark: SparkSession, data_dir: str, params: MarketParams =
                      model: ModelParams = DEFAULT_MODEL) -> DataFrame:
     """Out-of-bag R squared: each training market scored only by trees that did not draw it."""
     inputs = ForestInputs(spark, data_dir, params, model)
-    return forest.oob_score(inputs.rows("train"), "sales", "geoid", model)
+    rows = inputs.rows("train")
+    return forest.oob_score(forest.fit_forest(rows, inputs.features, "sales", model, leave_out=True), rows)
 
 
 def forest_scoring(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
@@ -142,37 +133,62 @@ def linear_permutation_importance(spark: SparkSession, data_dir: str,
         "sales", "geoid", model.seed, model.permutation_repeats)
 
 
+def _eliminate(inputs: ForestInputs) -> DataFrame:
+    model = inputs.model
+    forests = {}
+
+    def fit(rows: DataFrame, features: list[str]):
+        fitted = forest.fit_forest(rows, features, "sales", model, leave_out=True)
+        forests.clear()
+        forests[fitted.predict] = fitted
+        return fitted.predict
+
+    def oob(predict, rows: DataFrame) -> float | None:
+        return forest.oob_score(forests[predict], rows).first()["oob_r2"]
+
+    return importance.backward_elimination(
+        inputs.spark, inputs.features, lambda features: inputs.rows("train", features), fit, oob,
+        "sales", "geoid", model.seed, model.permutation_repeats)
+
+
 def backward_elimination(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
                          model: ModelParams = DEFAULT_MODEL) -> DataFrame:
     """Drop every feature with importance <= 0, refit and rescore, until none is dropped.
 
     One row per round: features before and after, the dropped names, the
     survivors, and the refitted forest's training and out-of-bag R squared.
-    At least one feature is always kept, and the rounds are capped.
     """
-    inputs = ForestInputs(spark, data_dir, params, model)
+    return _eliminate(ForestInputs(spark, data_dir, params, model))
 
-    def fit(rows: DataFrame, features: list[str]):
-        return forest.fit_forest(rows, features, "sales", model).predict
 
-    def oob(rows: DataFrame, features: list[str]) -> float | None:
-        return forest.oob_score(rows, "sales", "geoid", model).first()["oob_r2"]
+def _survivors(inputs: ForestInputs) -> list[str]:
+    return _eliminate(inputs).orderBy(F.desc("round")).first()["survivors"]
 
-    return importance.backward_elimination(
-        spark, inputs.features, lambda features: inputs.rows("train", features), fit, oob,
-        "sales", "geoid", model.seed, model.permutation_repeats, model.max_elimination_rounds)
+
+def selected_forest_exam(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
+                         model: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Final exam of the forest refitted on the features that survive elimination."""
+    inputs = ForestInputs(spark, data_dir, params, model)
+    chosen = _survivors(inputs)
+    scored = inputs.fit(chosen).predict(inputs.rows("test", chosen))
+    m = _metrics(scored, "forest_selected")
+    return m.select("model", "n", F.lit(len(chosen)).cast("long").alias("features"), "bias", "mae", "r2", "pred_variance")
 
 
 def frozen_feature_projection(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
                               model: ModelParams = DEFAULT_MODEL,
-                              frozen: tuple = FROZEN_FEATURES) -> DataFrame:
+                              frozen: Sequence[str | tuple[str, str]] | None = None) -> DataFrame:
     """The enriched table projected onto a frozen feature list.
 
+    Without a list, it is what survives elimination on the same tables.
+
     A plain name must be a column of the enriched table; an (attribute, level)
     pair must name a known household attribute, and a level the fitted
     vocabulary has not seen is 0 for every market.
     """
     inputs = ForestInputs(spark, data_dir, params, model)
+    if frozen is None:
+        return inputs.enriched.select("geoid", "sales", *_survivors(inputs))
     known = set(TEXT_ATTRIBUTES)
     cols = []
     for item in frozen:

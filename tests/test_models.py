@@ -120,17 +120,40 @@ def test_forest_finds_the_planted_signal_and_oob_covers_rows(spark):
     imp = {r.feature: r.importance for r in importance.permutation_importance(
         prepared, ["signal", "noise", "const"], fitted.predict, repeats=3).collect()}
     assert max(imp, key=imp.get) == "signal" and imp["const"] == 0.0
-    oob = forest.oob_score(prepared, params=params, parallelism=4).first()
+    bagged = forest.fit_forest(prepared, ["signal", "noise", "const"], "sales", params, leave_out=True)
+    oob = forest.oob_score(bagged, prepared).first()
     assert oob.rows == 200 and oob.scored + oob.never_out_of_bag == 200
     assert oob.oob_r2 > 0.9
 
 
-def test_poisson_bag_weights_leave_about_a_third_out(spark):
-    df = spark.range(20000).select(F.col("id").cast("string").alias("geoid"))
-    w = df.select(forest.bag_weight(100, 0).alias("w"))
-    out_of_bag = w.where("w = 0").count() / 20000
-    assert abs(out_of_bag - np.exp(-1)) < 0.02
-    assert w.agg(F.avg("w")).first()[0] == pytest.approx(1.0, abs=0.03)
+def test_forest_does_not_depend_on_the_layout_of_its_rows(spark):
+    rows = [(f"k{i:03d}", float(i % 17), float(i % 5), float(i)) for i in range(90)]
+    df = spark.createDataFrame(rows, "geoid string, sales double, a double, b double")
+    params = ModelParams(num_trees=11)  # doesn't divide by the number of sub-forests
+    found = []
+    for parts in (1, 7):
+        prepared = forest.prepare(df.repartition(parts), ["a", "b"])
+        fitted = forest.fit_forest(prepared, ["a", "b"], "sales", params)
+        assert len(fitted.trees) == 11
+        found.append(sorted((r.geoid, r.prediction) for r in fitted.predict(prepared).collect()))
+    assert found[0] == found[1]
+
+
+def test_elimination_goes_on_until_nothing_is_dropped(spark):
+    names = [f"f{i:02d}" for i in range(13)]
+    rng = np.random.default_rng(1)
+    rows = [(f"k{i}", float(sum(x)), *map(float, x)) for i, x in enumerate(rng.normal(size=(40, 13)))]
+    df = spark.createDataFrame(rows, "geoid string, sales double, " + ", ".join(f"{n} double" for n in names))
+
+    def fit(rows, features):
+        used = len(features) - 1  # this model never uses its last feature
+        return lambda scored: scored.withColumn("prediction", F.aggregate(
+            F.slice("xs", 1, used), F.lit(0.0), lambda a, b: a + b))
+
+    history = importance.backward_elimination(
+        spark, names, lambda features: df.select("geoid", "sales", F.array(*features).alias("xs")), fit, repeats=3).collect()
+    assert len(history) > 10 and history[-1].dropped == 0
+    assert all(r.dropped > 0 for r in history[:-1])
 
 
 def test_forest_prediction_table_matches_the_forest_exam(spark):
@@ -175,7 +198,7 @@ def test_backward_elimination_with_a_linear_model_keeps_only_the_signal(spark):
         [(1, 3, 2, 1), (2, 1, 0, 1)]
     assert history[0].dropped_features == ["const", "noise"]
     assert history[0].train_r2 == pytest.approx(1.0) and history[0].oob_r2 is None
-    assert history[1].survivors == ["signal"] and history[1].train_r2 is None
+    assert history[1].survivors == ["signal"] and history[1].train_r2 == pytest.approx(1.0)
 
 
 def test_tree_fit_memory_is_shared_by_concurrent_fits(spark):
