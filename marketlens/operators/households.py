@@ -215,13 +215,9 @@ def share_column_names(vocabulary: list[tuple[str, str]]) -> dict[tuple[str, str
     return names
 
 
-def collect_vocabulary(vocabulary: DataFrame, max_levels: int = 2000) -> list[tuple[str, str]]:
-    """Bring the fitted vocabulary to the driver, refusing one that is too wide to pivot."""
-    rows = vocabulary.select("attribute", "level").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary has more than {max_levels} levels; raise max_levels "
-                         "or drop free-text attributes before enrichment")
-    return [(r.attribute, r.level) for r in rows]
+def collect_vocabulary(vocabulary: DataFrame) -> list[tuple[str, str]]:
+    """Bring the fitted vocabulary, of which the wide table has a column for each level, to the driver."""
+    return [(r.attribute, r.level) for r in vocabulary.select("attribute", "level").collect()]
 
 
 def wide_profiles(means: DataFrame, shares: DataFrame,

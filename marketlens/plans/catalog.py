@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
     "importance_ranking": forest.importance_ranking,
     "linear_permutation_importance": forest.linear_permutation_importance,
     "backward_elimination": forest.backward_elimination,
+    "elimination_feature_table": forest.elimination_feature_table,
+    "selected_forest_exam": forest.selected_forest_exam,
     "frozen_feature_projection": forest.frozen_feature_projection,
     "compare_models": forest.compare_models,
 }

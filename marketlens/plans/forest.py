@@ -165,6 +165,22 @@ def _survivors(inputs: ForestInputs) -> list[str]:
     return _eliminate(inputs).orderBy(F.desc("round")).first()["survivors"]
 
 
+def elimination_feature_table(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
+                              model: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Markets and the values of the features that survive elimination, one row for each pair.
+
+    ``level`` is the level of a text attribute whose share is the value, else NULL.
+    """
+    inputs = ForestInputs(spark, data_dir, params, model)
+    source = {name: pair for pair, name in inputs.names.items()}
+    cells = []
+    for name in _survivors(inputs):
+        attribute, level = source.get(name, (name, None))
+        cells.append(F.struct(F.lit(attribute).alias("attribute"), F.lit(level).cast("string").alias("level"),
+                              F.col(name).cast("double").alias("value")))
+    return inputs.enriched.select("geoid", F.col("sales").cast("double").alias("sales"), F.inline(F.array(*cells)))
+
+
 def selected_forest_exam(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
                          model: ModelParams = DEFAULT_MODEL) -> DataFrame:
     """Final exam of the forest refitted on the features that survive elimination."""

@@ -142,7 +142,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str,
     return households.category_vocabulary(households.level_counts(_level_stats(spark, data_dir, params)))
 
 
-def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET, max_levels: int = 2000,
+def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET,
                   base: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """The enriched table and the (attribute, level) -> column map it was built with.
 
@@ -153,7 +153,7 @@ def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET, max_levels:
     complete = households.complete_households(extract_from(t, params, base))
     stats = materialize(households.market_level_stats(complete))
     counts = households.level_counts(stats)
-    vocab = households.collect_vocabulary(households.category_vocabulary(counts), max_levels)
+    vocab = households.collect_vocabulary(households.category_vocabulary(counts))
     names = households.share_column_names(vocab)
     profiles = households.wide_profiles(households.market_attribute_means(stats),
                                         households.market_category_shares(stats), names)

@@ -17,8 +17,21 @@ from marketlens.sources.schemas import TABLE_SCHEMAS
 
 
 
+def _by_name(path: str, columns: list[str], schema: T.StructType) -> list[T.StructField]:
+    """The field of the schema for each column of a file; columns that aren't in it are text."""
+    fields = {f.name.lower(): f for f in schema.fields}
+    missing = fields.keys() - {c.strip().lower() for c in columns}
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return [fields.get(c.strip().lower(), T.StructField(c, T.StringType())) for c in columns]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan a Parquet table with a fixed schema (filters and columns push down)."""
+    """Scan a Parquet table with a fixed schema (filters and columns push down).
+
+    Columns are found by name, in any order and letter case; a missing one is an error.
+    """
+    _by_name(path, spark.read.parquet(path).columns, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -27,11 +40,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              timestamp_format: str | None = None) -> DataFrame:
     """Scan a CSV export with a header and a fixed schema.
 
+    Columns are found by their header, in any order and letter case; a missing
+    one is an error, and others are left out.
+
     Bytes that do not decode as UTF-8 arrive as U+FFFD; with
     ``drop_undecodable`` they are removed from every text column, as a lenient
     reader would drop them. ``null_tokens`` lists texts read as missing.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST").schema(schema)
+    header = spark.read.option("header", True).csv(path).columns
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", True).schema(
+        T.StructType(_by_name(path, header, schema)))
     if timestamp_format:
         reader = reader.option("timestampNTZFormat", timestamp_format)
     df = reader.csv(path)

@@ -47,34 +47,34 @@ def test_date_filter_is_inclusive_and_drops_null(spark):
 
 def test_town_names_lose_every_kind_of_edge_space(spark):
     # names typed with tabs, no-break and ideographic spaces and a replacement character
-    names = [" Adna ", "\tAdna", "Adna ", "　Adna　", "Ad�na", "Upper  Adna", "   ", None]
+    names = [" Vexley ", "\tVexley", "Vexley ", "　Vexley　", "Vex�ley", "Upper  Vexley", "   ", None]
     df = spark.createDataFrame([(n,) for n in names], "city string")
     got = [r.c for r in df.select(clean_town(F.col("city")).alias("c")).collect()]
-    assert got == ["Adna", "Adna", "Adna", "Adna", "Adna", "Upper  Adna", "", None]
+    assert got == ["Vexley", "Vexley", "Vexley", "Vexley", "Vexley", "Upper  Vexley", "", None]
 
 
 def test_alias_lookup_dedupes_and_rejects_conflicts(spark):
-    rows = [("Adna", "WA", "Chehalis"), ("Adna", "WA", "Chehalis"), ("Carlton", "WA", "Omak"),
-            ("Carlton", "OR", None), ("Twin", "OR", "North"), ("Twin", "OR", "South"),
-            ("Keep", "OR", ""), ("Chehalis", "WA", "Centralia")]
+    rows = [("Vexley", "WA", "Morrowick"), ("Vexley", "WA", "Morrowick"), ("Tarnholt", "WA", "Quillby"),
+            ("Tarnholt", "OR", None), ("Twin", "OR", "North"), ("Twin", "OR", "South"),
+            ("Keep", "OR", ""), ("Morrowick", "WA", "Ostermoor")]
     nearby = spark.createDataFrame(rows, NEARBY_AREAS)
     lookup = {(r.city, r.state): r.city_alt for r in aliases.alias_lookup(nearby).collect()}
-    assert lookup == {("Adna", "WA"): "Chehalis", ("Carlton", "WA"): "Omak",
-                      ("Chehalis", "WA"): "Centralia"}
+    assert lookup == {("Vexley", "WA"): "Morrowick", ("Tarnholt", "WA"): "Quillby",
+                      ("Morrowick", "WA"): "Ostermoor"}
     conflicts = aliases.alias_conflicts(nearby).collect()
     assert [(r.city, r.n_aliases, r.first_alias, r.last_alias) for r in conflicts] == \
         [("Twin", 2, "North", "South")]
     chains = aliases.alias_chains(nearby).collect()
-    assert [(r.city, r.next_alias) for r in chains] == [("Adna", "Centralia")]
+    assert [(r.city, r.next_alias) for r in chains] == [("Vexley", "Ostermoor")]
 
 
 def test_repeated_alias_counts_once_but_twice_as_written(spark):
-    nearby = spark.createDataFrame([("Rome", "OR", "Troy"), ("Rome", "OR", "Troy")], NEARBY_AREAS)
-    df = _sales(spark, [("Closed", "Residential", " Rome ", "OR", TS)] * 3)
+    nearby = spark.createDataFrame([("Fennick", "OR", "Dunmarrow"), ("Fennick", "OR", "Dunmarrow")], NEARBY_AREAS)
+    df = _sales(spark, [("Closed", "Residential", " Fennick ", "OR", TS)] * 3)
     cleaned = sales.count_target(sales.sales_clean(df, nearby), 1).collect()
-    assert [(r.city, r.sales) for r in cleaned] == [("Troy", 3)]
+    assert [(r.city, r.sales) for r in cleaned] == [("Dunmarrow", 3)]
     raw = sales.sales_target_as_written(df, nearby).collect()
-    assert [(r.city, r.sales) for r in raw] == [("Troy", 6)]
+    assert [(r.city, r.sales) for r in raw] == [("Dunmarrow", 6)]
 
 
 def test_county_overrides_and_suffix(spark):
