@@ -65,7 +65,7 @@ class Parts:
     def _cut(self, group: int) -> tuple[np.ndarray, int]:
         if group not in self.cuts:
             differ = 2 * (self.edges[group + 1] - 1) * (self.den - self.num) // (self.den + self.num)
-            spare = differ // 8
+            spare = min(differ, 1 + differ // 8)
             count = differ + 1 + spare
             self.cuts[group] = np.array([(k << 64) // count for k in range(1, count)], dtype=np.uint64), spare
         return self.cuts[group]
@@ -82,9 +82,11 @@ class Parts:
             cuts, spare = self._cut(group)
             at = np.concatenate([[0], np.searchsorted(shingles, cuts), [size]])
             key = mix((total[at[1:]] - total[at[:-1]]) ^ mix(np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(group << 40)))
-            light = np.diff(at) <= 2
-            # one more part than there are light ones is equal, so light parts add nothing
-            found.append(key[~light] if light.sum() <= spare else key)
+            # Small parts are often equal by chance. More than ``spare`` parts are equal in linked sets,
+            # so all parts up to a size can go, in both sets, if there are no more of them than that.
+            sizes = np.diff(at)
+            least = np.sort(sizes)[spare]
+            found.append(key[sizes >= least])
         return np.concatenate(found)
 
 
