@@ -33,6 +33,8 @@ from marketlens.llm.text import mix, row_chunks, shingle_sets, utf8_column
 BUCKET_BYTES = 8_000_000
 #: Candidate sets that are broadcast to the texts, about 50 bytes each; beyond it, texts are shuffled to them.
 BROADCAST_SETS = 500_000
+#: Documents of which common passages are learned.
+SAMPLE = 3000
 #: Shingles that one signature tree holds.
 TREE_SHINGLES = 2_000_000
 
@@ -49,9 +51,13 @@ class Parts:
     tokens for a threshold t. Token space is cut into more parts than that, by
     value. Sets are grouped in classes by size; a set that may link with
     larger ones of the next class takes part there too.
+
+    Shingles in ``common`` don't count towards parts. Without them two sets
+    differ in no more tokens than with them, so this loses no link.
     """
 
-    def __init__(self, numerator: int, denominator: int):
+    def __init__(self, numerator: int, denominator: int, common: np.ndarray):
+        self.common = common
         self.num, self.den = numerator, denominator
         self.ratio = max(1.4, denominator / numerator)
         self.edges = [1]
@@ -74,13 +80,16 @@ class Parts:
         size = len(shingles)
         own = self._class(size)
         self._class(self.edges[own + 1])
+        if len(self.common):
+            near = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+            shingles = shingles[self.common[near] != shingles]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
         found = []
         for group in (own, own + 1):
             if group > own and size * self.den < self.num * self.edges[group]:
                 break
             cuts, spare = self._cut(group)
-            at = np.concatenate([[0], np.searchsorted(shingles, cuts), [size]])
+            at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
             key = mix((total[at[1:]] - total[at[:-1]]) ^ mix(np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(group << 40)))
             # Small parts are often equal by chance. More than ``spare`` parts are equal in linked sets,
             # so all parts up to a size can go, in both sets, if there are no more of them than that.
@@ -118,8 +127,28 @@ def _signatures(docs: DataFrame, id_column: str, text_column: str, words: int) -
     return columns.mapInArrow(run, "doc_id long, size long, set_id long")
 
 
-def candidate_edges(docs: DataFrame, id_column: str, text_column: str, words: int,
-                    numerator: int, denominator: int, buckets: int) -> DataFrame:
+def common_shingles(docs: DataFrame, id_column: str, text_column: str, words: int, share: float) -> np.ndarray:
+    """Shingles that at least five different sets have, of a sample of a ``share`` of the documents.
+
+    They come from passages that many documents have, and only tell which parts
+    of a set are worth comparing. With N documents in the sample there are at
+    most N / 5 times as many as a document has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8_column(batch.column(0))
+            for a, b in row_chunks(offsets):
+                for s in shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words):
+                    yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64)), pa.array(np.full(len(s), _set_id(s)))], ["shingle", "set_id"])
+
+    drawn = docs.where(F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(1_000_000)) < share * 1_000_000)
+    rows = drawn.select(F.col(text_column).cast("string")).mapInArrow(run, "shingle long, set_id long").distinct()
+    found = rows.groupBy("shingle").count().where("count >= 5").select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+
+
+def candidate_edges(docs: DataFrame, text_column: str, words: int, numerator: int, denominator: int,
+                    buckets: int, common: np.ndarray) -> DataFrame:
     """Edges (a, b) between sets, which connect all sets that might link.
 
     Part hashes travel as packed arrays, sorted and without repeats. Where a
@@ -127,8 +156,10 @@ def candidate_edges(docs: DataFrame, id_column: str, text_column: str, words: in
     part and ties the others to it by keys of their own, so a very common part
     has at most one entry from each task.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(numerator, denominator)
+        parts = Parts(numerator, denominator, shared.value)
         keys: list[np.ndarray] = []
         ids: list[int] = []
         seen: set[int] = set()
@@ -216,10 +247,11 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = stored(_signatures(docs, id_column, text_column, words), "signatures")
     sets = found.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("size").alias("size"))
-    total = found.agg(F.sum("size")).first()[0] or 0
+    total, rows = found.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     share = 2 * (denominator - numerator) / (denominator + numerator)
     buckets = int(16 * 1.8 * share * total / BUCKET_BYTES) + 1
-    near = connected_components(candidate_edges(docs, id_column, text_column, words, numerator, denominator, buckets))
+    common = common_shingles(docs, id_column, text_column, words, SAMPLE / max(rows, 1))
+    near = connected_components(candidate_edges(docs, text_column, words, numerator, denominator, buckets, common))
     near = near.union(near.select("root", "root").distinct())
     members = stored(sets.join(near.withColumnsRenamed({"node": "set_id", "root": "near"}), "set_id"), "candidates")
 
