@@ -19,9 +19,8 @@ from marketlens.functions import (
     remove_literal,
     round_to_long,
 )
-from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians, direct_medians
+from marketlens.operators.quantiles import DEFAULT_ACCURACY, banded_medians
 from marketlens.params import DEFAULT_MARKET, MarketParams
-from marketlens.session import materialize
 
 GEO_COLUMNS = ("geoid", "city", "county", "state")
 
@@ -96,22 +95,12 @@ def parcel_market_match(geo: DataFrame, parcels: DataFrame,
             .select("parcel_id", "geoid", *keep))
 
 
-# Largest group whose values may be gathered into one task for an exact median:
-# 1M doubles per column is a bounded buffer; larger markets use the banded method.
-DIRECT_MEDIAN_LIMIT = 1_000_000
-
-
 def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DEFAULT_MARKET,
-                   median_method: str = "auto", accuracy: int = DEFAULT_ACCURACY,
-                   approx: bool = False) -> DataFrame:
+                   accuracy: int = DEFAULT_ACCURACY, approx: bool = False) -> DataFrame:
     """Land-value medians, lot counts and lot shares per market.
 
-    Medians are exact. ``median_method='auto'`` (default) first computes and
-    stores the per-market tallies: when the largest market is within
-    ``DIRECT_MEDIAN_LIMIT`` one ``F.median`` pass is used, otherwise the banded
-    method keeps the hot market's values spread over many tasks.
-    ``'direct'`` and ``'banded'`` force a method. ``approx=True`` gives
-    single-pass sketch medians whose rank is within ``m/accuracy`` of the middle.
+    Medians are exact. ``approx=True`` gives single-pass sketch medians whose
+    rank is within ``m/accuracy`` of the middle.
     """
     value_cols = [src for src, _ in PARCEL_MEDIANS]
     matched = parcel_market_match(
@@ -129,23 +118,7 @@ def parcel_profile(geo: DataFrame, parcels: DataFrame, params: MarketParams = DE
             *counts, *[F.percentile_approx(c, F.lit(0.5), accuracy).cast("double").alias(c)
                        for c in value_cols])
         return _parcel_block(blocks)
-    if median_method == "auto":
-        # the tallies are needed either way: store them once (market grain) and
-        # read the largest market from them instead of counting parcels twice
-        tallies = materialize(matched.groupBy("geoid").agg(*counts))
-        largest = tallies.agg(F.max("totalreslots")).first()[0] or 0
-        if largest <= DIRECT_MEDIAN_LIMIT:
-            medians = direct_medians(matched, ["geoid"], value_cols)
-        else:
-            medians = banded_medians(matched, ["geoid"], value_cols, accuracy)
-        return _parcel_block(tallies.join(medians, "geoid", "inner"))
-    if median_method == "direct":
-        blocks = matched.groupBy("geoid").agg(*counts, *[F.median(c).alias(c) for c in value_cols])
-    else:
-        tallies = matched.groupBy("geoid").agg(*counts)
-        medians = banded_medians(matched, ["geoid"], value_cols, accuracy)
-        blocks = tallies.join(medians, "geoid", "inner")
-    return _parcel_block(blocks)
+    return _parcel_block(banded_medians(matched, ["geoid"], value_cols, accuracy, also=counts))
 
 
 def _parcel_block(blocks: DataFrame) -> DataFrame:
@@ -161,16 +134,21 @@ def _parcel_block(blocks: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- permits
 
-def qualifying_permits(permits: DataFrame, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
-    """Approved single-family residential permits dated inside the window."""
+def approved_permits(permits: DataFrame, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """Approved single-family residential permits of any date."""
     return permits.where(
-        F.col("permitdate").between(F.lit(params.permit_start), F.lit(params.permit_end))
-        & (F.col("permitstatus") == params.permit_status)
+        (F.col("permitstatus") == params.permit_status)
         & (F.col("class") == params.permit_class)
         & (F.col("type") == params.permit_type)
         & F.col("state").isin(*params.states))
 
 
+def qualifying_permits(permits: DataFrame, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """Approved single-family residential permits dated inside the window."""
+    return approved_permits(permits, params).where(
+        F.col("permitdate").between(F.lit(params.permit_start), F.lit(params.permit_end)))
+
+
 def flag_production_builders(permits: DataFrame, builders: DataFrame) -> DataFrame:
     """Add ``_prod``: the permit's builder is exactly a production builder on the roster."""
     roster = (builders.where(F.col("production")).select(F.col("builder").alias("_roster"))
@@ -279,10 +257,10 @@ def attach_blocks(geo: DataFrame, blocks: list[DataFrame]) -> DataFrame:
 
 def market_features(geo: DataFrame, parcels: DataFrame, permits: DataFrame, builders: DataFrame,
                     price_reports: DataFrame, demographics: DataFrame,
-                    params: MarketParams = DEFAULT_MARKET, median_method: str = "auto") -> DataFrame:
+                    params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """Each market with its parcel, permit, price and demographic blocks attached."""
     blocks = [
-        parcel_profile(geo, parcels, params, median_method=median_method),
+        parcel_profile(geo, parcels, params),
         permit_activity(geo, permits, builders, params),
         price_growth(price_reports, params),
         demographic_profile(geo, demographics, params),

@@ -1,98 +1,65 @@
 """Exact per-group medians that stay distributed when one group is huge.
 
-``F.median`` gathers every value of a group into one task's buffer, so a market
-holding a third of all parcels would put a third of the table in one task. The
-banded median avoids that:
-
-1. One aggregation gives, per group and column, the non-NULL count ``m`` and
-   a mergeable quantile sketch of a thin band around the middle
-   (``percentile_approx`` combines partial sketches, so the hot group is
-   reduced map-side like a count).
-2. A second aggregation counts exactly how many values fall below the band and
-   inside it. The middle ranks ``(m+1) div 2`` and ``m div 2 + 1`` must fall
-   inside the band; a group where the sketch missed (not expected within its
-   error bound) falls back to an unbounded band, so the answer stays exact.
-3. Only band rows (a fraction ``~2 * band`` of each group) are ranked with a
-   window; the value at each middle rank is picked and interpolated like an
-   exact median: ``lo + (hi - lo) * 0.5``.
-
-The result equals ``F.median`` for every group.
+``F.median`` gathers the distinct values of a group in one task, so a market
+holding a third of all parcels would put them all in one buffer. Instead:
+
+1. One aggregation gives, per group and column, the count of values and a thin
+   band around the middle, from a mergeable sketch whose rank error is a
+   quarter of the band's half width. Partial sketches combine before the shuffle.
+2. A second aggregation counts the rows at each distinct value of the band, and
+   all values below it as one. Equal values collapse before the shuffle too.
+3. Running sums over these counts find the two middle ranks, between which the
+   median is interpolated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 20000
+from marketlens.session import materialize
 
-
-def direct_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """``F.median`` per group: one pass, for data whose largest group fits one task."""
-    return df.groupBy(*keys).agg(*[F.median(c).alias(c) for c in cols])
+DEFAULT_ACCURACY = 20000
 
 
 def banded_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                   accuracy: int = DEFAULT_ACCURACY, also: Sequence[Column] = ()) -> DataFrame:
     """Exact medians of ``cols`` per ``keys`` without gathering a whole group.
 
-    Returns one row per group present in ``df`` with one double per column
-    (NULL when the group has no non-NULL value of it).
+    Returns one row per group present in ``df``, with the aggregates in
+    ``also`` and one double per column (NULL when the group has no non-NULL
+    value of it).
     """
     keys, cols = list(keys), list(cols)
     half_band = 4.0 / accuracy
-    fractions = F.array(F.lit(max(0.0, 0.5 - half_band)), F.lit(min(1.0, 0.5 + half_band)))
-
-    base = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
-
-    # 1. counts and band edges from mergeable sketches
-    sketch = base.groupBy(*keys).agg(*[
+    edges = F.array(F.lit(max(0.0, 0.5 - half_band)), F.lit(min(1.0, 0.5 + half_band)))
+    groups = materialize(df.groupBy(*keys).agg(*also, *[
         agg for c in cols for agg in (
-            F.count(c).alias(f"_m_{c}"),
-            F.percentile_approx(c, fractions, accuracy).alias(f"_q_{c}"))])
-
-    # 2. exact counts below and inside the band; fall back where the band misses
-    with_edges = base.join(sketch, keys, "inner")
-    counted = with_edges.groupBy(*keys).agg(*[
-        agg for c in cols for agg in (
-            F.first(f"_m_{c}").alias(f"_m_{c}"),
-            F.first(f"_q_{c}").alias(f"_q_{c}"),
-            F.count_if(F.col(c) < F.col(f"_q_{c}")[0]).alias(f"_below_{c}"),
-            F.count_if(F.col(c).between(F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]))
-             .alias(f"_in_{c}"))])
-    bands = []
-    for c in cols:
-        m, below, inside = F.col(f"_m_{c}"), F.col(f"_below_{c}"), F.col(f"_in_{c}")
-        k1, k2 = F.floor((m + 1) / 2), F.floor(m / 2) + 1
-        covered = (below < k1) & (k2 <= below + inside)
-        lo = F.when(covered, F.col(f"_q_{c}")[0]).otherwise(F.lit(float("-inf")))
-        hi = F.when(covered, F.col(f"_q_{c}")[1]).otherwise(F.lit(float("inf")))
-        skip = F.when(covered, below).otherwise(F.lit(0)).cast("long")
-        bands.append(F.struct(F.lit(c).alias("measure"), lo.alias("lo"), hi.alias("hi"),
-                              skip.alias("skip"), k1.cast("long").alias("k1"),
-                              k2.cast("long").alias("k2")))
-    band_table = counted.select(*keys, F.array(*bands).alias("_bands"))
-
-    # 3. rank only the band rows
-    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("v")) for c in cols])
-    long_rows = (base.join(band_table, keys, "inner")
-                 .select(*keys, F.inline(F.arrays_zip(values.alias("val"),
-                                                      F.col("_bands").alias("band")))))
-    in_band = long_rows.where(F.col("val.v").between(F.col("band.lo"), F.col("band.hi"))).select(
-        *keys, F.col("val.measure").alias("measure"), F.col("val.v").alias("v"),
-        F.col("band.skip").alias("skip"), F.col("band.k1").alias("k1"),
-        F.col("band.k2").alias("k2"))
-    w = Window.partitionBy(*keys, "measure").orderBy("v")
-    ranked = in_band.withColumn("_rank", F.row_number().over(w) + F.col("skip"))
-    picked = (ranked.where((F.col("_rank") == F.col("k1")) | (F.col("_rank") == F.col("k2")))
-              .groupBy(*keys, "measure")
-              .agg(F.max(F.when(F.col("_rank") == F.col("k1"), F.col("v"))).alias("lo"),
-                   F.max(F.when(F.col("_rank") == F.col("k2"), F.col("v"))).alias("hi")))
-    medians = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("measure") == c,
-                     F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(0.5))).alias(c)
-        for c in cols])
-    groups = sketch.select(*keys)
-    return groups.join(medians, keys, "left")
+            F.count(c).alias(f"_count_{c}"),
+            F.percentile_approx(F.col(c).cast("double"), edges, accuracy).alias(f"_band_{c}"))]))
+    bands = [name for c in cols for name in (f"_count_{c}", f"_band_{c}")]
+
+    def entry(c: str) -> Column:
+        value, band = F.col(c).cast("double"), F.col(f"_band_{c}")
+        return F.struct(F.lit(c).alias("measure"), F.col(f"_count_{c}").alias("size"),
+                        F.when(value < band[0], F.lit(float("-inf"))).when(value <= band[1], value).alias("v"))
+
+    counted = (df.select(*keys, *cols).join(groups.select(*keys, *bands), keys)
+               .select(*keys, F.inline(F.array(*[entry(c) for c in cols])))
+               .where(F.col("v").isNotNull())
+               .groupBy(*keys, "measure", "size", "v").agg(F.count("*").alias("n")))
+    upto = F.sum("n").over(Window.partitionBy(*keys, "measure").orderBy("v"))
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank), F.col("v")))
+
+    middle = counted.withColumn("upto", upto).groupBy(*keys, "measure").agg(
+        at_rank(F.floor((F.col("size") + 1) / 2)).alias("lo"), at_rank(F.floor(F.col("size") / 2) + 1).alias("hi"))
+    median = F.when((F.col("lo") > float("-inf")) & F.col("hi").isNotNull(), F.col("lo") + (F.col("hi") - F.col("lo")) * 0.5)
+    checked = F.coalesce(median, F.raise_error(F.lit("a median lies outside its band")).cast("double"))
+    medians = middle.groupBy(*keys).pivot("measure", cols).agg(F.first(checked))
+    if len(cols) == 1:
+        medians = medians.select(*keys, cols[0])
+    return groups.drop(*bands).join(medians, keys, "left")

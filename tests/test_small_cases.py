@@ -142,6 +142,12 @@ def test_banded_median_equals_exact_median_with_a_hot_group(spark):
         assert banded[k] == pytest.approx(v, rel=1e-12), k
 
 
+def test_median_of_a_large_group_in_which_most_values_are_equal(spark):
+    df = spark.range(300_000).select(F.lit("hot").alias("k"), F.when(F.col("id") % 10 < 8, 0.0).otherwise(F.col("id").cast("double")).alias("v"),
+                                     F.when(F.col("id") % 2 == 0, 1.0).otherwise(4.0).alias("w"))
+    assert [tuple(r) for r in banded_medians(df, ["k"], ["v", "w"], also=[F.count("*").alias("n")]).collect()] == [("hot", 300_000, 0.0, 2.5)]
+
+
 def test_household_defaults_and_typo(spark):
     geo = spark.createDataFrame([("g1", "Bend", "Deschutes", "OR"), ("g2", "Sisters", "Deschutes", "OR")],
                                 "geoid string, city string, county string, state string")
