@@ -88,6 +88,8 @@ class MarketParams:
     permit_fill: tuple[str, ...] = ("totalpermits", "prodbuilderpermits", "percprodbuilder")
     performer_threshold: int = 20
     snapshot_cutoff: dt.datetime = dt.datetime(2024, 12, 31, 23, 59, 59, 999999)
+    # Folder of published model tables; runs load them from there instead of building them from the inputs.
+    model_tables: str | None = None
 
 
 @dataclass(frozen=True)

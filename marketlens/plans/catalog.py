@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "price_growth": market.price_growth,
     "demographic_profile": market.demographic_profile,
     "market_features": market.market_features,
+    "market_timeline": market.market_timeline,
     "feature_null_counts": market.feature_null_counts,
     "training_table": training.training_table,
     "training_table_as_written": training.training_table_as_written,
@@ -45,6 +46,7 @@ JOBS: dict[str, Job] = {
     "market_attribute_means": training.market_attribute_means,
     "category_vocabulary": training.category_vocabulary,
     "enriched_table": training.enriched_table,
+    "publish_model_tables": training.publish_model_tables,
     "attrition_report": training.attrition_report,
     "feature_screen": models.feature_screen,
     "trend_fitted_values": models.trend_fitted_values,

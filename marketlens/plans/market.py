@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import features
+from marketlens.operators import features, sales
 from marketlens.params import DEFAULT_MARKET, MarketParams
-from marketlens.sources import Tables
+from marketlens.sources import Tables, run_sql_file
+
+TIMELINE_QUERY = Path(__file__).parent.parent / "queries" / "market_timeline.sql"
 
 
 def geo_dimension(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
@@ -79,3 +83,14 @@ def feature_null_counts(spark: SparkSession, data_dir: str,
                         params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """How many markets lack each feature."""
     return features.feature_null_counts(market_features(spark, data_dir, params))
+
+
+def market_timeline(spark: SparkSession, data_dir: str, query: str | Path = TIMELINE_QUERY,
+                    params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """Monthly sales, permits and home prices of each market, by a query file that can be edited."""
+    t = Tables(spark, data_dir)
+    return run_sql_file(
+        spark, query, markets=features.geo_dimension(t.places, params),
+        sales=sales.sales_clean(t.home_sales, t.nearby_areas, params),
+        permits=features.approved_permits(t.permits, params),
+        prices=t.price_reports.withColumn("geoid", features.price_geoid(params)))

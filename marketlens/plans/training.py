@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from marketlens.operators import features, households, sales, split, training
 from marketlens.params import DEFAULT_MARKET, DEFAULT_MODEL, MarketParams, ModelParams
 from marketlens.plans.market import market_features_from
 from marketlens.session import materialize
-from marketlens.sources import Tables, write_table
+from marketlens.sources import Publication, Tables, load_published
+
+MODEL_TABLES = ("training_table", "household_extract", "category_vocabulary", "enriched_table")
 
 
 def _target(t: Tables, params: MarketParams) -> DataFrame:
@@ -40,12 +43,6 @@ def training_table_as_written(spark: SparkSession, data_dir: str,
     return training_table(spark, data_dir, narrowed)
 
 
-def write_training_table(spark: SparkSession, data_dir: str, out_path: str,
-                         params: MarketParams = DEFAULT_MARKET) -> None:
-    """Build the training table and store it, replacing the previous version."""
-    write_table(training_table(spark, data_dir, params), out_path)
-
-
 def builder_presence_flags(spark: SparkSession, data_dir: str,
                            params: MarketParams = DEFAULT_MARKET) -> DataFrame:
     """Per market, whether the company already builds there."""
@@ -93,8 +90,11 @@ def stored_training_table(t: Tables, params: MarketParams = DEFAULT_MARKET) -> D
     """The training table with its lineage cut, for jobs that build on it.
 
     It is market grain (small), and every later step (allow-list, split,
-    models) would otherwise re-plan and re-run the whole feature pipeline.
+    models) would otherwise re-plan and re-run the whole feature pipeline. It
+    is loaded if ``params`` names published tables.
     """
+    if params.model_tables:
+        return load_published(t.spark, params.model_tables, "training_table")
     return materialize(training_table_from(t, params))
 
 
@@ -110,12 +110,6 @@ def household_extract(spark: SparkSession, data_dir: str, params: MarketParams =
     return extract_from(Tables(spark, data_dir), params)
 
 
-def store_household_extract(spark: SparkSession, data_dir: str, out_path: str,
-                            params: MarketParams = DEFAULT_MARKET) -> None:
-    """Store the extract as a table for the enrichment step."""
-    write_table(household_extract(spark, data_dir, params), out_path)
-
-
 def _complete(spark: SparkSession, data_dir: str, params: MarketParams) -> DataFrame:
     return households.complete_households(household_extract(spark, data_dir, params))
 
@@ -142,22 +136,29 @@ def category_vocabulary(spark: SparkSession, data_dir: str,
     return households.category_vocabulary(households.level_counts(_level_stats(spark, data_dir, params)))
 
 
+def _enriched(base: DataFrame, stats: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, dict]:
+    names = households.share_column_names(households.collect_vocabulary(vocabulary))
+    profiles = households.wide_profiles(households.market_attribute_means(stats),
+                                        households.market_category_shares(stats), names)
+    return households.enriched_table(base, profiles), names
+
+
 def enriched_from(t: Tables, params: MarketParams = DEFAULT_MARKET,
                   base: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """The enriched table and the (attribute, level) -> column map it was built with.
 
     The households are aggregated once, to market grain, and that table is
-    stored; the vocabulary, shares and means are all read from it.
+    stored; the vocabulary, shares and means are all read from it. Both are
+    loaded if ``params`` names published tables.
     """
+    if params.model_tables:
+        vocabulary = load_published(t.spark, params.model_tables, "category_vocabulary")
+        return (load_published(t.spark, params.model_tables, "enriched_table"),
+                households.share_column_names(households.collect_vocabulary(vocabulary)))
     base = stored_training_table(t, params) if base is None else base
     complete = households.complete_households(extract_from(t, params, base))
     stats = materialize(households.market_level_stats(complete))
-    counts = households.level_counts(stats)
-    vocab = households.collect_vocabulary(households.category_vocabulary(counts))
-    names = households.share_column_names(vocab)
-    profiles = households.wide_profiles(households.market_attribute_means(stats),
-                                        households.market_category_shares(stats), names)
-    return households.enriched_table(base, profiles), names
+    return _enriched(base, stats, households.category_vocabulary(households.level_counts(stats)))
 
 
 def enriched_table(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
@@ -165,6 +166,32 @@ def enriched_table(spark: SparkSession, data_dir: str, params: MarketParams = DE
     return enriched_from(Tables(spark, data_dir), params)[0]
 
 
+def publish_model_tables(spark: SparkSession, data_dir: str, folder: str | None = None,
+                         params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """Store the tables that model runs read, and report what is read back.
+
+    They go to ``folder``, by default ``model_tables`` in the warehouse, and
+    take the place of the previous version together. A run loads them if
+    ``MarketParams.model_tables`` names the folder.
+    """
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/model_tables"
+    t = Tables(spark, data_dir)
+    new = Publication(spark, folder)
+    base = new.add("training_table", training_table_from(t, params))
+    extract = new.add("household_extract", extract_from(t, params, base))
+    stats = materialize(households.market_level_stats(households.complete_households(extract)))
+    vocabulary = new.add("category_vocabulary", households.category_vocabulary(households.level_counts(stats)))
+    new.add("enriched_table", _enriched(base, stats, vocabulary)[0])
+    new.finish()
+
+    def report(name: str) -> DataFrame:
+        table = load_published(spark, folder, name)
+        markets = F.count_distinct("geoid") if "geoid" in table.columns else F.lit(None).cast("long")
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), markets.alias("markets"))
+
+    return reduce(DataFrame.union, map(report, MODEL_TABLES))
+
+
 # ---------------------------------------------------------------- attrition
 
 def attrition_report(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,

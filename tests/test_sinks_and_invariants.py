@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from marketlens.plans import models, training
+from marketlens.sources import load_published
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +32,9 @@ def test_coefficient_export_reads_back_as_one_csv_with_header(spark, folder):
 
 def test_stored_training_table_reads_back_unchanged(spark, folder):
     out = os.path.join(tempfile.mkdtemp(prefix="marketlens-store-"), "training")
-    training.write_training_table(spark, folder, out)
+    training.publish_model_tables(spark, folder, out)
     expected = training.training_table(spark, folder)
-    back = spark.read.parquet(out)
+    back = load_published(spark, out, "training_table")
     assert back.schema == expected.schema
     assert_same_rows(back.collect(), expected.collect(), digits=12)
 
