@@ -57,7 +57,7 @@ def banded_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
 
     middle = counted.withColumn("upto", upto).groupBy(*keys, "measure").agg(
         at_rank(F.floor((F.col("size") + 1) / 2)).alias("lo"), at_rank(F.floor(F.col("size") / 2) + 1).alias("hi"))
-    median = F.when((F.col("lo") > float("-inf")) & F.col("hi").isNotNull(), F.col("lo") + (F.col("hi") - F.col("lo")) * 0.5)
+    median = F.when((F.col("lo") > float("-inf")) & F.col("hi").isNotNull(), 0.5 * F.col("lo") + 0.5 * F.col("hi"))
     checked = F.coalesce(median, F.raise_error(F.lit("a median lies outside its band")).cast("double"))
     medians = middle.groupBy(*keys).pivot("measure", cols).agg(F.first(checked))
     if len(cols) == 1:
