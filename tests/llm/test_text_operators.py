@@ -207,6 +207,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_copies(documents(spark, docs), rows.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 90, 233])
+def test_copies_are_found_up_to_the_full_share_of_edits(spark, size):
+    draw = random.Random(size)
+    items = [(i, "".join(draw.choices("aeioustrnlm ", k=size - 2)).join("xy")) for i in range(150)]
+    docs = []
+    for share in (0.05, 0.1, 0.15, 0.2):  # edits are made up, at random places
+        for _, t in items:
+            edited = list(t)
+            for at in draw.sample(range(size), int(share * size)):
+                edited[at] = draw.choice(["", t[at] + draw.choice("aeiou"), draw.choice("strnlm")])
+            docs.append("Before it. " * draw.randint(0, 9) + "".join(edited) + " And behind it." * 5)
+    rows = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"] // 150, r["item_id"]) for r in decontamination.find_copies(documents(spark, docs), rows).collect() if r["doc_id"] % 150 == r["item_id"]}
+    for k in range(4):
+        assert sum(share == k for share, _ in found) >= 147
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = [None, "", "é" * 600, "é" * 600, "short", "short", "é" * 600, "<p>x</p>" * 9000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}\r\nX: y" if i % 2 else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
