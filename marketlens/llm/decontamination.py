@@ -26,8 +26,8 @@ LENGTHS, MISS = (12, 10, 8, 6, 5, 4, 3, 2, 1), 0.005
 PIECE, MARGIN = 64, 8
 #: Bytes of text that are looked up, and hits that are compared, at a time: few enough for the processor's cache.
 SLICE, HITS = 32768, 8192
-#: Items that are looked for in one reading of the documents.
-ITEM_BLOCK = 2000
+#: Bytes of the items that are looked for in one reading of the documents.
+ITEM_BYTES = 500_000
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -243,7 +243,7 @@ def item_blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """The items (item_id, text) in blocks of bounded size; those without text or id are left out."""
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
         "item_id is not null and trim(text) <> ''")
-    blocks = -(-items.count() // ITEM_BLOCK)
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES)
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         yield tuple(sorted({(r[0], r[1]) for r in rows}))

@@ -224,6 +224,15 @@ def test_copies_are_found_up_to_the_full_share_of_edits(spark, size):
         assert sum(share == k for share, _ in found) >= 147
 
 
+def test_long_item_is_found_without_its_opening(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 12_000)
+    draw = random.Random(4)
+    items = [(i, "".join(draw.choices("aeioustrnlm ", k=4998)).join("xy")) for i in range(8)]
+    docs = ["Something else. " * i + t[600:] + " and more" for i, t in items]
+    found = decontamination.find_copies(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(8)} and len(found) == 8
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = [None, "", "é" * 600, "é" * 600, "short", "short", "é" * 600, "<p>x</p>" * 9000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}\r\nX: y" if i % 2 else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
