@@ -115,25 +115,61 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, rate: float, doubt: float,
     return best
 
 
+def tighten(bad: np.ndarray, other: np.ndarray) -> list[list[int]]:
+    """Sets of one cutoff for each rule, from the mildest to the strictest.
+
+    ``bad`` and ``other`` are histograms by rule and level. Each set lowers one
+    cutoff of the set before it, where that rejects most bad documents for each other one.
+    """
+    sets, cuts = [], [100] * len(bad)
+    while True:
+        best, change = 0.0, None
+        for rule, cut in enumerate(cuts):
+            if cut:
+                worth = np.cumsum(bad[rule, cut:0:-1]) / (np.cumsum(other[rule, cut:0:-1]) + 1)
+                k = int(worth.argmax())
+                if worth[k] > best:
+                    best, change = float(worth[k]), (rule, cut - 1 - k)
+        if change is None:
+            return sets
+        cuts = cuts.copy()
+        cuts[change[0]] = change[1]
+        sets.append(cuts)
+
+
 def fit_cutoffs(counts: DataFrame, stratum: str, good: str, rate: float = 0.05, doubt: float = 0.05) -> dict[str, list[int]]:
     """Cutoffs by stratum, in the order of MEASURES; 101 where none is proven.
 
     In every stratum, all rules together reject a share of ``rate`` of the good
-    documents at most. The chance that this fails anywhere is ``doubt`` at most:
-    both are divided among the rules, and ``doubt`` among the strata too.
+    documents at most. The chance that this fails anywhere is ``doubt`` at most,
+    divided among the strata. The rules are tested together, along an order of
+    cutoff sets that comes from other documents than the test: bad ones, those
+    without a label (``good`` is null), and a tenth of the good ones.
     """
-    rows = counts.where(F.col(good).isNotNull() & (F.col("n_words") > 0)).select(
-        F.coalesce(stratum, F.lit("")).alias("stratum"), F.col(good).cast("int").alias("good"),
+    rows = counts.where(F.col("n_words") > 0).select(
+        F.coalesce(stratum, F.lit("")).alias("stratum"),
+        F.when(F.col(good) <= 0, "bad").when(F.col(good).isNull() | (F.pmod(F.xxhash64(*COUNTS), F.lit(10)) == 0), "other").otherwise("good").alias("kind"),
         *(_level(x).alias(n) for n, x in MEASURES.items()))
-    found = rows.unpivot(["stratum", "good"], list(MEASURES), "rule", "level").groupBy("stratum", "good", "rule", "level").count().collect()
-    tables: dict[tuple[str, str], np.ndarray] = {}
+    found = rows.where("kind <> 'good'").unpivot(["stratum", "kind"], list(MEASURES), "rule", "level").where("level is not null").groupBy(
+        "stratum", "kind", "rule", "level").count().collect()
+    tables: dict[str, np.ndarray] = {}
     for r in found:
-        tables.setdefault((r["stratum"], r["rule"]), np.zeros((2, 101), np.int64))[int(r["good"] > 0), r["level"]] += r["count"]
-    strata = sorted({s for s, _ in tables})
+        tables.setdefault(r["stratum"], np.zeros((2, len(MEASURES), 101), np.int64))[int(r["kind"] == "bad"), list(MEASURES).index(r["rule"]), r["level"]] += r["count"]
+    orders = {s: sets for s, t in tables.items() if (sets := tighten(t[1], t[0]))}
+    if not orders:
+        return {}
+    # how many of the sets reject a level of a rule
+    depth = [(s, [[sum(x[k] < level for x in sets) for level in range(101)] for k in range(len(MEASURES))]) for s, sets in orders.items()]
+    steps = counts.sparkSession.createDataFrame(depth, "stratum string, depth array<array<int>>")
+    rejected = rows.where("kind <> 'other'").join(F.broadcast(steps), "stratum").select("stratum", "kind", F.greatest(
+        *(F.coalesce(F.get(F.get("depth", F.lit(k)), F.col(n)), F.lit(0)) for k, n in enumerate(MEASURES))).alias("depth"))
+    joint = {s: np.zeros((2, len(sets) + 1), np.int64) for s, sets in orders.items()}
+    for r in rejected.groupBy("stratum", "kind", "depth").count().collect():
+        joint[r["stratum"]][int(r["kind"] == "good"), r["depth"]] += r["count"]
     cuts = {}
-    for s in strata:
-        own = [choose_cutoff(t[1], t[0], rate / len(MEASURES), doubt / len(MEASURES) / len(strata)) for t in (tables[s, n] for n in MEASURES)]
-        cuts[s] = [101 if c is None else c for c in own]
+    for s, sets in orders.items():
+        cut = choose_cutoff(joint[s][1], joint[s][0], rate, doubt / len(orders))
+        cuts[s] = [101 if cut is None or c == 100 else c for c in sets[len(sets) - 1 - (cut or 0)]]
     return cuts
 
 
@@ -152,7 +188,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts = stored(text_counts(docs, "doc_id", F.coalesce("lang", F.lit("")).alias("lang")), "counts")
     counts = counts.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    cuts = fit_cutoffs(counts.where("not base_failed").join(known, "doc_id"), "lang", "quality")
+    cuts = fit_cutoffs(counts.where("not base_failed").join(known, "doc_id", "left"), "lang", "quality")
     broken = F.lit(False)
     for stratum, own in cuts.items():
         rules = [_level(x) > c for c, x in zip(own, MEASURES.values()) if c <= 100]

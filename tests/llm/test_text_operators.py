@@ -72,6 +72,15 @@ def test_cutoffs_need_proof():
     assert quality_rules.choose_cutoff(good // 400, bad, 0.01, 0.01) is None
 
 
+def test_few_good_labels_prove_all_rules_together(spark):
+    clean, noisy = (40, 200, 0, 0, 0, 5, 1), (40, 200, 30, 0, 0, 5, 1)
+    rows = [(lang, 1, *clean[:1], 180 + i, *clean[2:]) for lang, n in (("de", 130), ("fr", 40)) for i in range(n)]
+    rows += [(lang, 0, *noisy) for lang in ("de", "fr") for _ in range(20)]
+    counts = spark.createDataFrame(rows, "lang string, good int, " + ", ".join(f"{c} long" for c in quality_rules.COUNTS))
+    cuts = quality_rules.fit_cutoffs(counts, "lang", "good")
+    assert 0 <= cuts["de"][0] < 37 and set(cuts["fr"]) == {101}
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(2)
     parts = {"en": ["the", "tion", "ing", "and", "er"], "de": ["sch", "ung", "keit", "ein", "ü"], "es": ["ción", "ado", "mente", "os", "la"]}
