@@ -1,13 +1,14 @@
-"""Scores of texts under a word-pair language model of the whole corpus.
+"""Scores of texts under a model of the whole corpus with up to three words.
 
-The model has every pair of neighbouring words of the training texts, with
-Dirichlet smoothing towards single words. It grows with the corpus, so it is
-never in one place: pairs are dealt to buckets by their first word, each bucket
-builds a compact trie (``ngram_trie``) of its share, answers at once which of
-the texts' pairs it knows, and is dropped.
+The model has every pair and every triple of neighbouring words of the training
+texts, with Dirichlet smoothing of triples towards pairs and of pairs towards
+single words. It grows with the corpus, so it is never in one place: pairs are
+dealt to buckets by their first word and triples by their first two. Each
+bucket builds a compact trie (``ngram_trie``) of its share, answers at once
+which of the texts' pairs or triples it knows, and is dropped.
 
-Texts are worked on in blocks. A block asks for each distinct word and pair
-once, so traffic is much smaller than the text.
+Texts are worked on in blocks. A block asks for each distinct word, pair and
+triple once, so traffic is much smaller than the text.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.ngram_trie import DECODED, SUCCESSOR_BITS, PairTrie
+from marketlens.llm.ngram_trie import SUCCESSOR_BITS, PairTrie
 from marketlens.llm.storage import stored
 from marketlens.llm.text import fold_number, hash_words, mix, row_chunks, utf8_column
 
 #: Hash of the end of a text, which is a word of the model and also comes before the first word.
 END = np.uint64(0x5DEECE66D1234567)
-#: Weight of the single-word probability, in observations.
-PRIOR = 20.0
+#: Weights of the single-word probability in that of pairs, and of the latter in that of triples, in observations.
+PRIOR, PAIR_PRIOR = 20.0, 5.0
 #: Bytes of text in a block; distinct pairs in a bucket.
 BLOCK_BYTES, BUCKET_PAIRS = 12_000_000, 500_000
 #: Words with a larger share of all words than this have their successors dealt to many buckets.
@@ -85,20 +86,10 @@ def _bucket(key: np.ndarray, buckets: int) -> np.ndarray:
     return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def _common_counts(blocks: DataFrame, total: int) -> dict[int, int]:
-    """Exact counts of the words whose share of all training words is large, at most a few thousand."""
+def _common_words(blocks: DataFrame, total: int) -> np.ndarray:
+    """The words whose share of all training words is large, at most a few thousand."""
     votes = blocks.select(F.explode("common").alias("word"), "n_learned").groupBy("word").agg(F.sum("n_learned").alias("in"))
-    chosen = np.sort(np.array([r[0] for r in votes.where(F.col("in") > total / 4).collect()], np.int64).view(np.uint64))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words, counts = _array(batch, "vocabulary", row, np.uint64), _array(batch, "learned", row, np.int64)
-                here = np.isin(words, chosen)
-                yield pa.RecordBatch.from_pydict({"word": words[here].view(np.int64), "count": counts[here]})
-
-    rows = blocks.select("vocabulary", "learned").mapInArrow(run, "word long, count long")
-    return {r[0]: r[1] for r in rows.groupBy("word").agg(F.sum("count")).collect()}
+    return np.array([r[0] for r in votes.where(F.col("in") > total / 4).collect()], np.int64).view(np.uint64)
 
 
 class Pairs:
@@ -112,8 +103,11 @@ class Pairs:
         self.before = np.concatenate([np.flatnonzero(words == END), ids[:-1]])
         pairs, self.place = np.unique(self.before.astype(np.int64) * len(words) + ids, return_inverse=True)
         first, second = words[pairs // len(words)], words[pairs % len(words)]
-        # a common word has too many successors for one bucket
-        deal = np.where(np.isin(first, common), mix(first ^ (second >> np.uint64(50))), mix(first))
+        self._deal(first, second, np.isin(first, common), buckets)
+
+    def _deal(self, first: np.ndarray, second: np.ndarray, common: np.ndarray, buckets: int) -> None:
+        # a common context has too many successors for one bucket
+        deal = np.where(common, mix(first ^ (second >> np.uint64(50))), mix(first))
         bucket = _bucket(deal, buckets)
         self.order = np.lexsort((first, bucket))
         self.bucket, self.first = bucket[self.order], first[self.order]
@@ -123,15 +117,36 @@ class Pairs:
         learned = ~np.repeat(self.held, self.sizes)
         return np.bincount(self.place[learned], minlength=len(self.order))[self.order]
 
+    def spread(self, answers: list[bytes]) -> np.ndarray:
+        """The counts that the buckets answered, for every place of the texts."""
+        counts = np.empty(len(self.order), np.float32)
+        counts[self.order] = np.concatenate([_unpack(x) for x in answers]).astype(np.uint32).view(np.float32)
+        return counts[self.place].astype(float)
+
 
-def _pair_answers(blocks: DataFrame, common: dict[int, int], buckets: int) -> DataFrame:
-    """For each block and bucket the codes of the pairs that the block asked for."""
-    frequent = np.array(list(common), np.int64).view(np.uint64)
+class Triples(Pairs):
+    """The distinct triples of neighbouring words in a block, as pairs of a context and a word."""
 
+    def __init__(self, batch: pa.RecordBatch, row: int, common: np.ndarray, buckets: int):
+        super().__init__(batch, row, common, buckets)
+        words = _array(batch, "vocabulary", row, np.uint64)
+        start = np.cumsum(self.sizes) - self.sizes
+        earlier = np.append(self.before[:1], self.before[:-1])
+        earlier[start] = self.before[0]  # before a text there are only ends
+        contexts, context = np.unique(earlier.astype(np.int64) * len(words) + self.before, return_inverse=True)
+        triples, self.place = np.unique(context * len(words) + self.ids, return_inverse=True)
+        context, own = triples // len(words), words[triples % len(words)]
+        one, two = words[contexts // len(words)], words[contexts % len(words)]
+        # a pair is only common if both its words are
+        self._deal(mix(one ^ mix(two))[context], own, (np.isin(one, common) & np.isin(two, common))[context], buckets)
+
+
+def _answers(blocks: DataFrame, frequent: np.ndarray, buckets: int, kind: type[Pairs]) -> DataFrame:
+    """For each block and bucket the training counts of the pairs or triples that the block asked for."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                pairs = Pairs(batch, row, frequent, buckets)
+                pairs = kind(batch, row, frequent, buckets)
                 second = np.ascontiguousarray(pairs.second.view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8])
                 cut = np.flatnonzero(np.diff(pairs.bucket, prepend=-1))
                 own, counts = batch.column("block")[row].as_py(), pairs.counts()
@@ -154,16 +169,13 @@ def _pair_answers(blocks: DataFrame, common: dict[int, int], buckets: int) -> Da
         number = np.repeat(number, runs)
         keys, place = np.unique((number.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | successors, return_inverse=True)
         seen = np.bincount(place, counts, len(keys))
-        context = (keys >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)
-        total = np.bincount(context, seen, len(first))
-        for k in np.flatnonzero(np.isin(first, frequent)).tolist():
-            total[k] = common[int(first[k].view(np.int64))]
         kept = seen > 0
-        trie = PairTrie(first, context[kept], keys[kept] & np.uint64((1 << SUCCESSOR_BITS) - 1), seen[kept] / (total[context[kept]] + PRIOR))
-        codes = trie.find(np.repeat(words, runs), successors)
+        context = (keys[kept] >> np.uint64(SUCCESSOR_BITS)).astype(np.int64)
+        trie = PairTrie(first, context, keys[kept] & np.uint64((1 << SUCCESSOR_BITS) - 1), seen[kept])
+        found = trie.find(np.repeat(words, runs), successors).view(np.uint32)
         ends = np.cumsum([len(x) for x in asked]).tolist()
         return pa.table({"block": table["block"], "bucket": table["bucket"], "codes": pa.array(
-            [codes[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())})
+            [_pack(found[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
 
     asked = blocks.select("block", "held", "sizes", "vocabulary", "ids").mapInArrow(
         ask, "bucket long, block long, words binary, runs binary, successors binary, counts binary")
@@ -209,24 +221,28 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", key: str = "doc_id"
     blocks = stored(_blocks(rows), "blocks")
     learned, asked = blocks.agg(F.sum("n_learned"), F.sum("n_pairs")).first()
     learned, buckets = learned or 0, (asked or 0) // BUCKET_PAIRS + 1
-    common = _common_counts(blocks, learned)
+    frequent = _common_words(blocks, learned)
     words = stored(_word_answers(blocks, buckets), "words")
     seen = words.where("block is null").agg(F.sum("n_seen")).first()[0] or 0
-    frequent = np.array(list(common), np.int64).view(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 pairs = Pairs(batch, row, frequent, buckets)
-                answers = [b"".join(x["codes"] for x in sorted(batch.column(c)[row].as_py(), key=lambda x: x["bucket"])) for c in ("word_answers", "pair_answers")]
+                triples = Triples(batch, row, frequent, buckets)
+                answers = [[x["codes"] for x in sorted(batch.column(c)[row].as_py(), key=lambda x: x["bucket"])]
+                           for c in ("word_answers", "pair_answers", "triple_answers")]
                 words = _array(batch, "vocabulary", row, np.uint64)
-                counts, codes = np.empty(len(words), np.int64), np.empty(len(pairs.order), np.uint8)
-                counts[np.argsort(words)] = np.frombuffer(answers[0], np.int64)
-                codes[pairs.order] = np.frombuffer(answers[1], np.uint8)
+                counts = np.empty(len(words), np.int64)
+                counts[np.argsort(words)] = np.frombuffer(b"".join(answers[0]), np.int64)
+                twos, threes = (x.spread(a) for x, a in ((pairs, answers[1]), (triples, answers[2])))
                 single = (counts + 0.5) / (learned + 0.5 * (seen + 1))
-                code = codes[pairs.place]
-                own = np.where(code > 0, 10 ** DECODED[code], 0) + PRIOR / (counts[pairs.before] + PRIOR) * single[pairs.ids]
                 start = np.cumsum(pairs.sizes) - pairs.sizes
+                # how often the two words before each word were seen together
+                context = np.append(0, twos[:-1])
+                context[start] = counts[pairs.before[0]]
+                own = (twos + PRIOR * single[pairs.ids]) / (counts[pairs.before] + PRIOR)
+                own = (threes + PAIR_PRIOR * own) / (context + PAIR_PRIOR)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_ids")[row].values, pa.array(pairs.held), pa.array(pairs.sizes),
                      pa.array(np.add.reduceat((counts > 0)[pairs.ids].astype(np.int64), start)), pa.array(np.full(len(start), learned)),
@@ -237,7 +253,8 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", key: str = "doc_id"
         return answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "codes")).alias(name))
 
     joined = (blocks.select("block", "doc_ids", "held", "sizes", "vocabulary", "ids")
-              .join(gathered(words, "word_answers"), "block").join(gathered(_pair_answers(blocks, common, buckets), "pair_answers"), "block"))
+              .join(gathered(words, "word_answers"), "block").join(gathered(_answers(blocks, frequent, buckets, Pairs), "pair_answers"), "block")
+              .join(gathered(_answers(blocks, frequent, buckets, Triples), "triple_answers"), "block"))
     return joined.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

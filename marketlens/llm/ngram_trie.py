@@ -1,4 +1,4 @@
-"""Trie of word pairs in Elias-Fano coded levels.
+"""Trie of words and their contexts, with Elias-Fano coded levels.
 
 Rising whole numbers are stored as their low bits, packed, and the gaps
 between their high bits in unary. That takes about two bits more for each
@@ -13,8 +13,6 @@ import numpy as np
 
 #: Bits of a word's hash that tell it apart from other successors of one word.
 SUCCESSOR_BITS = 40
-#: Quantised log10 probabilities: 255 steps down to this value; code 0 means "not in the trie".
-LOWEST = -8.0
 
 
 def mapped(values: np.ndarray) -> np.ndarray:
@@ -66,6 +64,19 @@ class EliasFano:
             bits = np.where(beyond, bits >> np.uint64(width), bits)
         return np.where(k > 0, word * 64 + place + 1 - k, 0)
 
+    def value(self, k: np.ndarray) -> np.ndarray:
+        """The k-th number, counted from 0."""
+        ones = 64 * np.arange(len(self.gaps)) - self.gaps
+        word = np.searchsorted(ones, k, "right") - 1
+        left, bits, place = k + 1 - ones[word], self.unary[word], np.zeros(len(k), np.int64)
+        for width in (32, 16, 8, 4, 2, 1):
+            part = np.bitwise_count(bits & np.uint64((1 << width) - 1)).astype(np.int64)
+            beyond = left > part
+            left = left - part * beyond
+            place += width * beyond
+            bits = np.where(beyond, bits >> np.uint64(width), bits)
+        return (word * 64 + place - k) << self.bits | self._low_bits(k).astype(np.int64)
+
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first number not below each target, and whether it equals it."""
         if not self.count:
@@ -84,29 +95,39 @@ class EliasFano:
 
 
 class PairTrie:
-    """Smoothed probabilities of words after a word.
+    """Counts of words after a context, which is one word or several.
 
-    The first level has the words' hashes. The second has, for the i-th of
-    them, its successors' hashes with i in front, which makes one rising
-    sequence of all; ``pointers`` to each word's successors rise as well.
+    The first level has the contexts' hashes. The second has the hashes of each
+    one's successors, which rise within a context; ``pointers`` say where these begin.
     """
 
-    def __init__(self, first: np.ndarray, contexts: np.ndarray, successors: np.ndarray, probability: np.ndarray):
+    def __init__(self, first: np.ndarray, contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray):
         """``first``: distinct sorted hashes; ``contexts`` and ``successors``: sorted pairs by number and hash."""
         self.first = EliasFano(first, 1 << 64)
-        self.second = EliasFano((contexts.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | successors, max(1, len(first)) << SUCCESSOR_BITS)
+        packed = np.ascontiguousarray(successors.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :SUCCESSOR_BITS // 8]
+        self.second = mapped(np.append(packed.ravel(), np.zeros(8, np.uint8)))
         ends = np.searchsorted(contexts, np.arange(len(first) + 1)).astype(np.uint64)
         self.pointers = EliasFano(ends + np.arange(len(ends), dtype=np.uint64), len(contexts) + len(ends) + 1)
-        codes = 255 - np.round(254 * np.log10(probability) / LOWEST)
-        self.codes = mapped(np.clip(codes, 1, 255).astype(np.uint8))
+        self.counts = mapped(counts.astype(np.float32))
+
+    def _successor(self, at: np.ndarray) -> np.ndarray:
+        eight = np.lib.stride_tricks.as_strided(self.second[:8].view(np.uint64), (len(self.second) - 7,), (1,))
+        return eight[at * (SUCCESSOR_BITS // 8)] & np.uint64((1 << SUCCESSOR_BITS) - 1)
 
     def find(self, words: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """Codes of the pairs' probabilities, 0 for pairs that aren't in the trie."""
+        """Counts of the pairs, 0 for those that aren't in the trie."""
+        counts = np.zeros(len(words), np.float32)
         context, known = self.first.successor(words)
-        at, same = self.second.successor((context.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | successors)
-        found = known & same
-        return np.where(found, self.codes[np.where(found, at, 0)] if len(self.codes) else 0, 0).astype(np.uint8)
-
-
-#: log10 probability by code.
-DECODED = (255 - np.arange(256)) * LOWEST / 254
+        asked = np.flatnonzero(known)
+        context, wanted = context[asked], successors[asked]
+        at, stop = self.pointers.value(context) - context, self.pointers.value(context + 1) - context - 1
+        end = stop.copy()
+        while (open_ := np.flatnonzero(at < end)).size:
+            middle = (at[open_] + end[open_]) >> 1
+            less = self._successor(middle) < wanted[open_]
+            at[open_] = np.where(less, middle + 1, at[open_])
+            end[open_] = np.where(less, end[open_], middle)
+        same = np.flatnonzero(at < stop)
+        same = same[self._successor(at[same]) == wanted[same]]
+        counts[asked[same]] = self.counts[at[same]]
+        return counts

@@ -132,20 +132,24 @@ def test_language_model_matches_plain_counts(spark):
     texts = ODD + [" ".join(draw.choices(["a", "b", "C", "c", "dd", "e"], k=draw.randrange(40))) for _ in range(60)]
     docs = documents(spark, texts).selectExpr("*", "doc_id % 3 = 0 as held_out")
     words = [[re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(t or "")] + [0] for t in texts]
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for i, w in enumerate(words):
         if i % 3:
             single.update(w)
             pairs.update(zip([0, *w], w))
+            triples.update(zip([0, 0, *w], [0, *w], w))
+    pairs[0, 0], empty = sum(i % 3 > 0 for i in range(len(texts))), pairs[0, 0]
     total = sum(single.values())
     chance = lambda w: (single[w] + 0.5) / (total + 0.5 * (len(single) + 1))
+    after_one = lambda a, x: ((pairs[a, x] if (a, x) != (0, 0) else empty) + 20 * chance(x)) / (single[a] + 20)
+    after_two = lambda a, b, x: (triples[a, b, x] + 5 * after_one(b, x)) / (pairs[a, b] + 5)
     found = language_model.score_texts(docs).collect()
     assert len(found) == len(texts)
     for r in found:
         w = words[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(w), sum(single[x] > 0 for x in w), total)
         assert r["base_score"] == pytest.approx(sum(math.log10(chance(x)) for x in w))
-        assert r["score"] == pytest.approx(sum(math.log10((pairs[a, x] + 20 * chance(x)) / (single[a] + 20)) for a, x in zip([0, *w], w)), abs=0.02 * len(w))
+        assert r["score"] == pytest.approx(sum(math.log10(after_two(*x)) for x in zip([0, 0, *w], [0, *w], w)), abs=0.02 * len(w))
 
 
 def test_trie_finds_exactly_its_pairs():
