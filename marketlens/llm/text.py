@@ -152,6 +152,15 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def hash_long_windows(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words, by its first word, from running sums, so that long runs cost no more."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(0, np.arange(len(words))), out=total[1:])
+    return mix((total[size:] - total[:-size]) * _power(1, np.arange(len(words) - size + 1)))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct word shingles of each row.
 
