@@ -28,11 +28,23 @@ PAIR_ROWS = 500_000
 #: Letters A-Z and a-z, and everything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-BLOCKS = "block long, langs array<string>, sources array<string>, chunks array<string>, sizes binary, numbers binary, counts binary"
+COUNTED = "block long, lang string, source string, numbers binary, counts binary, number int, chunk string"
 
 
 def count_chunks(docs: DataFrame) -> DataFrame:
-    """Blocks of documents (lang, source, text): the chunks of each one as numbers in the block's list, and their counts."""
+    """Counts the chunks of documents (lang, source, text), in blocks.
+
+    A block has a row for each of its distinct chunks (``number``, ``chunk``),
+    and one for each document, with the numbers of its chunks and their counts.
+    """
+    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("source", pa.string()), ("numbers", pa.binary()),
+                        ("counts", pa.binary()), ("number", pa.int32()), ("chunk", pa.string())])
+
+    def rows(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
+        size = len(next(iter(columns.values())))
+        whole = pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+        yield from (whole.slice(at, 10_000) for at in range(0, size, 10_000))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -40,20 +52,20 @@ def count_chunks(docs: DataFrame) -> DataFrame:
             for a, b in row_chunks(offsets, BLOCK_BYTES):
                 part = data[offsets[a]:offsets[b]]
                 start, end, words, first = hash_words(part, offsets[a:b + 1] - offsets[a], fold=False)
-                chunks, at, number = np.unique(words, return_index=True, return_inverse=True)
+                _, at, number = np.unique(words, return_index=True, return_inverse=True)
                 text = memoryview(np.ascontiguousarray(part))
-                names = [str(text[x:y], "utf-8") for x, y in zip(start[at].tolist(), end[at].tolist())]
-                place = np.repeat(np.arange(b - a), np.diff(first)) * max(len(chunks), 1) + number
-                place, counts = np.unique(place, return_counts=True)
-                row, number = np.divmod(place, max(len(chunks), 1))
-                packed = (x.astype(np.int32).tobytes() for x in (np.bincount(row, minlength=b - a), number, counts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), *(pa.array([x], pa.list_(pa.string())) for x in (
-                        batch.column(0)[a:b].to_pylist(), batch.column(1)[a:b].to_pylist(), names)),
-                     *(pa.array([x], pa.binary()) for x in packed)], [field.split()[0] for field in BLOCKS.split(", ")])
+                chunks = pa.array([text[x:y].tobytes() for x, y in zip(start[at].tolist(), end[at].tolist())], pa.binary())
+                yield from rows(block=pa.array(np.full(len(at), block)), number=pa.array(np.arange(len(at))), chunk=chunks)
+
+                many = max(len(at), 1)
+                place, counts = np.unique(np.repeat(np.arange(b - a), np.diff(first)) * many + number, return_counts=True)
+                ends = np.searchsorted(place, np.arange(b - a + 1) * many).tolist()
+                number, counts = (place % many).astype(np.int32), counts.astype(np.int32)
+                numbers, counts = (pa.array([x[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()) for x in (number, counts))
+                yield from rows(block=pa.array(np.full(b - a, block)), lang=batch.column(0)[a:b], source=batch.column(1)[a:b], numbers=numbers, counts=counts)
                 block += 1
 
-    return docs.mapInArrow(run, BLOCKS)
+    return docs.mapInArrow(run, COUNTED)
 
 
 def chunk_terms(chunk: Column) -> Column:
@@ -68,16 +80,16 @@ def _group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[order[first]], np.diff(np.append(first, len(keys))), *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
 
 
-def _tally(blocks: pa.Table, terms: pa.Table) -> pa.Table:
+def _tally(docs: pa.Table, terms: pa.Table) -> pa.Table:
     """Documents and occurrences of each term by language and source, in one block."""
-    names = ["lang", "source", "term", "documents", "occurrences"]
-    block = blocks.to_pylist()[0]
-    sizes, number, counts = (np.frombuffer(block[c], np.int32).astype(np.int64) for c in ("sizes", "numbers", "counts"))
-    chunk = np.repeat(terms["number"].to_numpy(), pc.list_value_length(terms["terms"]).to_numpy())
+    numbers = docs["numbers"].to_pylist()
+    sizes = np.array([len(x) // 4 for x in numbers], np.int64)
+    number, counts = (np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in (numbers, docs["counts"].to_pylist()))
     encoded = pc.list_flatten(terms["terms"]).combine_chunks().dictionary_encode()
+    chunk = np.repeat(terms["number"].to_numpy(), pc.list_value_length(terms["terms"]).to_numpy())
     order = np.argsort(chunk, kind="stable")
     term = encoded.indices.to_numpy().astype(np.int64)[order]
-    have = np.bincount(chunk, minlength=len(block["chunks"]))
+    have = np.bincount(chunk, minlength=int(number.max(initial=0)) + 1)
     first = np.cumsum(have) - have
 
     # each chunk of a document becomes its terms
@@ -87,20 +99,22 @@ def _tally(blocks: pa.Table, terms: pa.Table) -> pa.Table:
     many = max(len(encoded.dictionary), 1)
     key, _, occurrences = _group_sums(doc * many + term, np.repeat(counts, have[number]))
     groups: dict[tuple, int] = {}
-    group = np.array([groups.setdefault(g, len(groups)) for g in zip(block["langs"], block["sources"])], np.int64)
+    group = np.array([groups.setdefault(g, len(groups)) for g in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], np.int64)
     key, documents, occurrences = _group_sums(group[key // many] * many + key % many, occurrences)
     lang, source = (pa.array(x, pa.string()) for x in zip(*groups))
     of = pa.array(key // many)
-    return pa.table([lang.take(of), source.take(of), encoded.dictionary.take(pa.array(key % many)), documents, occurrences], names=names)
+    return pa.table([lang.take(of), source.take(of), encoded.dictionary.take(pa.array(key % many)), documents, occurrences],
+                    names=["lang", "source", "term", "documents", "occurrences"])
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``documents`` and ``occurrences`` of each ``term`` by ``lang`` and ``source``, over all texts."""
-    blocks = stored(count_chunks(docs), "chunks")
-    chunks = blocks.select("block", F.posexplode("chunks").alias("number", "chunk"))
-    terms = chunks.select("chunk").distinct().select("chunk", chunk_terms(F.col("chunk")).alias("terms"))
-    found = chunks.join(terms, "chunk").where(F.size("terms") > 0).select(F.col("block").alias("in_block"), "number", "terms")
-    tallies = blocks.groupBy("block").cogroup(found.groupBy("in_block")).applyInArrow(
+    counted = stored(count_chunks(docs), "chunks")
+    chunks = counted.where("chunk is not null").select(F.col("block").alias("in_block"), "number", "chunk")
+    terms = chunks.select("chunk").distinct().select("chunk", chunk_terms(F.col("chunk")).alias("terms")).where(F.size("terms") > 0)
+    found = chunks.join(terms, "chunk").select("in_block", "number", "terms")
+    texts = counted.where("numbers is not null").select("block", "lang", "source", "numbers", "counts")
+    tallies = texts.groupBy("block").cogroup(found.groupBy("in_block")).applyInArrow(
         _tally, "lang string, source string, term string, documents long, occurrences long")
     return tallies.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
