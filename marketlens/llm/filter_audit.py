@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import permutations
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.llm.storage import fresh_path
+from marketlens.llm.text import hash_words, mix, row_chunks, utf8_column
 
 FILTERS = "ABCDE"
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
@@ -34,16 +36,35 @@ CELL = ["part", "fails", "good", "toxic"]
 COUNTS = "part string, fails string, good boolean, toxic boolean, documents long"
 
 
-def failed_filters(text: Column) -> Column:
-    """Letters of the filters A to D that a text fails; a null text counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    return F.concat(
-        F.when(F.size(words) < 200, "A").otherwise(""),
-        F.when(100 * F.size(F.array_distinct(words)) < 50 * F.size(words), "B").otherwise(""),
-        F.when(100 * capitals > 3 * F.length(text), "C").otherwise(""),
-        F.when(text.rlike("[#$%&*|]"), "D").otherwise(""))
+def failed_filters(texts: pa.Array) -> list[str]:
+    """Letters of the filters A to D that each text fails."""
+    data, offsets = utf8_column(texts)
+    found: list[str] = []
+    for a, b in row_chunks(offsets):
+        part, ends = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        _, _, words, first = hash_words(part, ends, fold=False)
+        row = np.repeat(np.arange(b - a), np.diff(first))
+        own = mix(words ^ mix(row.astype(np.uint64)))
+        order = np.argsort(own)
+        new = np.ones(len(own), dtype=bool)
+        new[1:] = own[order[1:]] != own[order[:-1]]
+        distinct, words = np.bincount(row[order[new]], minlength=b - a), np.diff(first)
+
+        def count(which: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(which)])[ends])
+
+        capitals, symbols = count((part >= 65) & (part <= 90)), count(np.isin(part, list(b"#$%&*|")))
+        characters = count((part & 0xC0) != 0x80)
+        fails = np.stack([words < 200, 100 * distinct < 50 * words, 100 * capitals > 3 * characters, symbols > 0], axis=1)
+        found += ["".join(f for f, failed in zip(FILTERS, row) if failed) for row in fails.tolist()]
+    return found
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filters that each text fails, in place of the text."""
+    for batch in batches:
+        fails = pa.array(failed_filters(batch.column("text")), pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], fails], ["text_key", "doc_id", "part", "fails"])
 
 
 def _merged_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +115,9 @@ def count_failures(spark: SparkSession, documents: str, labels: DataFrame, state
     """
     docs = spark.readStream.schema(spark.read.parquet(documents).schema).option("maxFilesPerTrigger", files_per_batch).parquet(documents)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"),
-                       F.unhex(F.sha2(text, 256)).alias("text_key"), failed_filters(text).alias("fails"))
+    docs = docs.select(F.unhex(F.sha2(text, 256)).alias("text_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
+                       F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
+    docs = docs.mapInArrow(_judged, "text_key binary, doc_id long, part string, fails string")
     labels = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         *(F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(name) for name, c in (("good", "quality"), ("toxic", "toxic"))))
     docs = docs.join(labels, "doc_id", "left").select(

@@ -59,7 +59,7 @@ def _least_document(windows: np.ndarray, minimisers: np.ndarray, doc_ids: np.nda
 
     Windows are equal if both their own hash and their minimiser's are.
     """
-    order = np.argsort(windows, kind="stable")
+    order = np.argsort(windows)
     new = np.ones(len(order), dtype=bool)
     new[1:] = (windows[order[1:]] != windows[order[:-1]]) | (minimisers[order[1:]] != minimisers[order[:-1]])
     first = np.flatnonzero(new)

@@ -1,122 +1,215 @@
 """Tells how the words of a language differ between the sources of its documents.
 
 Texts are factored into chunks, the runs of characters between white space.
-Each document is stored as numbers of chunks and how often it has them; each
-chunk is cut into its terms only once for the whole corpus. Joined back to the
-documents, the terms are counted by language and source.
+Documents are counted by chunk; equal chunks of the whole corpus meet in one
+task, which cuts each into its terms only once. The counts of the chunks go to
+their terms, and are added up there.
+
+A term is kept if enough documents of a language have it. For that, each chunk
+carries the numbers of its first documents, no more than are needed: either a
+chunk alone shows enough of them, or it names all that it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlens.llm.storage import stored
-from marketlens.llm.text import hash_words, row_chunks, utf8_column
+from marketlens.llm.text import NOT_LETTER, hash_words, row_chunks, utf8_column
 
-#: Bytes of text that share one list of chunks.
+#: Bytes of text that are counted together.
 BLOCK_BYTES = 8_000_000
+#: Bytes of text behind the counts that one bucket adds up, on average.
+BUCKET_BYTES = 16_000_000
 #: Rows whose sources are compared by one task.
 PAIR_ROWS = 500_000
-#: Letters A-Z and a-z, and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-
-COUNTED = "block long, lang string, source string, numbers binary, counts binary, number int, chunk string"
-
 
-def count_chunks(docs: DataFrame) -> DataFrame:
-    """Counts the chunks of documents (lang, source, text), in blocks.
-
-    A block has a row for each of its distinct chunks (``number``, ``chunk``),
-    and one for each document, with the numbers of its chunks and their counts.
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+@dataclass
+class Tallies:
+    """Counts of words. Groups are pairs of a language and a source, by their hashes."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+    groups: np.ndarray
+    langs: np.ndarray
+    #: word, group and occurrences
+    word: np.ndarray
+    group: np.ndarray
+    count: np.ndarray
+    #: word, group and number of a document that has the word
+    held: np.ndarray
+    holder: np.ndarray
+    doc: np.ndarray
+
+
+def _group_sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's values."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[first]], np.add.reduceat(values[order], first) if len(first) else values
+
+
+def joined(parts: list[Tallies]) -> Tallies:
+    """Tallies behind each other; equal words stay apart."""
+    found = {f.name: np.concatenate([getattr(t, f.name) for t in parts]) for f in fields(Tallies)}
+    for names, size in ((("start", "end"), "text"), (("word", "held"), "start"), (("group", "holder"), "groups")):
+        before = np.cumsum([0, *(len(getattr(t, size)) for t in parts)])[:-1]
+        for name in names:
+            found[name] = found[name] + np.repeat(before, [len(getattr(t, name)) for t in parts])
+    return Tallies(**found)
+
+
+def merged(t: Tallies, least: int) -> Tallies:
+    """One entry for each word, in the order of their hashes, with up to ``least`` documents of each language."""
+    order = np.argsort(t.hashes)
+    new = np.diff(t.hashes[order], prepend=~t.hashes[order[:1]]) != 0
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    at = order[new]
+    groups, one, group = np.unique(t.groups, return_index=True, return_inverse=True)
+    key, count = _group_sums(number[t.word] * len(groups) + group[t.group], t.count)
+
+    # documents by word and language
+    langs, lang = np.unique(t.langs[one], return_inverse=True)
+    holder = group[t.holder]
+    have = number[t.held] * len(langs) + lang[holder]
+    order = np.lexsort((t.doc, have))
+    have, doc, holder = have[order], t.doc[order], holder[order]
+    new = np.ones(len(have), dtype=bool)
+    new[1:] = (have[1:] != have[:-1]) | (doc[1:] != doc[:-1])
+    have, doc, holder = have[new], doc[new], holder[new]
+    first = np.flatnonzero(np.diff(have, prepend=-1))
+    few = np.arange(len(have)) - np.repeat(first, np.diff(np.append(first, len(have)))) < least
+    many = max(len(groups), 1)
+    return Tallies(t.text, t.start[at], t.end[at], t.hashes[at], groups, t.langs[one], key // many, key % many, count,
+                   have[few] // max(len(langs), 1), holder[few], doc[few])
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unsqueezed(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), kind)
+
+
+PACKED = {"text": np.uint8, "groups": np.int64, "langs": np.int64, "word": np.int32, "group": np.int32, "count": np.int64,
+          "held": np.int32, "holder": np.int32, "doc": np.int64}
+PACKED_SCHEMA = ", ".join(["bucket long", *(f"{name} binary" for name in PACKED)])
+
+
+def packed(t: Tallies, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Merged tallies by bucket of their words' hashes."""
+    bucket = ((t.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cut = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(cut[1:], len(bucket))
+    text = memoryview(np.ascontiguousarray(t.text))
+    words = [text[a:b] for a, b in zip(t.start.tolist(), t.end.tolist())]
+    rows = []
+    for a, b, (i, j), (k, m) in zip(cut.tolist(), ends.tolist(), *(
+            np.stack([np.searchsorted(x, cut), np.searchsorted(x, ends)], axis=1).tolist() for x in (t.word, t.held))):
+        values = {"text": np.frombuffer(b" ".join(words[a:b]), np.uint8), "groups": t.groups, "langs": t.langs,
+                  "word": t.word[i:j] - a, "group": t.group[i:j], "count": t.count[i:j],
+                  "held": t.held[k:m] - a, "holder": t.holder[k:m], "doc": t.doc[k:m]}
+        rows.append([_squeezed(values[name].astype(kind)) for name, kind in PACKED.items()])
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[cut]), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["bucket", *PACKED])
+
+
+def added(batches: Iterator[pa.RecordBatch], least: int) -> Tallies:
+    """All tallies of a bucket, merged batch by batch, so that words which very many blocks have take no more memory."""
+    total = None
+    for batch in batches:
+        parts = [total] if total else []
+        for row in batch.select(list(PACKED)).to_pylist():
+            values = {name: _unsqueezed(row[name], kind) for name, kind in PACKED.items()}
+            start, end, hashes, _ = hash_words(values["text"], np.array([0, len(values["text"])]), fold=False)
+            parts.append(Tallies(start=start, end=end, hashes=hashes, **values))
+        total = merged(joined(parts), least)
+    return total
+
+
+def chunk_tallies(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, langs: np.ndarray, docs: np.ndarray, least: int) -> Tallies:
+    """Tallies of the chunks of some texts."""
+    start, end, hashes, first = hash_words(data, offsets, fold=False)
+    order = np.argsort(hashes)
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    at, many = order[new], max(len(docs), 1)
+    key, count = np.unique(number * many + np.repeat(np.arange(len(docs)), np.diff(first)), return_counts=True)
+    word, row = key // many, key % many
+    return merged(Tallies(data, start[at], end[at], hashes[at], groups, langs, word, row, count, word, row, docs[row]), least)
+
+
+def term_tallies(t: Tallies, least: int) -> Tallies:
+    """The tallies of chunks, handed to the terms of each chunk: runs of letters A-Z, a-z and characters beyond ASCII."""
+    text = memoryview(np.ascontiguousarray(t.text))
+    chunks = [text[a:b] for a, b in zip(t.start.tolist(), t.end.tolist())]
+    offsets = np.concatenate([[0], np.cumsum(t.end - t.start)])
+    data = np.frombuffer(b"".join(chunks), np.uint8)
+    start, end, hashes, first = hash_words(data, offsets, fold=True, separator=NOT_LETTER)
+    have = np.diff(first)
+
+    def handed(word: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        size = have[word]
+        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        return [np.repeat(first[word], size) + within, *(np.repeat(v, size) for v in values)]
+
+    return merged(Tallies(_LOWER[data], start, end, hashes, t.groups, t.langs, *handed(t.word, t.group, t.count),
+                          *handed(t.held, t.holder, t.doc)), least)
+
+
+def kept_term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
+    """``occurrences`` of each ``term`` by ``lang_id`` and ``source_id``, if at least so many documents of the language have it.
+
+    ``docs`` has lang_id, source_id (a hash of language and source) and text.
     """
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("source", pa.string()), ("numbers", pa.binary()),
-                        ("counts", pa.binary()), ("number", pa.int32()), ("chunk", pa.string())])
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
 
-    def rows(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
-        size = len(next(iter(columns.values())))
-        whole = pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
-        yield from (whole.slice(at, 10_000) for at in range(0, size, 10_000))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = TaskContext.get().partitionId() << 36
         for batch in batches:
             data, offsets = utf8_column(batch.column(2))
+            langs, sources = (batch.column(k).to_numpy() for k in (0, 1))
             for a, b in row_chunks(offsets, BLOCK_BYTES):
-                part = data[offsets[a]:offsets[b]]
-                start, end, words, first = hash_words(part, offsets[a:b + 1] - offsets[a], fold=False)
-                _, at, number = np.unique(words, return_index=True, return_inverse=True)
-                text = memoryview(np.ascontiguousarray(part))
-                chunks = pa.array([text[x:y].tobytes() for x, y in zip(start[at].tolist(), end[at].tolist())], pa.binary())
-                yield from rows(block=pa.array(np.full(len(at), block)), number=pa.array(np.arange(len(at))), chunk=chunks)
-
-                many = max(len(at), 1)
-                place, counts = np.unique(np.repeat(np.arange(b - a), np.diff(first)) * many + number, return_counts=True)
-                ends = np.searchsorted(place, np.arange(b - a + 1) * many).tolist()
-                number, counts = (place % many).astype(np.int32), counts.astype(np.int32)
-                numbers, counts = (pa.array([x[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary()) for x in (number, counts))
-                yield from rows(block=pa.array(np.full(b - a, block)), lang=batch.column(0)[a:b], source=batch.column(1)[a:b], numbers=numbers, counts=counts)
-                block += 1
-
-    return docs.mapInArrow(run, COUNTED)
+                found = chunk_tallies(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], sources[a:b], langs[a:b],
+                                      seen + np.arange(a, b), least_documents)
+                yield from packed(found, buckets)
+            seen += len(batch)
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed(term_tallies(added(batches, least_documents), least_documents), buckets)
 
-def chunk_terms(chunk: Column) -> Column:
-    """Terms of a chunk, with A-Z in lower case."""
-    return F.regexp_extract_all(F.translate(chunk, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(TERM), F.lit(0))
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        t = added(batches, least_documents)
+        langs, lang = np.unique(t.langs, return_inverse=True)
+        key, documents = np.unique(t.held * len(langs) + lang[t.holder], return_counts=True)
+        kept = np.isin(t.word * len(langs) + lang[t.group], key[documents >= least_documents])
+        text = memoryview(np.ascontiguousarray(t.text))
+        words = pa.array([text[a:b].tobytes() for a, b in zip(t.start.tolist(), t.end.tolist())], pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(t.langs[t.group[kept]]), pa.array(t.groups[t.group[kept]]), words.take(pa.array(t.word[kept])),
+                                          pa.array(t.count[kept])], ["lang_id", "source_id", "term", "occurrences"])
 
-
-def _group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, how often each one occurs, and the sums of its values."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[first]], np.diff(np.append(first, len(keys))), *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
-
-
-def _tally(docs: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term by language and source, in one block."""
-    numbers = docs["numbers"].to_pylist()
-    sizes = np.array([len(x) // 4 for x in numbers], np.int64)
-    number, counts = (np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in (numbers, docs["counts"].to_pylist()))
-    encoded = pc.list_flatten(terms["terms"]).combine_chunks().dictionary_encode()
-    chunk = np.repeat(terms["number"].to_numpy(), pc.list_value_length(terms["terms"]).to_numpy())
-    order = np.argsort(chunk, kind="stable")
-    term = encoded.indices.to_numpy().astype(np.int64)[order]
-    have = np.bincount(chunk, minlength=int(number.max(initial=0)) + 1)
-    first = np.cumsum(have) - have
-
-    # each chunk of a document becomes its terms
-    doc = np.repeat(np.repeat(np.arange(len(sizes)), sizes), have[number])
-    within = np.arange(len(doc)) - np.repeat(np.cumsum(have[number]) - have[number], have[number])
-    term = term[np.repeat(first[number], have[number]) + within]
-    many = max(len(encoded.dictionary), 1)
-    key, _, occurrences = _group_sums(doc * many + term, np.repeat(counts, have[number]))
-    groups: dict[tuple, int] = {}
-    group = np.array([groups.setdefault(g, len(groups)) for g in zip(docs["lang"].to_pylist(), docs["source"].to_pylist())], np.int64)
-    key, documents, occurrences = _group_sums(group[key // many] * many + key % many, occurrences)
-    lang, source = (pa.array(x, pa.string()) for x in zip(*groups))
-    of = pa.array(key // many)
-    return pa.table([lang.take(of), source.take(of), encoded.dictionary.take(pa.array(key % many)), documents, occurrences],
-                    names=["lang", "source", "term", "documents", "occurrences"])
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``documents`` and ``occurrences`` of each ``term`` by ``lang`` and ``source``, over all texts."""
-    counted = stored(count_chunks(docs), "chunks")
-    chunks = counted.where("chunk is not null").select(F.col("block").alias("in_block"), "number", "chunk")
-    terms = chunks.select("chunk").distinct().select("chunk", chunk_terms(F.col("chunk")).alias("terms")).where(F.size("terms") > 0)
-    found = chunks.join(terms, "chunk").select("in_block", "number", "terms")
-    texts = counted.where("numbers is not null").select("block", "lang", "source", "numbers", "counts")
-    tallies = texts.groupBy("block").cogroup(found.groupBy("in_block")).applyInArrow(
-        _tally, "lang string, source string, term string, documents long, occurrences long")
-    return tallies.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    chunks = docs.mapInArrow(count, PACKED_SCHEMA)
+    terms = chunks.groupBy("bucket").applyInArrow(tokenize, PACKED_SCHEMA)
+    return terms.groupBy("bucket").applyInArrow(finish, "lang_id long, source_id long, term string, occurrences long")
 
 
 def smoothed_share(count: Column, total: Column, terms: Column) -> Column:
@@ -163,16 +256,15 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, ranks: int = 1
     language or source counts as empty. Each row is a document, also if it is
     repeated. Other columns are ignored.
     """
-    docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stored(term_counts(docs), "terms")
-    kept = stored(counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("lang_count"))
-                  .where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")
-    counts = counts.join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
-    groups = stored(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
-        "lang", "source", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms", "lang_total"))), "sources")
-    shares = stored(counts.join(groups, ["lang", "source"]).select(
+    docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text"))).select(
+        "lang", "source", F.xxhash64("lang").alias("lang_id"), F.xxhash64("lang", "source").alias("source_id"), "text")
+    counts = stored(kept_term_counts(docs.select("lang_id", "source_id", "text"), least_documents), "terms")
+    kept = stored(counts.groupBy("lang_id", "term").agg(F.sum("occurrences").alias("lang_count")), "kept-terms")
+    langs = kept.groupBy("lang_id").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    totals = counts.groupBy("source_id").agg(F.sum("occurrences").alias("total"))
+    groups = docs.select("lang", "source", "lang_id", "source_id").distinct().join(totals, "source_id", "left").join(langs, "lang_id", "left")
+    groups = stored(groups.fillna(0, ["total", "terms", "lang_total"]), "sources")
+    shares = stored(counts.join(kept, ["lang_id", "term"]).drop("lang_id").join(groups, "source_id").select(
         "lang", "source", "term", smoothed_share(F.col("occurrences"), F.col("total"), F.col("terms")).alias("share"),
         smoothed_share(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("lang_share")), "shares")
 

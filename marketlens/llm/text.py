@@ -8,6 +8,7 @@ text is cut on its bytes and no Python string is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,15 @@ def _power(table: int, at: np.ndarray) -> np.ndarray:
     return low[at & (_LOW - 1)] * high[at >> 16]
 
 
+@cache
+def _first_powers(table: int) -> np.ndarray:
+    return _power(table, np.arange(1 << 20))
+
+
+def _powers_to(table: int, count: int) -> np.ndarray:
+    return _first_powers(table)[:count] if count <= 1 << 20 else _power(table, np.arange(count))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = x ^ (x >> np.uint64(30))
@@ -79,7 +89,7 @@ def row_chunks(offsets: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[int
         at = to
 
 
-def _segments(data: np.ndarray, separator: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def _segments(data: np.ndarray, separator: np.ndarray, most: int = 100_000) -> Iterator[tuple[int, int]]:
     """Ranges that end behind a separator, so that no word is cut."""
     at, n = 0, len(data)
     while at < n:
@@ -113,8 +123,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True, separat
         after[:-1] |= gap[1:]
         s, e = np.flatnonzero(before & ~gap), np.flatnonzero(after & ~gap) + 1
         total = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(table[part] * _power(0, np.arange(hi - lo)), out=total[1:])
-        hashes.append(mix((total[e] - total[s]) * _power(1, s)))
+        np.cumsum(table[part] * _powers_to(0, hi - lo), out=total[1:])
+        hashes.append(mix((total[e] - total[s]) * _powers_to(1, hi - lo)[s]))
         starts.append(s + lo)
         ends.append(e + lo)
     if not starts:
@@ -157,8 +167,8 @@ def hash_long_windows(words: np.ndarray, size: int) -> np.ndarray:
     if len(words) < size:
         return np.zeros(0, np.uint64)
     total = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * _power(0, np.arange(len(words))), out=total[1:])
-    return mix((total[size:] - total[:-size]) * _power(1, np.arange(len(words) - size + 1)))
+    np.cumsum(words * _powers_to(0, len(words)), out=total[1:])
+    return mix((total[size:] - total[:-size]) * _powers_to(1, len(words) - size + 1))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
