@@ -85,18 +85,26 @@ def merged(t: Tallies, least: int) -> Tallies:
 
     # documents by word and language
     langs, lang = np.unique(t.langs[one], return_inverse=True)
-    holder = group[t.holder]
-    have = number[t.held] * len(langs) + lang[holder]
-    order = np.lexsort((t.doc, have))
-    have, doc, holder = have[order], t.doc[order], holder[order]
-    new = np.ones(len(have), dtype=bool)
-    new[1:] = (have[1:] != have[:-1]) | (doc[1:] != doc[:-1])
-    have, doc, holder = have[new], doc[new], holder[new]
+    docs, doc = np.unique(t.doc, return_inverse=True)
+    holder = np.zeros(len(docs), np.int64)
+    holder[doc] = group[t.holder]
+    have = np.sort((number[t.held] * len(langs) + lang[group[t.holder]]) * len(docs) + doc)
+    have, doc = np.divmod(have[np.diff(have, prepend=-1) != 0], max(len(docs), 1))
     first = np.flatnonzero(np.diff(have, prepend=-1))
     few = np.arange(len(have)) - np.repeat(first, np.diff(np.append(first, len(have)))) < least
-    many = max(len(groups), 1)
+    have, doc, many = have[few], doc[few], max(len(groups), 1)
     return Tallies(t.text, t.start[at], t.end[at], t.hashes[at], groups, t.langs[one], key // many, key % many, count,
-                   have[few] // max(len(langs), 1), holder[few], doc[few])
+                   have // max(len(langs), 1), holder[doc], docs[doc])
+
+
+def _gathered(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some words behind each other, with a blank behind each one, and their offsets."""
+    size = end - start + 1
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
+    found = np.append(text, np.uint8(0x20))[at]
+    found[offsets[1:] - 1] = 0x20
+    return found, offsets
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -118,12 +126,11 @@ def packed(t: Tallies, buckets: int) -> Iterator[pa.RecordBatch]:
     bucket = ((t.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     cut = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(cut[1:], len(bucket))
-    text = memoryview(np.ascontiguousarray(t.text))
-    words = [text[a:b] for a, b in zip(t.start.tolist(), t.end.tolist())]
+    text, offsets = _gathered(t.text, t.start, t.end)
     rows = []
     for a, b, (i, j), (k, m) in zip(cut.tolist(), ends.tolist(), *(
             np.stack([np.searchsorted(x, cut), np.searchsorted(x, ends)], axis=1).tolist() for x in (t.word, t.held))):
-        values = {"text": np.frombuffer(b" ".join(words[a:b]), np.uint8), "groups": t.groups, "langs": t.langs,
+        values = {"text": text[offsets[a]:offsets[b]], "groups": t.groups, "langs": t.langs,
                   "word": t.word[i:j] - a, "group": t.group[i:j], "count": t.count[i:j],
                   "held": t.held[k:m] - a, "holder": t.holder[k:m], "doc": t.doc[k:m]}
         rows.append([_squeezed(values[name].astype(kind)) for name, kind in PACKED.items()])
@@ -159,10 +166,7 @@ def chunk_tallies(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, lan
 
 def term_tallies(t: Tallies, least: int) -> Tallies:
     """The tallies of chunks, handed to the terms of each chunk: runs of letters A-Z, a-z and characters beyond ASCII."""
-    text = memoryview(np.ascontiguousarray(t.text))
-    chunks = [text[a:b] for a, b in zip(t.start.tolist(), t.end.tolist())]
-    offsets = np.concatenate([[0], np.cumsum(t.end - t.start)])
-    data = np.frombuffer(b"".join(chunks), np.uint8)
+    data, offsets = _gathered(t.text, t.start, t.end)
     start, end, hashes, first = hash_words(data, offsets, fold=True, separator=NOT_LETTER)
     have = np.diff(first)
 
@@ -202,9 +206,10 @@ def kept_term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
         langs, lang = np.unique(t.langs, return_inverse=True)
         key, documents = np.unique(t.held * len(langs) + lang[t.holder], return_counts=True)
         kept = np.isin(t.word * len(langs) + lang[t.group], key[documents >= least_documents])
+        word, place = np.unique(t.word[kept], return_inverse=True)
         text = memoryview(np.ascontiguousarray(t.text))
-        words = pa.array([text[a:b].tobytes() for a, b in zip(t.start.tolist(), t.end.tolist())], pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(t.langs[t.group[kept]]), pa.array(t.groups[t.group[kept]]), words.take(pa.array(t.word[kept])),
+        words = pa.array([str(text[a:b], "utf-8") for a, b in zip(t.start[word].tolist(), t.end[word].tolist())], pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(t.langs[t.group[kept]]), pa.array(t.groups[t.group[kept]]), words.take(pa.array(place)),
                                           pa.array(t.count[kept])], ["lang_id", "source_id", "term", "occurrences"])
 
     chunks = docs.mapInArrow(count, PACKED_SCHEMA)
