@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import features, sales
+from marketlens.operators import features, place_names, sales
 from marketlens.params import DEFAULT_MARKET, MarketParams
 from marketlens.sources import Tables, run_sql_file
 
@@ -94,3 +95,14 @@ def market_timeline(spark: SparkSession, data_dir: str, query: str | Path = TIME
         sales=sales.sales_clean(t.home_sales, t.nearby_areas, params),
         permits=features.approved_permits(t.permits, params),
         prices=t.price_reports.withColumn("geoid", features.price_geoid(params)))
+
+
+def place_name_repairs(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """Town spellings of sales, parcels and households that miss their market by one edit, with that market."""
+    t = Tables(spark, data_dir)
+    geo = features.geo_dimension(t.places, params)
+    sources = [("home_sales", sales.sales_clean(t.home_sales, t.nearby_areas, params), False),
+               ("parcels", t.parcels.withColumnRenamed("stateorprovince", "state"), True), ("households", t.households, True)]
+    lost = reduce(DataFrame.union, (place_names.lost_spellings(rows.select("city", "state"), geo, name, ignore_case)
+                                    for name, rows, ignore_case in sources))
+    return place_names.closest_markets(lost, geo)
