@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +124,18 @@ class FittedForest:
     def trees(self) -> list:
         return [t for model in self.models for t in model.trees]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the forest in a new folder."""
+        for i, model in enumerate(self.models):
+            model.save(f"{folder}/{i}")
+        spark.createDataFrame([(list(self.features), self.left_out)], "features array<string>, left_out array<int>").write.parquet(f"{folder}/parts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FittedForest:
+        row = spark.read.parquet(f"{folder}/parts").first()
+        models = [RandomForestRegressionModel.load(f"{folder}/{i}") for i in range(len(row["left_out"]))]
+        return cls(tuple(row["features"]), models, list(row["left_out"]))
+
     def tree_table(self, spark) -> DataFrame:
         rows = [(i, int(t.numNodes), int(t.depth)) for i, t in enumerate(self.trees)]
         return spark.createDataFrame(rows, "tree int, num_nodes int, depth int")

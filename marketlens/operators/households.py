@@ -223,12 +223,21 @@ def collect_vocabulary(vocabulary: DataFrame) -> list[tuple[str, str]]:
 def wide_profiles(means: DataFrame, shares: DataFrame,
                   names: dict[tuple[str, str], str]) -> DataFrame:
     """Market-grain wide table: one mean column per number, one share column per level."""
-    name_of = F.create_map(*[x for (a, lv), n in names.items()
-                             for x in (F.lit(f"{a}\u0001{lv}"), F.lit(n))])
-    keyed = shares.withColumn("_name", name_of[F.concat_ws("\u0001", "attribute", "level")])
+    columns = shares.sparkSession.createDataFrame([(a, lv, n) for (a, lv), n in names.items()], "attribute string, level string, _name string")
+    keyed = shares.join(columns, ["attribute", "level"])
     share_wide = keyed.groupBy("geoid").pivot("_name", sorted(names.values())).agg(F.first("share"))
     mean_wide = means.groupBy("geoid").pivot("attribute", list(NUMERIC_ATTRIBUTES)).agg(F.first("mean"))
-    return mean_wide.join(share_wide, "geoid", "inner")
+    return mean_wide.join(share_wide, "geoid", "left").fillna(0.0, list(names.values()))
+
+
+def profiles_by_vocabulary(stats: DataFrame, names: dict[tuple[str, str], str]) -> DataFrame:
+    """Wide profiles of any markets with the columns of a vocabulary fitted on others.
+
+    A level that the vocabulary lacks has no column, but its households count in the market's total.
+    """
+    shares = level_counts(stats).join(market_totals(stats), "geoid").select(
+        "geoid", "attribute", "level", (F.col("n") / F.col("_total")).alias("share"))
+    return wide_profiles(market_attribute_means(stats), shares, names)
 
 
 def enriched_table(training: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -65,6 +65,22 @@ def training_table(target: DataFrame, features: DataFrame, presence_flags: DataF
     return dedupe_markets(complete_rows(filled))
 
 
+def candidate_table(features: DataFrame, training: DataFrame, sales: DataFrame, presence_flags: DataFrame,
+                    params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """One row for each market that isn't in the training table, with its features by the same rules.
+
+    ``sales`` has a row for each sale. Of several rows of a market the smallest
+    complete one stays; features may be NULL if there is none.
+    """
+    counted = sales.groupBy("city", "state").agg(F.count(F.lit(1)).alias("sales"))
+    unseen = features.join(training.select("geoid"), "geoid", "left_anti").join(counted, ["city", "state"], "left").fillna(0, ["sales"])
+    filled = filled_markets(unseen, presence_flags, params)
+    values = [F.col(c).cast("double").alias(c) for c in TRAINING_COLUMNS[2:]]
+    best = filled.groupBy("geoid", "city", "state", "sales").agg(
+        F.min(F.struct((~all_present(*TRAINING_COLUMNS[2:])).alias("_incomplete"), *values)).alias("_row"))
+    return best.select("geoid", "city", "state", "sales", *[F.col(f"_row.{c}").alias(c) for c in TRAINING_COLUMNS[2:]])
+
+
 def target_feature_coverage(target: DataFrame, features: DataFrame) -> DataFrame:
     """Full outer view of the target-feature join on exact (city, state)."""
     markets = features.groupBy("city", "state").agg(F.count_distinct("geoid").alias("_markets"))
