@@ -117,7 +117,9 @@ def household_extract(geo: DataFrame, households: DataFrame, allow_list: DataFra
     allowed = geo.join(allow_list.select("geoid").distinct(), "geoid", "left_semi")
     markets = allowed.select("geoid", "city", "county", "state",
                              F.lower("city").alias("_mcity"), F.col("state").alias("_mstate"))
-    hh = households.select("household_id", F.lower("city").alias("_hcity"),
+    # a stored key keeps the layout of a bucketed table
+    town = F.col("town_key") if "town_key" in households.columns else F.lower("city")
+    hh = households.select("household_id", town.alias("_hcity"),
                            F.col("state").alias("_hstate"),
                            *[_attribute(name, src) for name, src in EXTRACT_ATTRIBUTES])
     matched = (hh.join(markets, (hh._hcity == markets._mcity) & (hh._hstate == markets._mstate),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import features, place_names, sales
 from marketlens.params import DEFAULT_MARKET, MarketParams
 from marketlens.sources import Tables, run_sql_file
+from marketlens.sources.warehouse import STATE_COLUMNS, WarehouseTables, state_counts, store_tables
 
 TIMELINE_QUERY = Path(__file__).parent.parent / "queries" / "market_timeline.sql"
 
@@ -106,3 +107,15 @@ def place_name_repairs(spark: SparkSession, data_dir: str, params: MarketParams
     lost = reduce(DataFrame.union, (place_names.lost_spellings(rows.select("city", "state"), geo, name, ignore_case)
                                     for name, rows, ignore_case in sources))
     return place_names.closest_markets(lost, geo)
+
+
+def market_warehouse(spark: SparkSession, data_dir: str, folder: str | None = None, database: str = "default") -> DataFrame:
+    """Store the tables of the market and household queries in the warehouse, and count what is read back by state.
+
+    Files go below ``folder``, by default ``market_tables`` in the warehouse.
+    ``WarehouseTables`` reads them for the market and household queries.
+    """
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/market_tables"
+    store_tables(Tables(spark, data_dir), folder, database)
+    stored = WarehouseTables(spark, data_dir, database)
+    return reduce(DataFrame.union, (state_counts(stored, name) for name in STATE_COLUMNS))
