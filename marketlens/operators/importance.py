@@ -7,7 +7,8 @@ ranges of ``h``, ordered inside each, and each row takes the next row's values;
 the last of a range takes those of the next range's first. That is one random
 cycle through all rows, whatever the number of ranges. Every
 (row, repeat, feature) copy is scored in one pass and reduced by
-(repeat, feature), so only p numbers per repeat reach the driver.
+(repeat, feature), so only p numbers per repeat reach the driver. Features that
+stand in for each other can be shuffled together, as a group.
 """
 
 from __future__ import annotations
@@ -60,28 +61,33 @@ def _donors(rows: DataFrame, key: str, seed: int, repeats: int, range_rows: int)
 
 def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Predictor,
                            label: str = "sales", key: str = "geoid", seed: int = 100,
-                           repeats: int = 10, range_rows: int = 100000) -> DataFrame:
+                           repeats: int = 10, range_rows: int = 100000, groups: Sequence[int] | None = None) -> DataFrame:
     """(feature, importance, importance_std, repeats) for every feature.
 
+    ``groups`` tells the group of each feature, by any numbers from 0 to less
+    than the number of features; then all of a group take the same other row's
+    values at once, and the result has a row for each group, named by its first feature.
+
     ``rows`` holds key, label and ``xs`` (feature values in ``features`` order).
     Importances within 1e-12 of zero are reported as 0, so summation noise
     cannot decide a ``<= 0`` test.
     """
     features = list(features)
-    p = len(features)
+    groups = list(range(len(features)) if groups is None else groups)
+    group_of = F.lit(groups)
     base = rows.select(key, F.col(label).cast("double").alias("_y"), "xs")
     donors = _donors(base, key, seed, repeats, range_rows)
-    permuted = (base.join(donors, key, "inner")
-                .select(key, "_y", "r", F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("j"),
-                        "xs", "_ds"))
+    # each repeat has a row for each of the rows, which all cores should score; they are dealt
+    # out before they are copied for every feature, since the copies are many times larger
+    spread = rows.sparkSession.sparkContext.defaultParallelism
+    permuted = (base.join(donors, key, "inner").repartition(spread, "r", key)
+                .select(key, "_y", "r", F.explode(F.lit(sorted(set(groups)))).alias("j"), "xs", "_ds"))
     permuted = permuted.select(
         key, "_y", "r", "j",
-        F.transform("xs", lambda v, i: F.when(i == F.col("j"), F.col("_ds")[F.col("j")])
-                    .otherwise(v)).alias("xs"))
+        F.transform(F.arrays_zip("xs", "_ds", group_of.alias("g")),
+                    lambda v: F.when(v["g"] == F.col("j"), v["_ds"]).otherwise(v["xs"])).alias("xs"))
     intact = base.select(key, "_y", F.lit(-1).alias("r"), F.lit(-1).alias("j"), "xs")
-    # few rows have become many, which all cores should score; a plain shuffle would be merged again
-    spread = rows.sparkSession.sparkContext.defaultParallelism
-    scored = predict(permuted.unionByName(intact).repartition(spread, "r", "j", key))
+    scored = predict(permuted.unionByName(intact))
     per_run = scored.groupBy("r", "j").agg(
         F.sum((F.col("_y") - F.col("prediction")) ** 2).alias("sse"),
         (variance(F.col("_y")) * F.count(F.lit(1))).alias("sst"))
@@ -91,7 +97,7 @@ def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Pr
     drops = (per_run.select("r", "j", r2.alias("r2"), base_r2.alias("_base"))
              .where(F.col("j") >= 0)
              .select("j", (F.col("_base") - F.col("r2")).alias("drop")))
-    names = F.array(*[F.lit(f) for f in features])
+    names = F.create_map(*[F.lit(x) for g in sorted(set(groups)) for x in (g, features[groups.index(g)])])
     out = drops.groupBy("j").agg(F.avg("drop").alias("_mean"), F.stddev_pop("drop").alias("_std"),
                                  F.count(F.lit(1)).alias("repeats"))
     snapped = F.when(F.abs(F.col("_mean")) < SNAP, F.lit(0.0)).otherwise(F.col("_mean"))

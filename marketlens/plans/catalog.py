@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import forest, market, models, target, training
+from marketlens.plans import forecast, forest, market, models, target, training
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +32,8 @@ JOBS: dict[str, Job] = {
     "demographic_profile": market.demographic_profile,
     "market_features": market.market_features,
     "market_timeline": market.market_timeline,
+    "market_warehouse": market.market_warehouse,
+    "place_name_repairs": market.place_name_repairs,
     "feature_null_counts": market.feature_null_counts,
     "training_table": training.training_table,
     "training_table_as_written": training.training_table_as_written,
@@ -71,4 +73,7 @@ JOBS: dict[str, Job] = {
     "selected_forest_exam": forest.selected_forest_exam,
     "frozen_feature_projection": forest.frozen_feature_projection,
     "compare_models": forest.compare_models,
+    "feature_redundancy": forest.feature_redundancy,
+    "feature_group_importance": forest.feature_group_importance,
+    "candidate_market_forecast": forecast.candidate_market_forecast,
 }

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import forest, importance, linear, split
+from marketlens.operators import collinearity, forest, importance, linear, split
 from marketlens.operators.households import TEXT_ATTRIBUTES
+from marketlens.operators.training import TRAINING_COLUMNS
 from marketlens.params import DEFAULT_MARKET, DEFAULT_MODEL, MarketParams, ModelParams
 from marketlens.plans.training import enriched_from, stored_training_table
 from marketlens.session import materialize
@@ -133,6 +134,51 @@ def linear_permutation_importance(spark: SparkSession, data_dir: str,
         "sales", "geoid", model.seed, model.permutation_repeats)
 
 
+def _named_features(inputs: ForestInputs) -> list[tuple[str, str | None, str]]:
+    """(attribute, level, column) of each feature: those of the training table as they stand, then households' by name."""
+    source = {name: pair for pair, name in inputs.names.items()}
+    base = [(c, None, c) for c in TRAINING_COLUMNS if c in inputs.features]
+    others = [(*source.get(c, (c, None)), c) for c in inputs.features if c not in TRAINING_COLUMNS]
+    return base + sorted(others, key=lambda f: (f[0].encode(), f[1] is not None, (f[1] or "").encode()))
+
+
+def feature_redundancy(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
+                       model: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Which features of the forest only repeat earlier ones, and the variance inflation of the others.
+
+    Over the forest's training markets. ``vif`` is NULL for a redundant feature.
+    """
+    inputs = ForestInputs(spark, data_dir, params, model)
+    named = _named_features(inputs)
+    spread = collinearity.Spread.of(inputs.enriched.where(F.col("split") == "train"), [c for _, _, c in named])
+    redundant = spread.redundant()
+    kept = [i for i, r in enumerate(redundant) if not r]
+    vif = dict(zip(kept, spread.inflation(kept).tolist()))
+    rows = [(attribute, level, redundant[i], vif.get(i)) for i, (attribute, level, _) in enumerate(named)]
+    return spark.createDataFrame(rows, "attribute string, level string, redundant boolean, vif double")
+
+
+def feature_group_importance(spark: SparkSession, data_dir: str, params: MarketParams = DEFAULT_MARKET,
+                             model: ModelParams = DEFAULT_MODEL, least_correlation: float = 0.9) -> DataFrame:
+    """Permutation importance of groups of features that stand in for each other.
+
+    Levels of one attribute are a group, and so are features correlated by
+    ``least_correlation``. All of a group are shuffled together, so that none
+    of them can give away what another one hides.
+    """
+    inputs = ForestInputs(spark, data_dir, params, model)
+    named = _named_features(inputs)
+    columns = [c for _, _, c in named]
+    spread = collinearity.Spread.of(inputs.enriched.where(F.col("split") == "train"), columns)
+    groups = collinearity.linked_groups(spread.correlations(), [None if level is None else attribute for attribute, level, _ in named], least_correlation)
+    number = [g - 1 for g in groups]
+    drops = importance.permutation_importance(
+        inputs.rows("train", columns), columns, inputs.fit(columns).predict, "sales", "geoid", model.seed, model.permutation_repeats, groups=number)
+    found = {r["feature"]: r["importance"] for r in drops.collect()}
+    rows = [(attribute, level, g, groups.count(g), found.get(columns[groups.index(g)])) for (attribute, level, _), g in zip(named, groups)]
+    return spark.createDataFrame(rows, "attribute string, level string, group_no long, members long, importance double")
+
+
 def _eliminate(inputs: ForestInputs) -> DataFrame:
     model = inputs.model
     forests = {}
