@@ -209,16 +209,26 @@ def candidate_edges(docs: DataFrame, text_column: str, words: int, numerator: in
 def _tree_links(docs: DataFrame, id_column: str, text_column: str, members: DataFrame,
                 words: int, numerator: int, denominator: int) -> DataFrame:
     """Edges between linked sets, at most one for each member of a tree."""
+    def rows_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                                          ["tree", "set_id", "near", "shingles"])
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_column(batch.column("text"))
             for a, b in row_chunks(offsets):
-                sets = list(shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words))
-                rows = [(tree, own, near, s.tobytes()) for s, trees, own, near in zip(
-                    sets, *(batch.column(c)[a:b].to_pylist() for c in ("trees", "set_id", "near"))) for tree in trees]
-                for k in range(0, len(rows), 2000):
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
-                        zip(*rows[k:k + 2000]), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["tree", "set_id", "near", "shingles"])
+                rows, size = [], 0
+                for s, trees, own, near in zip(shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], words),
+                                               *(batch.column(c)[a:b].to_pylist() for c in ("trees", "set_id", "near"))):
+                    packed = s.tobytes()
+                    for tree in trees:
+                        rows.append((tree, own, near, packed))
+                        size += len(packed)
+                        if size > 2_000_000:
+                            yield rows_of(rows)
+                            rows, size = [], 0
+                if rows:
+                    yield rows_of(rows)
 
     def search(table: pa.Table) -> pa.Table:
         own = table["set_id"].to_numpy()

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlens.llm.text import extended, fold_number, row_chunks, utf8_column
 
@@ -118,23 +119,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column | st
     text if the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    # a text that is returned isn't sent a second time
+    kept = [c if isinstance(c, str) else None for c in keep]
+    place = kept.index(text) if text in kept and isinstance(docs.schema[text].dataType, StringType) else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
+            column = batch.column(place)
             data, offsets = utf8_column(column)
             letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             found = [shared.value.predict(ngram_vectors(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
                      for a, b in row_chunks(offsets)] if len(names) > 1 else []
             lang, score, close = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(len(column), np.int64),) * 3
             known = letters & (len(names) > 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names[np.where(known, lang, -1)], pa.string()),
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(names[np.where(known, lang, -1)], pa.string()),
                                               pa.array(np.where(known, score, 0.0).astype(float)), pa.array(known & close.astype(bool))],
-                                             schema=pa.schema([*list(batch.schema)[:-1], ("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
+                                             schema=pa.schema([*list(batch.schema)[:len(keep)], ("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
 
-    rows = docs.select(*keep, F.col(text).cast("string").alias("_text"))
-    return rows.mapInArrow(run, extended(rows.drop("_text").schema, "lang_pred string, score double, ambiguous boolean"))
+    rows = docs.select(*keep)
+    sent = rows if place < len(keep) else docs.select(*keep, F.col(text).cast("string").alias("_text"))
+    return sent.mapInArrow(run, extended(rows.schema, "lang_pred string, score double, ambiguous boolean"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
