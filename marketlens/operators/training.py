@@ -81,6 +81,14 @@ def candidate_table(features: DataFrame, training: DataFrame, sales: DataFrame,
     return best.select("geoid", "city", "state", "sales", *[F.col(f"_row.{c}").alias(c) for c in TRAINING_COLUMNS[2:]])
 
 
+def complete_markets(features: DataFrame, presence_flags: DataFrame, params: MarketParams = DEFAULT_MARKET) -> DataFrame:
+    """One row of features for each market that has them all, sold homes or not, by the rules of the training table."""
+    columns = TRAINING_COLUMNS[2:]
+    complete = filled_markets(features, presence_flags, params).where(all_present(*columns))
+    best = complete.groupBy("geoid").agg(F.min(F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).alias("_row"))
+    return best.select("geoid", "_row.*")
+
+
 def target_feature_coverage(target: DataFrame, features: DataFrame) -> DataFrame:
     """Full outer view of the target-feature join on exact (city, state)."""
     markets = features.groupBy("city", "state").agg(F.count_distinct("geoid").alias("_markets"))

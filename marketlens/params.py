@@ -88,6 +88,11 @@ class MarketParams:
     permit_fill: tuple[str, ...] = ("totalpermits", "prodbuilderpermits", "percprodbuilder")
     performer_threshold: int = 20
     snapshot_cutoff: dt.datetime = dt.datetime(2024, 12, 31, 23, 59, 59, 999999)
+    # Years whose sales the yearly forecast predicts; its fits learn from first_fit_year on.
+    forecast_years: tuple[int, ...] = (2022, 2023, 2024, 2025)
+    first_fit_year: int = 2021
+    # The last forecast year isn't over yet, so its sales aren't compared.
+    open_year: int | None = 2025
     # Folder of published model tables; runs load them from there instead of building them from the inputs.
     model_tables: str | None = None
 

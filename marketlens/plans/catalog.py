@@ -76,4 +76,7 @@ JOBS: dict[str, Job] = {
     "feature_redundancy": forest.feature_redundancy,
     "feature_group_importance": forest.feature_group_importance,
     "candidate_market_forecast": forecast.candidate_market_forecast,
+    "comparable_markets": forecast.comparable_markets,
+    "next_year_forecast": forecast.next_year_forecast,
+    "next_year_forecast_errors": forecast.next_year_forecast_errors,
 }

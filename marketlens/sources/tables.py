@@ -85,6 +85,12 @@ class Tables:
             self._frames[name] = read_parquet(self.spark, self.path(name), self.schemas[name])
         return self._frames[name]
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables, with others in place of some."""
+        other = Tables(self.spark, self.data_dir, self.schemas)
+        other._frames = self._frames | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

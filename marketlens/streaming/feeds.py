@@ -23,14 +23,14 @@ from marketlens.params import DEFAULT_MARKET, MarketParams
 from marketlens.sources.schemas import HOME_SALES, PERMITS, PRICE_REPORTS
 
 
-def _stream(spark: SparkSession, schema, feed_dir: str, files_per_batch: int | None) -> DataFrame:
+def stream_files(spark: SparkSession, schema, feed_dir: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_dir)
 
 
-def _run(query_builder, state_dir: str, name: str, once: bool = True):
+def run_stream(query_builder, state_dir: str, name: str, once: bool = True):
     writer = query_builder.option("checkpointLocation", f"{state_dir}/{name}-checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -65,7 +65,7 @@ def sales_target_stream(spark: SparkSession, feed_dir: str, nearby_areas: DataFr
     no watermark, and its state is one count per (city, state). The result
     table holds every group's count; the threshold applies when it is read.
     """
-    feed = _stream(spark, HOME_SALES, feed_dir, files_per_batch)
+    feed = stream_files(spark, HOME_SALES, feed_dir, files_per_batch)
     kept = sales.qualifying_sales(feed, params)
     lookup = alias_lookup(nearby_areas).select(
         F.col("city").alias("_town"), F.col("state").alias("_town_state"), "city_alt")
@@ -73,7 +73,7 @@ def sales_target_stream(spark: SparkSession, feed_dir: str, nearby_areas: DataFr
                        "left").select(F.coalesce("city_alt", "source_city").alias("city"), "state")
     counts = rolled.groupBy("city", "state").agg(F.count(F.lit(1)).alias("sales"))
     table = f"{state_dir}/sales_counts"
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
          state_dir, "sales-target", once)
     return read_sales_target(spark, table, params)
 
@@ -94,11 +94,11 @@ def permit_activity_stream(spark: SparkSession, feed_dir: str, places: DataFrame
     per market.
     """
     geo = features.geo_dimension(places, params)
-    feed = _stream(spark, PERMITS, feed_dir, files_per_batch)
+    feed = stream_files(spark, PERMITS, feed_dir, files_per_batch)
     flagged = features.flag_production_builders(features.qualifying_permits(feed, params), builders)
     counts = features.permit_counts(flagged, geo)
     table = f"{state_dir}/permit_counts"
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
          state_dir, "permit-activity", once)
     return features.with_permit_share(spark.read.parquet(table)).select(
         "geoid", "totalpermits", "prodbuilderpermits", "percprodbuilder")
@@ -119,8 +119,8 @@ def permit_feed_ingest(spark: SparkSession, feed_dir: str, state_dir: str,
         fresh = batch.dropDuplicates(["permit_id"]).join(stored, "permit_id", "left_anti")
         fresh.write.mode("append").parquet(table)
 
-    feed = _stream(spark, PERMITS, feed_dir, files_per_batch)
-    _run(feed.writeStream.foreachBatch(merge), state_dir, "permit-ingest", once)
+    feed = stream_files(spark, PERMITS, feed_dir, files_per_batch)
+    run_stream(feed.writeStream.foreachBatch(merge), state_dir, "permit-ingest", once)
     return _read_or_empty(spark, table, PERMITS)
 
 
@@ -136,12 +136,12 @@ def price_growth_stream(spark: SparkSession, feed_dir: str, state_dir: str,
     so repeated reports, NULL prices and conflicting prices behave as in the
     batch job.
     """
-    feed = _stream(spark, PRICE_REPORTS, feed_dir, files_per_batch)
+    feed = stream_files(spark, PRICE_REPORTS, feed_dir, files_per_batch)
     dated = feed.where(F.col("reportdate").isin(params.price_past_date, params.price_now_date))
     snaps = (dated.select(features.price_geoid(params).alias("geoid"), "reportdate", "medianhomeprice")
              .groupBy("geoid", "reportdate", "medianhomeprice").agg(F.count(F.lit(1)).alias("n")))
     table = f"{state_dir}/price_snapshots"
-    _run(snaps.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
+    run_stream(snaps.writeStream.outputMode("complete").foreachBatch(_overwrite_to(table)),
          state_dir, "price-growth", once)
     return features.price_growth_from_snapshots(spark.read.parquet(table), params)
 
@@ -171,8 +171,8 @@ def sales_current_stream(spark: SparkSession, feed_dir: str, state_dir: str,
         merged = merge_listings(current, batch.select(*HOME_SALES.fieldNames()))
         merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id:010d}")
 
-    feed = _stream(spark, HOME_SALES, feed_dir, files_per_batch)
-    _run(feed.writeStream.foreachBatch(merge), state_dir, "listings", once)
+    feed = stream_files(spark, HOME_SALES, feed_dir, files_per_batch)
+    run_stream(feed.writeStream.foreachBatch(merge), state_dir, "listings", once)
     return _latest_version(spark, versions)
 
 
