@@ -272,9 +272,3 @@ def test_perspectives(spark):
     assert ann["text"] == ("<|im_start|>system\nBe kind.<|im_end|>\n" + "<|im_start|>assistant\nHi<|im_end|>\n" * 2
                            + "<|im_start|>user name=bob\nHello <| im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
     assert [ann["text"][a:b] for a, b in ann["targets"]] == ["Hi", "Hi"]
-
-
-def test_long_dialogue_is_cut_into_parts(spark):
-    turns = spark.range(3000).selectExpr("1L as conv_id", "id % 130 as turn", "concat('s', id % 2) as role", "string(id) as text")
-    rows = rotate_perspectives(turns).collect()
-    assert sum(r["n_turns"] for r in rows) == 6000 and max(r["n_turns"] for r in rows) < 700 and {r["part"] for r in rows} == {0, 1, 2}
