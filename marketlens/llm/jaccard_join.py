@@ -17,6 +17,7 @@ documents is written out as pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -242,6 +243,37 @@ def _tree_links(docs: DataFrame, id_column: str, text_column: str, members: Data
             .groupBy("tree").applyInArrow(search, "a long, b long"))
 
 
+def with_trees(members: DataFrame, numerator: int, denominator: int) -> DataFrame:
+    """Tell for each candidate set in which signature trees it is compared.
+
+    Small neighbourhoods share trees. In a large one, sets are put into bands
+    by size, so that linked sets are in the same or in adjacent bands, and each
+    band is cut into blocks. Every two blocks that may have links get a tree.
+    """
+    def halves(shingles: str, sets: str) -> F.Column:
+        return F.ceil(2 * F.greatest(F.col(shingles) / TREE_SHINGLES, F.col(sets) / 8000))
+
+    # a little wider than the largest ratio of linked sizes, so that rounding loses no pair
+    width = max(1.001 * math.log(denominator / numerator), 0.1)
+    members = members.withColumn("band", F.floor(F.log("size") / width))
+    bands = members.groupBy("near", "band").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets"))
+    groups = bands.groupBy("near").agg(F.sum("shingles").alias("shingles"), F.sum("sets").alias("sets"))
+    large = groups.where(halves("shingles", "sets") > 2).select("near")
+    blocks = bands.join(large, "near").select("near", "band", halves("shingles", "sets").alias("blocks"))
+    around = blocks.select("near", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("to"),
+                           F.struct("band", "blocks").alias("other")).groupBy("near", "to").agg(F.collect_list("other").alias("others"))
+    around = blocks.join(around.withColumnRenamed("to", "band"), ["near", "band"])
+
+    total = groups.agg(F.sum("shingles")).first()[0] or 0
+    own = F.col("band") * (1 << 32) + F.pmod(F.xxhash64("set_id"), "blocks")
+    pairs = F.flatten(F.transform("others", lambda other: F.transform(
+        F.sequence(F.lit(0).cast("long"), other["blocks"] - 1),
+        lambda k: F.xxhash64("near", F.least(other["band"] * (1 << 32) + k, own), F.greatest(other["band"] * (1 << 32) + k, own)))))
+    shared = F.array(F.pmod(F.xxhash64("near"), F.lit(int(total / TREE_SHINGLES * 4) + 1)))
+    return members.join(around, ["near", "band"], "left").select(
+        "doc_id", "set_id", "near", F.when(F.col("blocks").isNotNull(), pairs).otherwise(shared).alias("trees"))
+
+
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                        numerator: int = 80, denominator: int = 100) -> DataFrame:
     """Connected component of every document under shingle similarity.
@@ -265,17 +297,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     near = near.union(near.select("root", "root").distinct())
     members = stored(sets.join(near.withColumnsRenamed({"node": "set_id", "root": "near"}), "set_id"), "candidates")
 
-    groups = members.groupBy("near").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets")).withColumn(
-        "blocks", F.ceil(F.greatest(F.col("shingles") / TREE_SHINGLES, F.col("sets") / 8000)))
-    shingles, count = members.agg(F.sum("size"), F.count("*")).first()
-    trees = int((shingles or 0) / TREE_SHINGLES * 4) + 1
-    # a neighbourhood of one block shares a tree with others; of more, each pair of half-size blocks has a tree
-    block = F.pmod(F.xxhash64("set_id"), 2 * F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), 2 * F.col("blocks") - 1),
-                        lambda k: F.xxhash64("near", F.least(k, block), F.greatest(k, block)))
-    members = members.join(groups.select("near", "blocks"), "near").select(
-        "doc_id", "set_id", "near",
-        F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.pmod(F.xxhash64("near"), F.lit(trees)))).alias("trees"))
+    count = members.count()
+    members = with_trees(members, numerator, denominator)
     if count <= BROADCAST_SETS:
         members = F.broadcast(members)
     roots = connected_components(_tree_links(docs, id_column, text_column, members, words, numerator, denominator))
