@@ -35,7 +35,7 @@ BUCKET_BYTES = 8_000_000
 #: Candidate sets that are broadcast to the texts, about 50 bytes each; beyond it, texts are shuffled to them.
 BROADCAST_SETS = 500_000
 #: Documents of which common passages are learned.
-SAMPLE = 3000
+SAMPLE = 20_000
 #: Shingles that one signature tree holds.
 TREE_SHINGLES = 2_000_000
 
