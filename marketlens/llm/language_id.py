@@ -121,7 +121,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column | st
     shared = docs.sparkSession.sparkContext.broadcast(model)
     # a text that is returned isn't sent a second time
     kept = [c if isinstance(c, str) else None for c in keep]
-    place = kept.index(text) if text in kept and isinstance(docs.schema[text].dataType, StringType) else len(keep)
+    width = len(keep)
+    place = kept.index(text) if text in kept and isinstance(docs.schema[text].dataType, StringType) else width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], dtype=object)
@@ -133,12 +134,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column | st
                      for a, b in row_chunks(offsets)] if len(names) > 1 else []
             lang, score, close = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(len(column), np.int64),) * 3
             known = letters & (len(names) > 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(names[np.where(known, lang, -1)], pa.string()),
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(names[np.where(known, lang, -1)], pa.string()),
                                               pa.array(np.where(known, score, 0.0).astype(float)), pa.array(known & close.astype(bool))],
-                                             schema=pa.schema([*list(batch.schema)[:len(keep)], ("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
+                                             schema=pa.schema([*list(batch.schema)[:width], ("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))
 
     rows = docs.select(*keep)
-    sent = rows if place < len(keep) else docs.select(*keep, F.col(text).cast("string").alias("_text"))
+    sent = rows if place < width else docs.select(*keep, F.col(text).cast("string").alias("_text"))
     return sent.mapInArrow(run, extended(rows.schema, "lang_pred string, score double, ambiguous boolean"))
 
 

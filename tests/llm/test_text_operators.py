@@ -16,6 +16,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe, decontamination, language_id, language_model, personal_data, quality_rules, toxicity
 from marketlens.llm.chat_perspectives import rotate_perspectives
@@ -95,6 +96,14 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, untaught, "doc_id").collect()} == {"und"}
 
 
+def test_language_keeps_computed_columns(spark):
+    docs = spark.createDataFrame([(1, "the house by the sea", "en"), (2, "das Haus am Meer", "de")], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs)
+    found = language_id.identify_languages(docs, model, "doc_id", (F.col("doc_id") == 1).alias("first"), "text").collect()
+    assert {(r["doc_id"], r["first"], r["text"], r["lang_pred"]) for r in found} == {
+        (1, True, "the house by the sea", "en"), (2, False, "das Haus am Meer", "de")}
+
+
 def test_toxic_words_are_learned_and_placed(spark):
     draw = random.Random(3)
     vocabulary = ["".join(draw.choices("aeiourstln", k=6)) for _ in range(500)]
