@@ -109,11 +109,9 @@ class ModelParams:
     max_bins: int = 64
     min_instances_per_node: int = 1
     permutation_repeats: int = 10
-    # the forest is fitted as this many concurrent sub-forests
-    forest_parts: int = 8
-    # split-statistics memory (MB) shared by concurrent tree fits; None takes an
-    # eighth of the JVM heap the session names. Grouping nodes differently does
-    # not change a tree that tries every feature, only how many passes it takes.
+    # memory (MB) shared by the tasks that grow trees; None takes an eighth of
+    # the JVM heap the session names. It does not change a tree, only how early
+    # its rows are dealt out to tasks that finish its parts.
     fit_memory_mb: int | None = None
     extra: dict = field(default_factory=dict)
 
