@@ -7,7 +7,9 @@ ranges of ``h``, ordered inside each, and each row takes the next row's values;
 the last of a range takes those of the next range's first. That is one random
 cycle through all rows, whatever the number of ranges. Every
 (row, repeat, feature) copy is scored in one pass and reduced by
-(repeat, feature), so only p numbers per repeat reach the driver. Features that
+(repeat, feature), so only p numbers per repeat reach the driver. A forest
+needs no such copies: it tells how its error grows with each shuffled feature,
+since most features play no part in the score of a row. Features that
 stand in for each other can be shuffled together, as a group.
 """
 
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import seeded_hash32
+from marketlens.operators.forest import FittedForest
 from marketlens.operators.linear import regression_metrics
 from marketlens.operators.stats import variance
+from marketlens.session import materialize
 
 # Scores rows carrying an ``xs`` feature array; returns them with ``prediction``.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -74,6 +78,32 @@ def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Pr
     """
     features = list(features)
     groups = list(range(len(features)) if groups is None else groups)
+    names = F.create_map(*[F.lit(x) for g in sorted(set(groups)) for x in (g, features[groups.index(g)])])
+    if isinstance(predict, FittedForest):
+        drops = _forest_drops(rows, predict, groups, label, key, seed, repeats, range_rows)
+    else:
+        drops = _drops(rows, predict, groups, label, key, seed, repeats, range_rows)
+    out = drops.groupBy("j").agg(F.avg("drop").alias("_mean"), F.stddev_pop("drop").alias("_std"),
+                                 F.count(F.lit(1)).alias("repeats"))
+    snapped = F.when(F.abs(F.col("_mean")) < SNAP, F.lit(0.0)).otherwise(F.col("_mean"))
+    return out.select(names[F.col("j")].alias("feature"), snapped.alias("importance"),
+                      F.col("_std").alias("importance_std"), "repeats")
+
+
+def _forest_drops(rows: DataFrame, fitted: FittedForest, groups: list[int], label: str, key: str,
+                  seed: int, repeats: int, range_rows: int) -> DataFrame:
+    """(r, j, drop): how much R squared falls in each repeat and group of features."""
+    base = rows.select(key, F.col(label).cast("double").alias("_y"), fitted.coded().alias("xs"))
+    donors = _donors(base, key, seed, repeats, range_rows)
+    more = fitted.shuffled_errors(materialize(base.join(donors, key).select("r", "_y", "xs", "_ds")), groups)
+    sst = base.agg((variance(F.col("_y")) * F.count(F.lit(1))).alias("sst"))
+    return (more.where(F.col("j").isin(*set(groups))).crossJoin(sst)
+            .select("r", "j", F.when(F.col("sst") > 0, F.col("more") / F.col("sst")).alias("drop")))
+
+
+def _drops(rows: DataFrame, predict: Predictor, groups: list[int], label: str, key: str,
+           seed: int, repeats: int, range_rows: int) -> DataFrame:
+    """The same for any model, by scoring a copy of each row for each repeat and group."""
     group_of = F.lit(groups)
     base = rows.select(key, F.col(label).cast("double").alias("_y"), "xs")
     donors = _donors(base, key, seed, repeats, range_rows)
@@ -94,15 +124,9 @@ def permutation_importance(rows: DataFrame, features: Sequence[str], predict: Pr
     r2 = F.when(F.col("sst") > 0, F.lit(1.0) - F.col("sse") / F.col("sst"))
     # per_run holds (repeats x features + 1) rows, so one window over it is bounded
     base_r2 = F.max(F.when(F.col("j") == -1, r2)).over(Window.partitionBy())
-    drops = (per_run.select("r", "j", r2.alias("r2"), base_r2.alias("_base"))
-             .where(F.col("j") >= 0)
-             .select("j", (F.col("_base") - F.col("r2")).alias("drop")))
-    names = F.create_map(*[F.lit(x) for g in sorted(set(groups)) for x in (g, features[groups.index(g)])])
-    out = drops.groupBy("j").agg(F.avg("drop").alias("_mean"), F.stddev_pop("drop").alias("_std"),
-                                 F.count(F.lit(1)).alias("repeats"))
-    snapped = F.when(F.abs(F.col("_mean")) < SNAP, F.lit(0.0)).otherwise(F.col("_mean"))
-    return out.select(names[F.col("j")].alias("feature"), snapped.alias("importance"),
-                      F.col("_std").alias("importance_std"), "repeats")
+    return (per_run.select("r", "j", r2.alias("r2"), base_r2.alias("_base"))
+            .where(F.col("j") >= 0)
+            .select("r", "j", (F.col("_base") - F.col("r2")).alias("drop")))
 
 
 def importance_ranking(importances: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, params: MarketPar
     inputs = ForestInputs(spark, data_dir, params, model)
     fitted = inputs.fit()
     return importance.permutation_importance(
-        inputs.rows("train"), inputs.features, fitted.predict, "sales", "geoid",
+        inputs.rows("train"), inputs.features, fitted, "sales", "geoid",
         model.seed, model.permutation_repeats)
 
 
@@ -173,7 +173,7 @@ def feature_group_importance(spark: SparkSession, data_dir: str, params: MarketP
     groups = collinearity.linked_groups(spread.correlations(), [None if level is None else attribute for attribute, level, _ in named], least_correlation)
     number = [g - 1 for g in groups]
     drops = importance.permutation_importance(
-        inputs.rows("train", columns), columns, inputs.fit(columns).predict, "sales", "geoid", model.seed, model.permutation_repeats, groups=number)
+        inputs.rows("train", columns), columns, inputs.fit(columns), "sales", "geoid", model.seed, model.permutation_repeats, groups=number)
     found = {r["feature"]: r["importance"] for r in drops.collect()}
     rows = [(attribute, level, g, groups.count(g), found.get(columns[groups.index(g)])) for (attribute, level, _), g in zip(named, groups)]
     return spark.createDataFrame(rows, "attribute string, level string, group_no long, members long, importance double")
@@ -181,16 +181,12 @@ def feature_group_importance(spark: SparkSession, data_dir: str, params: MarketP
 
 def _eliminate(inputs: ForestInputs) -> DataFrame:
     model = inputs.model
-    forests = {}
 
-    def fit(rows: DataFrame, features: list[str]):
-        fitted = forest.fit_forest(rows, features, "sales", model, leave_out=True)
-        forests.clear()
-        forests[fitted.predict] = fitted
-        return fitted.predict
+    def fit(rows: DataFrame, features: list[str]) -> forest.FittedForest:
+        return forest.fit_forest(rows, features, "sales", model, leave_out=True)
 
-    def oob(predict, rows: DataFrame) -> float | None:
-        return forest.oob_score(forests[predict], rows).first()["oob_r2"]
+    def oob(fitted: forest.FittedForest, rows: DataFrame) -> float | None:
+        return forest.oob_score(fitted, rows).first()["oob_r2"]
 
     return importance.backward_elimination(
         inputs.spark, inputs.features, lambda features: inputs.rows("train", features), fit, oob,

@@ -139,6 +139,24 @@ def test_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     assert found[0] == found[1]
 
 
+def test_trees_are_the_same_in_parts_and_tell_importance_without_copies(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"k{i}", float(round(9 * x[0] + 4 * x[1] * x[2])), *map(float, x)) for i, x in enumerate(rng.normal(size=(400, 4)))]
+    df = spark.createDataFrame(rows, "geoid string, sales double, a double, b double, c double, d double")
+    names = ["a", "b", "c", "d"]
+    prepared, params = forest.prepare(df, names), ModelParams(num_trees=10)
+    whole = forest.fit_forest(prepared, names, "sales", params)
+    parts = forest.fit_forest(prepared, names, "sales", params, group_rows=60)
+    assert whole.trees == parts.trees and whole.num_nodes > 10 * 200
+    scores = [{r.geoid: r.prediction for r in f.predict(prepared).collect()} for f in (whole, parts)]
+    assert scores[0] == scores[1] and len(scores[0]) == 400
+    for groups in (None, [0, 1, 1, 3]):
+        short, copies = ({r.feature: (r.importance, r.importance_std) for r in importance.permutation_importance(
+            prepared, names, p, repeats=3, groups=groups).collect()} for p in (whole, whole.predict))
+        assert short.keys() == copies.keys()
+        assert all(short[k] == pytest.approx(copies[k], abs=1e-9) for k in copies)
+
+
 def test_elimination_goes_on_until_nothing_is_dropped(spark):
     names = [f"f{i:02d}" for i in range(13)]
     rng = np.random.default_rng(1)
