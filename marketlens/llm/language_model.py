@@ -30,24 +30,37 @@ END = np.uint64(0x5DEECE66D1234567)
 #: Weights of the single-word probability in that of pairs, and of the latter in that of triples, in observations.
 PRIOR, PAIR_PRIOR = 20.0, 5.0
 #: Bytes of text in a block; distinct pairs in a bucket.
-BLOCK_BYTES, BUCKET_PAIRS = 12_000_000, 500_000
+BLOCK_BYTES, BUCKET_PAIRS = 8_000_000, 500_000
+#: Bytes that go to Python at once. Texts of a little less than a block make one block.
+BATCH_BYTES = 7_500_000
 #: Words with a larger share of all words than this have their successors dealt to many buckets.
 COMMON = 1 / 2000
+#: Lowest bits of a context's hash that aren't used; the others tell contexts apart.
+CONTEXT_CUT = 8
 
 
 _ZSTD = pa.Codec("zstd")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, compressed byte by byte: their first bytes, then their second ones, and so on."""
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def _pack(values: np.ndarray, width: int = 4) -> bytes:
+    """Whole numbers of ``width`` bytes, compressed byte by byte: their first bytes, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
     return len(values).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _unpack(data: bytes, width: int = 4) -> np.ndarray:
     count = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(_ZSTD.decompress(data[8:], 4 * count, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(_ZSTD.decompress(data[8:], width * count, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(f"<u{width}").ravel().astype(np.int64 if width < 8 else np.uint64)
+
+
+def _pack_rising(hashes: np.ndarray) -> bytes:
+    """Ascending hashes, as their differences."""
+    return _pack(np.diff(hashes, prepend=np.uint64(0)) >> np.uint64(CONTEXT_CUT), 8)
+
+
+def _unpack_rising(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, 8), dtype=np.uint64) << np.uint64(CONTEXT_CUT)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -92,24 +105,38 @@ def _common_words(blocks: DataFrame, total: int) -> np.ndarray:
     return np.array([r[0] for r in votes.where(F.col("in") > total / 4).collect()], np.int64).view(np.uint64)
 
 
+def _distinct(one: np.ndarray, two: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two numbers, each pair as one number, and the place of every pair among them."""
+    found, place = np.unique(one.astype(np.int64) * width + two, return_inverse=True)
+    return found, place.astype(np.int32)
+
+
 class Pairs:
     """The distinct pairs of neighbouring words in a block, in the order of their buckets."""
 
     def __init__(self, batch: pa.RecordBatch, row: int, common: np.ndarray, buckets: int):
-        words, ids = _array(batch, "vocabulary", row, np.uint64), _unpack(batch.column("ids")[row].as_py())
+        words = _array(batch, "vocabulary", row, np.uint64)
         self.sizes = _array(batch, "sizes", row, np.int64)
         self.held = np.unpackbits(_array(batch, "held", row, np.uint8))[:len(self.sizes)].astype(bool)
-        self.ids = ids
-        self.before = np.concatenate([np.flatnonzero(words == END), ids[:-1]])
-        pairs, self.place = np.unique(self.before.astype(np.int64) * len(words) + ids, return_inverse=True)
-        first, second = words[pairs // len(words)], words[pairs % len(words)]
-        self._deal(first, second, np.isin(first, common), buckets)
+        self.ids = _unpack(batch.column("ids")[row].as_py()).astype(np.int32)
+        self.before = np.concatenate([np.flatnonzero(words == END).astype(np.int32), self.ids[:-1]])
+        self._ask(words, common, buckets)
+
+    def _ask(self, words: np.ndarray, common: np.ndarray, buckets: int) -> None:
+        pairs, self.place = _distinct(self.before, self.ids, len(words))
+        first = words[pairs // len(words)]
+        self._deal(first, words[pairs % len(words)], np.isin(first, common), buckets)
 
     def _deal(self, first: np.ndarray, second: np.ndarray, common: np.ndarray, buckets: int) -> None:
+        first = first >> np.uint64(CONTEXT_CUT) << np.uint64(CONTEXT_CUT)
         # a common context has too many successors for one bucket
-        deal = np.where(common, mix(first ^ (second >> np.uint64(50))), mix(first))
+        deal = first.copy()
+        deal[common] = mix(first[common] ^ (second[common] >> np.uint64(50)))
         bucket = _bucket(deal, buckets)
-        self.order = np.lexsort((first, bucket))
+        order = np.argsort(first, kind="stable")
+        # small numbers are sorted in one pass
+        order = order[np.argsort(bucket[order].astype(np.uint16 if buckets <= 1 << 16 else np.int64), kind="stable")]
+        self.order = order.astype(np.int32)
         self.bucket, self.first = bucket[self.order], first[self.order]
         self.second = second[self.order] >> np.uint64(64 - SUCCESSOR_BITS)
 
@@ -127,15 +154,12 @@ class Pairs:
 class Triples(Pairs):
     """The distinct triples of neighbouring words in a block, as pairs of a context and a word."""
 
-    def __init__(self, batch: pa.RecordBatch, row: int, common: np.ndarray, buckets: int):
-        super().__init__(batch, row, common, buckets)
-        words = _array(batch, "vocabulary", row, np.uint64)
-        start = np.cumsum(self.sizes) - self.sizes
+    def _ask(self, words: np.ndarray, common: np.ndarray, buckets: int) -> None:
         earlier = np.append(self.before[:1], self.before[:-1])
-        earlier[start] = self.before[0]  # before a text there are only ends
-        contexts, context = np.unique(earlier.astype(np.int64) * len(words) + self.before, return_inverse=True)
-        triples, self.place = np.unique(context * len(words) + self.ids, return_inverse=True)
-        context, own = triples // len(words), words[triples % len(words)]
+        earlier[np.cumsum(self.sizes) - self.sizes] = self.before[0]  # before a text there are only ends
+        contexts, context = _distinct(earlier, self.before, len(words))
+        triples, self.place = _distinct(context, self.ids, len(words))
+        context, own = (triples // len(words)).astype(np.int32), words[triples % len(words)]
         one, two = words[contexts // len(words)], words[contexts % len(words)]
         # a pair is only common if both its words are
         self._deal(mix(one ^ mix(two))[context], own, (np.isin(one, common) & np.isin(two, common))[context], buckets)
@@ -154,12 +178,12 @@ def _answers(blocks: DataFrame, frequent: np.ndarray, buckets: int, kind: type[P
                 for a, b in zip(cut.tolist(), [*cut[1:].tolist(), len(pairs.bucket)]):
                     new = np.flatnonzero(np.append(True, pairs.first[a + 1:b] != pairs.first[a:b - 1]))
                     runs = np.diff(np.append(new, b - a)).astype(np.int32)
-                    parts.append((int(pairs.bucket[a]), own, pairs.first[a:b][new].tobytes(), _pack(runs), second[a:b].tobytes(), _pack(counts[a:b])))
+                    parts.append((int(pairs.bucket[a]), own, _pack_rising(pairs.first[a:b][new]), _pack(runs), second[a:b].tobytes(), _pack(counts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), (pa.int64(),) * 2 + (pa.binary(),) * 4)],
                                                  ["bucket", "block", "words", "runs", "successors", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
+        words = np.concatenate([_unpack_rising(x) for x in table["words"].to_pylist()])
         runs, asked = np.concatenate([_unpack(x) for x in table["runs"].to_pylist()]), [_unpack(x) for x in table["counts"].to_pylist()]
         counts = np.concatenate(asked)
         successors = np.zeros((len(counts), 8), np.uint8)
@@ -218,6 +242,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", key: str = "doc_id"
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     blocks = stored(_blocks(rows), "blocks")
     learned, asked = blocks.agg(F.sum("n_learned"), F.sum("n_pairs")).first()
     learned, buckets = learned or 0, (asked or 0) // BUCKET_PAIRS + 1
@@ -228,33 +253,41 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", key: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                pairs = Pairs(batch, row, frequent, buckets)
-                triples = Triples(batch, row, frequent, buckets)
                 answers = [[x["codes"] for x in sorted(batch.column(c)[row].as_py(), key=lambda x: x["bucket"])]
                            for c in ("word_answers", "pair_answers", "triple_answers")]
                 words = _array(batch, "vocabulary", row, np.uint64)
                 counts = np.empty(len(words), np.int64)
                 counts[np.argsort(words)] = np.frombuffer(b"".join(answers[0]), np.int64)
-                twos, threes = (x.spread(a) for x, a in ((pairs, answers[1]), (triples, answers[2])))
+                twos = Pairs(batch, row, frequent, buckets).spread(answers[1])
+                pairs = Triples(batch, row, frequent, buckets)
+                threes = pairs.spread(answers[2])
                 single = (counts + 0.5) / (learned + 0.5 * (seen + 1))
                 start = np.cumsum(pairs.sizes) - pairs.sizes
                 # how often the two words before each word were seen together
                 context = np.append(0, twos[:-1])
                 context[start] = counts[pairs.before[0]]
-                own = (twos + PRIOR * single[pairs.ids]) / (counts[pairs.before] + PRIOR)
-                own = (threes + PAIR_PRIOR * own) / (context + PAIR_PRIOR)
+                # in place, as these are as long as the texts
+                own = PRIOR * single[pairs.ids]
+                own += twos
+                own /= counts[pairs.before] + PRIOR
+                own *= PAIR_PRIOR
+                own += threes
+                context += PAIR_PRIOR
+                own /= context
+                np.log10(own, out=own)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_ids")[row].values, pa.array(pairs.held), pa.array(pairs.sizes),
                      pa.array(np.add.reduceat((counts > 0)[pairs.ids].astype(np.int64), start)), pa.array(np.full(len(start), learned)),
-                     pa.array(np.add.reduceat(np.log10(single)[pairs.ids], start)), pa.array(np.add.reduceat(np.log10(own), start))],
+                     pa.array(np.add.reduceat(np.log10(single)[pairs.ids], start)), pa.array(np.add.reduceat(own, start))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     def gathered(answers: DataFrame, name: str) -> DataFrame:
         return answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "codes")).alias(name))
 
-    joined = (blocks.select("block", "doc_ids", "held", "sizes", "vocabulary", "ids")
-              .join(gathered(words, "word_answers"), "block").join(gathered(_answers(blocks, frequent, buckets, Pairs), "pair_answers"), "block")
-              .join(gathered(_answers(blocks, frequent, buckets, Triples), "triple_answers"), "block"))
+    # stored one after the other, so that only one kind is shuffled at a time
+    twos, threes = (stored(_answers(blocks, frequent, buckets, kind), name) for kind, name in ((Pairs, "pairs"), (Triples, "triples")))
+    joined = (blocks.select("block", "doc_ids", "held", "sizes", "vocabulary", "ids").join(gathered(words, "word_answers"), "block")
+              .join(gathered(twos, "pair_answers"), "block").join(gathered(threes, "triple_answers"), "block"))
     return joined.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -33,11 +33,11 @@ class EliasFano:
         self.bits = min(self.bits, 56)
         low = values & np.uint64((1 << self.bits) - 1)
         packed = np.zeros(n * self.bits // 8 + 16, np.uint8)
-        place = np.arange(n, dtype=np.int64) * self.bits
-        flat = np.zeros(len(packed) * 8, bool) if self.bits else None
-        for k in range(self.bits):
-            flat[place + k] = (low >> np.uint64(k)) & np.uint64(1)
-        self.low = mapped(np.packbits(flat, bitorder="little") if self.bits else packed)
+        if self.bits:
+            flat = np.unpackbits(low.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :self.bits]
+            tight = np.packbits(flat, bitorder="little")
+            packed[:len(tight)] = tight
+        self.low = mapped(packed)
         high = (values >> np.uint64(self.bits)).astype(np.int64)
         # a 1 for every number and a 0 behind each value of the high bits
         unary = np.zeros(n + (int(high[-1]) if n else 0) + 65, bool)

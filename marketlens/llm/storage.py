@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Lets Spark delete the shuffle files of a job when it ends, not when the driver next collects its garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -33,8 +37,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write the rows as Parquet and read them back.
 
     This cuts the lineage: later stages start from files that outlive any
-    executor, and nothing upstream is computed twice.
+    executor, and nothing upstream is computed twice. What was shuffled for them
+    is deleted at once, so a job of many steps needs the disk of one step.
     """
-    path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_path(spark, purpose), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
