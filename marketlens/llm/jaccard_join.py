@@ -12,13 +12,16 @@ documents is written out as pairs:
 3. Each candidate neighbourhood is searched with signature trees
    (``signature_tree``), which compare the sets themselves. Neighbourhoods
    that are too large for a task are cut into blocks, each pair of which is
-   searched by a task of its own.
+   searched by a task of its own. As this sends a set several times, the
+   trees are dealt out to as many rounds as keep each one's disk in
+   proportion to the texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,10 @@ BUCKET_BYTES = 8_000_000
 BROADCAST_SETS = 500_000
 #: Documents of which common passages are learned.
 SAMPLE = 20_000
+#: Part hashes that a task gathers before it sorts and sends them.
+PACKED_KEYS = 500_000
 #: Shingles that one signature tree holds.
-TREE_SHINGLES = 2_000_000
+TREE_SHINGLES = 1_000_000
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -53,8 +58,9 @@ class Parts:
     value. Sets are grouped in classes by size; a set that may link with
     larger ones of the next class takes part there too.
 
-    Shingles in ``common`` don't count towards parts. Without them two sets
-    differ in no more tokens than with them, so this loses no link.
+    More parts are equal than that takes, so each set leaves some out. These are
+    the parts with the fewest shingles that aren't in ``common``, as they tell
+    least. Equal parts have equal numbers of them, so this loses no link.
     """
 
     def __init__(self, numerator: int, denominator: int, common: np.ndarray):
@@ -81,9 +87,11 @@ class Parts:
         size = len(shingles)
         own = self._class(size)
         self._class(self.edges[own + 1])
+        rare = np.ones(size, np.int64)
         if len(self.common):
             near = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
-            shingles = shingles[self.common[near] != shingles]
+            rare = (self.common[near] != shingles).astype(np.int64)
+        worth = np.concatenate([[0], np.cumsum((rare << 32) + 1)])
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
         found = []
         for group in (own, own + 1):
@@ -92,11 +100,11 @@ class Parts:
             cuts, spare = self._cut(group)
             at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
             key = mix((total[at[1:]] - total[at[:-1]]) ^ mix(np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(group << 40)))
-            # Small parts are often equal by chance. More than ``spare`` parts are equal in linked sets,
-            # so all parts up to a size can go, in both sets, if there are no more of them than that.
-            sizes = np.diff(at)
-            least = np.sort(sizes)[spare]
-            found.append(key[sizes >= least])
+            # Parts of few rare shingles, or few at all, are often equal in other sets. More than ``spare`` parts are
+            # equal in linked sets, so all parts up to a worth can go, in both sets, if there are no more of them than that.
+            part = worth[at[1:]] - worth[at[:-1]]
+            least = np.sort(part)[spare]
+            found.append(key[part >= least])
         return np.concatenate(found)
 
 
@@ -144,7 +152,7 @@ def common_shingles(docs: DataFrame, id_column: str, text_column: str, words: in
 
     drawn = docs.where(F.pmod(F.xxhash64(F.lit("sample"), id_column), F.lit(1_000_000)) < share * 1_000_000)
     rows = drawn.select(F.col(text_column).cast("string")).mapInArrow(run, "shingle long, set_id long").distinct()
-    found = rows.groupBy("shingle").count().where("count >= 5").select("shingle").toArrow()
+    found = stored(rows.groupBy("shingle").count().where("count >= 5").select("shingle"), "common").toArrow()
     return np.sort(found["shingle"].to_numpy().view(np.uint64))
 
 
@@ -190,7 +198,7 @@ def candidate_edges(docs: DataFrame, text_column: str, words: int, numerator: in
                         ids.append(own)
                         keys.append(parts.keys(s))
                         waiting += len(keys[-1])
-                if waiting > 2_000_000:
+                if waiting > PACKED_KEYS:
                     yield flush()
                     waiting = 0
         if keys:
@@ -271,7 +279,21 @@ def with_trees(members: DataFrame, numerator: int, denominator: int) -> DataFram
         lambda k: F.xxhash64("near", F.least(other["band"] * (1 << 32) + k, own), F.greatest(other["band"] * (1 << 32) + k, own)))))
     shared = F.array(F.pmod(F.xxhash64("near"), F.lit(int(total / TREE_SHINGLES * 4) + 1)))
     return members.join(around, ["near", "band"], "left").select(
-        "doc_id", "set_id", "near", F.when(F.col("blocks").isNotNull(), pairs).otherwise(shared).alias("trees"))
+        "doc_id", "set_id", "near", "size", F.when(F.col("blocks").isNotNull(), pairs).otherwise(shared).alias("trees"))
+
+
+def _links_in_rounds(docs: DataFrame, id_column: str, text_column: str, members: DataFrame, shingles: int,
+                     words: int, numerator: int, denominator: int) -> DataFrame:
+    """Edges of all trees; each round sends about half as many shingles as all texts have, or less."""
+    sent = members.agg(F.coalesce(F.sum(F.col("size") * F.size("trees")), F.lit(0))).first()[0]
+    rounds = max(1, math.ceil(2 * sent / max(shingles, TREE_SHINGLES)))
+    found = []
+    for k in range(rounds):
+        part = members.withColumn("trees", F.expr(f"filter(trees, t -> pmod(xxhash64(t), {rounds}) = {k})")).where("size(trees) > 0")
+        if part.count() <= BROADCAST_SETS:
+            part = F.broadcast(part)
+        found.append(stored(_tree_links(docs, id_column, text_column, part, words, numerator, denominator), "links"))
+    return reduce(DataFrame.union, found)
 
 
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
@@ -297,11 +319,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     near = near.union(near.select("root", "root").distinct())
     members = stored(sets.join(near.withColumnsRenamed({"node": "set_id", "root": "near"}), "set_id"), "candidates")
 
-    count = members.count()
-    members = with_trees(members, numerator, denominator)
-    if count <= BROADCAST_SETS:
-        members = F.broadcast(members)
-    roots = connected_components(_tree_links(docs, id_column, text_column, members, words, numerator, denominator))
+    members = stored(with_trees(members, numerator, denominator), "trees")
+    roots = connected_components(_links_in_rounds(docs, id_column, text_column, members, total, words, numerator, denominator))
 
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))

@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from marketlens.llm.jaccard_join import jaccard_components
+from marketlens.llm import jaccard_join
+from marketlens.llm.jaccard_join import Parts, jaccard_components
 from marketlens.llm.signature_tree import SignatureTree
 
 
@@ -61,6 +62,31 @@ def test_large_neighbourhood_is_cut_into_blocks(spark, monkeypatch):
     assert found == brute_force(rows, 3, 90, 100)
 
 
+def test_blocks_are_compared_in_rounds(spark, monkeypatch):
+    """No round sends all the trees, and none is left out."""
+    sent, run = [], jaccard_join._tree_links
+    monkeypatch.setattr(jaccard_join, "TREE_SHINGLES", 1000)
+
+    def seen(docs, id_column, text_column, members, *limits):
+        sent.append(sum(r["size"] * len(r["trees"]) for r in members.collect()))
+        return run(docs, id_column, text_column, members, *limits)
+
+    monkeypatch.setattr(jaccard_join, "_tree_links", seen)
+    rows = [r for r in made_up_rows() if r[1] and len(r[1].split()) > 80]
+    found = {tuple(r) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows, 5, 80, 100)
+    assert len(sent) > 2 and max(sent) < sum(sent) / 2
+
+
+def test_sets_with_different_common_passages_share_no_part():
+    """Where nothing but common shingles is left in a part, they still tell it apart from others."""
+    draw = np.random.default_rng(6)
+    one, two = (np.sort(draw.integers(0, 2**63, 200, dtype=np.uint64) * np.uint64(2)) for _ in range(2))
+    parts = Parts(80, 100, np.sort(np.concatenate([one, two])))
+    assert not len(np.intersect1d(parts.keys(one), parts.keys(two)))
+    assert len(np.intersect1d(parts.keys(one), parts.keys(one[:-10])))
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
