@@ -11,8 +11,10 @@ from math import factorial
 
 import numpy as np
 
-#: Nodes of fewer rows are split by sorting them instead of by histograms; the splits are the same.
+#: Nodes of fewer rows are split by sorting them instead of by histograms; the splits are the same. At most 64.
 FEW_ROWS = 48
+#: Feature values of small nodes that are sorted at once.
+TOGETHER = 200_000
 _POISSON = np.cumsum([np.exp(-1) / factorial(k) for k in range(16)])
 
 
@@ -62,53 +64,77 @@ def histogram(codes: np.ndarray, weight: np.ndarray, y: np.ndarray, bins: int) -
     return np.stack([np.bincount(at, np.repeat(v, count), count * bins).reshape(count, bins) for v in (weight, weight * y)])
 
 
-def _best(n: np.ndarray, s: np.ndarray, total_n: float, total_s: float, allowed: np.ndarray) -> int:
-    """Where the squared error falls most, given weights and sums left of each place; -1 if nowhere."""
+def _best(n: np.ndarray, s: np.ndarray, total_n: np.ndarray, total_s: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """For each node, where the squared error falls most, given weights and sums left of each place; -1 if nowhere.
+
+    Nodes lie along the first axis, features and places along the others.
+    """
+    whole, total_n, total_s = total_s * total_s / total_n, total_n[:, None, None], total_s[:, None, None]
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(allowed, s * s / n + (total_s - s) ** 2 / (total_n - n), -1.0)
-    best, whole = int(gain.argmax()), total_s * total_s / total_n
-    return best if gain.flat[best] > whole * (1 + 1e-12) else -1
+        gain = np.where(allowed, s * s / n + (total_s - s) ** 2 / (total_n - n), -1.0).reshape(len(n), -1)
+    best = gain.argmax(axis=1)
+    return np.where(gain[np.arange(len(gain)), best] > whole * (1 + 1e-12), best, -1)
 
 
 def best_split(tally: np.ndarray, least: int) -> tuple[int, int] | None:
     """Feature and cut of the best split of a histogram, if any lowers the error."""
-    n, s = tally.cumsum(axis=2)
-    total = n[0, -1]
-    best = _best(n, s, total, s[0, -1], (n >= least) & (total - n >= least))
-    return None if best < 0 else divmod(best, n.shape[1])
-
-
-def _split_few(codes: np.ndarray, weight: np.ndarray, y: np.ndarray, least: int) -> tuple[int, int] | None:
-    columns = codes.T
-    order = columns.argsort(axis=1, kind="stable")
-    ranked = np.take_along_axis(columns, order, axis=1)
-    n, s = weight[order].cumsum(axis=1), (weight * y)[order].cumsum(axis=1)
-    total, left = n[0, -1], n[:, :-1]
-    best = _best(left, s[:, :-1], total, s[0, -1], (ranked[:, 1:] > ranked[:, :-1]) & (left >= least) & (total - left >= least))
-    if best < 0:
-        return None
-    feature, place = divmod(best, left.shape[1])
-    return feature, int(ranked[feature, place])
+    n, s = tally.cumsum(axis=2)[:, None]
+    total = n[:, 0, -1]
+    best = int(_best(n, s, total, s[:, 0, -1], (n >= least) & (total[:, None, None] - n >= least))[0])
+    return None if best < 0 else divmod(best, n.shape[2])
+
+
+def _split_few(codes: np.ndarray, weight: np.ndarray, y: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature (-1 if none) and cut of the best split of each of many nodes with equally many rows."""
+    nodes, rows = weight.shape
+    # a bin and the place of its row in one number, so that sorting keeps equal bins in order
+    ranked = codes.transpose(0, 2, 1).astype(np.int32) << 6 | np.arange(rows, dtype=np.int32)
+    ranked.sort(axis=2)
+    order = (ranked & 63) + (np.arange(nodes) * rows)[:, None, None]
+    ranked >>= 6
+    n, s = weight.ravel()[order].cumsum(axis=2), (weight * y).ravel()[order].cumsum(axis=2)
+    total, left = n[:, 0, -1], n[:, :, :-1]
+    allowed = (ranked[:, :, 1:] > ranked[:, :, :-1]) & (left >= least) & (total[:, None, None] - left >= least)
+    best = _best(left, s[:, :, :-1], total, s[:, 0, -1], allowed)
+    feature, place = np.divmod(best, rows - 1)
+    return np.where(best < 0, -1, feature), np.where(best < 0, 0, ranked[np.arange(nodes), feature, place])
 
 
 def grow(codes: np.ndarray, weight: np.ndarray, y: np.ndarray, bins: int, max_depth: int, least: int) -> Tree:
-    """Split until a node's rows agree, can't be told apart or are too few, or the depth is reached."""
-    weight = weight.astype(np.float64)
-    queue, nodes = [(np.arange(len(y)), 0)], []
-    for at, (rows, depth) in enumerate(queue):
-        w, target = weight[rows], y[rows]
-        value, split = float((w * target).sum() / w.sum()), None
-        if depth < max_depth and len(rows) > 1 and target.min() < target.max():
-            part = codes[rows]
-            split = _split_few(part, w, target, least) if len(rows) < FEW_ROWS else best_split(histogram(part, w, target, bins), least)
-        if split is None:
-            nodes.append((-1, 0, -1, value))
-        else:
-            below = part[:, split[0]] <= split[1]
-            nodes.append((*split, len(queue), value))
-            queue += [(rows[below], depth + 1), (rows[~below], depth + 1)]
-        queue[at] = None
-    return Tree.of(*zip(*nodes))
+    """Split until a node's rows agree, can't be told apart or are too few, or the depth is reached.
+
+    A tree has about as many nodes as rows, most of them small, so small nodes
+    of one level and size are split together.
+    """
+    weight, width = weight.astype(np.float64), codes.shape[1]
+    rows, sizes, levels, count = np.arange(len(y)), np.array([len(y)]), [], 0
+    for depth in range(max_depth + 1):
+        starts = np.cumsum(sizes) - sizes
+        feature, cut, value = np.full(len(sizes), -1), np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            together = max(1, TOGETHER // (size * width)) if size < FEW_ROWS else 1
+            for nodes in (same[k:k + together] for k in range(0, len(same), together)):
+                at = rows[starts[nodes][:, None] + np.arange(size)]
+                w, target = weight[at], y[at]
+                value[nodes] = (w * target).sum(axis=1) / w.sum(axis=1)
+                mixed = np.flatnonzero(target.min(axis=1) < target.max(axis=1))
+                if depth == max_depth or not len(mixed):
+                    continue
+                if size < FEW_ROWS:
+                    feature[nodes[mixed]], cut[nodes[mixed]] = _split_few(codes[at[mixed]], w[mixed], target[mixed], least)
+                elif split := best_split(histogram(codes[at[0]], w[0], target[0], bins), least):
+                    feature[nodes], cut[nodes] = split
+        inner = feature >= 0
+        count += len(sizes)
+        levels.append((feature, cut, np.where(inner, count + 2 * (np.cumsum(inner) - 1), -1), value))
+        if not inner.any():
+            break
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        rows, node = rows[inner[node]], node[inner[node]]
+        child = 2 * (np.cumsum(inner) - 1)[node] + (codes[rows, feature[node]] > cut[node])
+        rows, sizes = rows[np.argsort(child, kind="stable")], np.bincount(child, minlength=2 * inner.sum())
+    return Tree.of(*map(np.concatenate, zip(*levels)))
 
 
 def route(codes: np.ndarray, splits: dict[int, tuple[int, int]]) -> np.ndarray:

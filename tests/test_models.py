@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from marketlens.operators import forest, importance, linear, stats
+from marketlens.operators import forest, importance, linear, stats, trees
 from marketlens.params import ModelParams
 from marketlens.plans import models
 from marketlens.plans.training import split_from
@@ -157,6 +157,20 @@ def test_trees_are_the_same_in_parts_and_tell_importance_without_copies(spark):
         assert all(short[k] == pytest.approx(copies[k], abs=1e-9) for k in copies)
 
 
+def test_small_nodes_are_split_together(monkeypatch):
+    draw = np.random.default_rng(3)
+    codes, y = draw.integers(0, 64, (2000, 5)).astype(np.uint8), draw.gamma(2, 20, 2000)
+    split, calls = trees._split_few, []
+    monkeypatch.setattr(trees, "_split_few", lambda *given: calls.append(1) or split(*given))
+    tree = trees.grow(codes, np.ones(2000, np.uint8), y, 64, 30, 1)
+    together, inner = len(calls), int((tree.feature >= 0).sum())
+    assert inner > 1900 and together < inner / 4
+    monkeypatch.setattr(trees, "TOGETHER", 1)
+    alone = trees.grow(codes, np.ones(2000, np.uint8), y, 64, 30, 1)
+    assert len(calls) - together > inner / 2 and tree.to_bytes() == alone.to_bytes()
+    assert np.allclose(trees.leaf_values(tree, codes), y)
+
+
 def test_elimination_goes_on_until_nothing_is_dropped(spark):
     names = [f"f{i:02d}" for i in range(13)]
     rng = np.random.default_rng(1)
