@@ -10,6 +10,10 @@ from __future__ import annotations
 import numpy as np
 
 FANOUT = 8
+#: Sets whose bitmaps are made at once.
+BLOCK = 512
+#: Pairs that are compared at once; each takes up to 1.5 KB.
+PAIRS = 8192
 
 
 class SignatureTree:
@@ -31,9 +35,13 @@ class SignatureTree:
         values, self.token = np.unique(tokens, return_inverse=True)
         self.seen = np.zeros(len(values), dtype=np.int32)
         bits = 1 << int(np.clip(np.ceil(np.log2(4 * max(1, np.median(size) if len(size) else 1))), 8, 12))
-        map_ = np.zeros((len(sets), bits), dtype=bool)
-        map_[np.repeat(np.arange(len(sets)), self.size), (tokens >> np.uint64(20)).astype(np.int64) & (bits - 1)] = True
-        signature = np.packbits(map_, axis=1).view(np.uint64)
+        signature = np.zeros((len(sets), bits // 64), dtype=np.uint64)
+        for a in range(0, len(sets), BLOCK):
+            lengths = self.size[a:a + BLOCK]
+            part = tokens[self.start[a]:self.start[a + len(lengths)]]
+            map_ = np.zeros((len(lengths), bits), dtype=bool)
+            map_[np.repeat(np.arange(len(lengths)), lengths), (part >> np.uint64(20)).astype(np.int64) & (bits - 1)] = True
+            signature[a:a + BLOCK] = np.packbits(map_, axis=1).view(np.uint64)
         group = np.unique(groups[self.order], return_inverse=True)[1] if len(sets) else np.zeros(0, np.int64)
         level = {"or": signature, "bits": np.bitwise_count(signature).sum(axis=1, dtype=np.int64),
                  "least": self.size, "most": self.size, "from": group, "to": group}
@@ -77,7 +85,7 @@ class SignatureTree:
                 merged = np.unique(label[np.append(linked, x)])
                 label[np.isin(label, merged)] = merged[0]
 
-    def components(self, at_once: int = 100_000) -> np.ndarray:
+    def components(self, at_once: int = PAIRS) -> np.ndarray:
         """For each set, in the order given, the number of a set in its component."""
         count = len(self.size)
         label = np.arange(count)

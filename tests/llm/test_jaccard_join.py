@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -105,3 +106,14 @@ def test_tree_finds_every_link():
                 old, new = root[a], root[b]
                 root = [new if r == old else r for r in root]
     assert len(set(zip(label.tolist(), root))) == len(set(label.tolist())) == len(set(root))
+
+
+def test_tree_of_long_sets_takes_little_memory():
+    draw = np.random.default_rng(6)
+    base = draw.integers(0, 2**63, 1000, dtype=np.uint64)
+    sets = [np.unique(np.where(draw.random(1000) < 0.2, draw.integers(0, 2**63, 1000, dtype=np.uint64), base)) for _ in range(500)]
+    tracemalloc.start()
+    SignatureTree(sets, np.zeros(len(sets), np.int64), 80, 100).components()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 10 * sum(s.nbytes for s in sets)
